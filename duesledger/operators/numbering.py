@@ -74,3 +74,49 @@ def number_within(
     return joined.withColumn(name, seq).drop(
         _PART, _IDX, "__p2", _FIRST, _BEFORE, *key_alias.values()
     )
+
+
+def prefix_sum_by_seq(
+    df: DataFrame,
+    keys: Sequence[str],
+    seq: str,
+    value: str,
+    name: str,
+    bucket_width: int = 1 << 20,
+) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over the earlier rows (smaller ``seq``)
+    of the same ``keys`` group; 0 for the first row.
+
+    ``seq`` must be a unique integer. Rows are bucketed by ``seq`` range so no
+    window group holds more than ``bucket_width`` rows even when one key holds
+    most of the data; a small per-(key, bucket) sum table carries the totals
+    of earlier buckets.
+    """
+    keys = list(keys)
+    bucketed = df.withColumn("__bucket", F.floor(F.col(seq) / F.lit(bucket_width)))
+    local_w = (
+        Window.partitionBy(*keys, "__bucket")
+        .orderBy(F.col(seq))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    local = bucketed.withColumn("__local", F.coalesce(F.sum(value).over(local_w), F.lit(0)))
+    sums = bucketed.groupBy(*keys, "__bucket").agg(F.sum(value).alias("__s"))
+    earlier_w = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    sums = sums.withColumn(
+        _BEFORE, F.coalesce(F.sum("__s").over(earlier_w), F.lit(0))
+    ).drop("__s")
+    key_alias = {k: f"__k_{i}" for i, k in enumerate(keys)}
+    sums = sums.select(
+        *[F.col(k).alias(a) for k, a in key_alias.items()],
+        F.col("__bucket").alias("__b2"),
+        _BEFORE,
+    )
+    cond = F.col("__bucket") == F.col("__b2")
+    for k, a in key_alias.items():
+        cond = cond & F.col(k).eqNullSafe(F.col(a))
+    out = local.join(sums, cond, "inner")
+    return out.withColumn(name, F.col(_BEFORE) + F.col("__local")).drop(
+        "__bucket", "__local", "__b2", _BEFORE, *key_alias.values()
+    )
