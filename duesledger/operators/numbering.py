@@ -8,6 +8,12 @@ partition numbers its rows locally, and a small per-(partition, key) count
 table gives every partition the number of rows of the same key that sit in
 earlier partitions. The result equals ``row_number()`` over the same total
 order.
+
+The partition ids and local positions are written out with a reliable
+``checkpoint()`` before they are used twice (counts and rows): re-running a
+range shuffle can sample other bounds, and the two uses must agree. The
+checkpoint also cuts the lineage, so a lost executor re-reads the written
+rows instead of recomputing the upstream joins.
 """
 
 from __future__ import annotations
@@ -17,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 _PART = "__part"
 _IDX = "__idx"
 _FIRST = "__first"
@@ -52,6 +60,8 @@ def number_within(
             F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33),
         )
     )
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = ranged.checkpoint(eager=True)
     key_alias = {k: f"__k_{i}" for i, k in enumerate(keys)}
     parts = ranged.groupBy(_PART, *keys).agg(
         F.min(_IDX).alias(_FIRST), F.count(F.lit(1)).alias("__n")

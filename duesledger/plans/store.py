@@ -1,24 +1,28 @@
-"""Versioned ledger store: both ledger tables published together.
+"""Versioned ledger store: tables published together as numbered versions.
 
 Layout under ``root``::
 
-    v00000001-<run_id>/accountlines/        parquet
-    v00000001-<run_id>/accountlines_fees/   parquet
-    v00000001-<run_id>/<other tables>/      parquet (settings, attributes, ...)
+    v00000001-<run_id>-<attempt>/<table>/   parquet written by one publish
     _commits/                               one JSON row per published version
 
-A version becomes visible only when its commit row is appended, after all its
-tables are fully written; Spark's file commit makes that append atomic. So a
-job stopped before publishing leaves the previous version current, readers
-never see one table without the other, and earlier versions stay readable by
-number. Each publish carries a ``run_id``; publishing the same run again
-returns the version already committed instead of writing a second one.
-Single writer per store.
+Each commit row lists, per table, the folders that make it up and whether
+the base table (the ledger the store started from) lies underneath. A table
+is either replaced (one new folder) or appended to (previous folders plus a
+new one), so a job that only adds rows never rewrites the ledger.
+
+A version becomes visible only when its commit row is appended, after all
+its folders are fully written; Spark's file commit makes that append atomic.
+So a job stopped before publishing leaves the previous version current,
+readers never see one table without the other, and earlier versions stay
+readable by number. Each publish carries a ``run_id``; publishing the same
+run again returns the version already committed. Folders of an attempt that
+never committed are left in place, unreferenced. Single writer per store.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +32,9 @@ from pyspark.sql.utils import AnalysisException
 from ..sources.schemas import TABLE_SCHEMAS
 from ..sources.tables import Tables
 
-COMMIT_SCHEMA = "version long, run_id string, job string, folder string, tables string, committed_at timestamp"
+COMMIT_SCHEMA = (
+    "version long, run_id string, job string, folder string, tables string, committed_at timestamp"
+)
 
 
 class LedgerStore:
@@ -47,7 +53,7 @@ class LedgerStore:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def _commit_rows(self) -> list:
-        # The commit log holds one small row per published version.
+        # One small row per published version.
         return self.commits().orderBy("version").collect()
 
     def current_version(self) -> int | None:
@@ -60,41 +66,88 @@ class LedgerStore:
                 return row["version"]
         return None
 
-    def tables(self, version: int | None = None, base: Tables | None = None) -> Tables:
-        """Tables as of ``version`` (default: current). Tables a version did
-        not rewrite come from the latest earlier version that did, else from
-        ``base``."""
+    def layout(self, version: int | None = None) -> dict[str, dict]:
+        """Per table: {'base': bool, 'folders': [...]} as of ``version``."""
         rows = self._commit_rows()
         if version is None and rows:
             version = rows[-1]["version"]
-        frames: dict[str, DataFrame] = {}
+        state: dict[str, dict] = {}
         for row in rows:
             if version is None or row["version"] > version:
                 break
-            for name in row["tables"].split(","):
-                frames[name] = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(
-                    f"{self.root}/{row['folder']}/{name}"
-                )
+            state = json.loads(row["tables"])
+        return state
+
+    def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
+        reader = self.spark.read
+        if name in TABLE_SCHEMAS:
+            reader = reader.schema(TABLE_SCHEMAS[name])
+        return reader.parquet(*[f"{self.root}/{f}" for f in folders])
+
+    def table(self, name: str, version: int | None = None, base: Tables | None = None) -> DataFrame:
+        entry = self.layout(version).get(name)
+        if entry is None:
+            if base is None:
+                raise KeyError(f"table {name} is not in the store")
+            return base.get(name)
+        parts = self._read_folders(name, entry["folders"]) if entry["folders"] else None
+        if entry["base"] and base is not None:
+            under = base.get(name)
+            return under if parts is None else under.unionByName(parts.select(*under.columns))
+        if parts is None:
+            raise KeyError(f"table {name} has no rows in the store")
+        return parts
+
+    def added(self, name: str, version: int | None = None) -> DataFrame | None:
+        """Rows a table gained in the store (its folders, without the base)."""
+        entry = self.layout(version).get(name)
+        if entry is None or not entry["folders"]:
+            return None
+        return self._read_folders(name, entry["folders"])
+
+    def tables(self, version: int | None = None, base: Tables | None = None) -> Tables:
+        """Tables as of ``version`` (default: current) over ``base``."""
+        frames = {
+            name: self.table(name, version, base)
+            for name in self.layout(version)
+            if name in TABLE_SCHEMAS
+        }
         if base is not None:
             return base.replace(**frames)
         return Tables.of(self.spark, **frames)
 
-    def publish(self, frames: dict[str, DataFrame], job: str, run_id: str | None = None) -> int:
-        """Write ``frames`` as the next version and make them visible at once."""
+    def publish(
+        self,
+        replace: dict[str, DataFrame] | None = None,
+        job: str = "",
+        run_id: str | None = None,
+        append: dict[str, DataFrame] | None = None,
+    ) -> int:
+        """Write the next version: ``replace`` tables get new contents,
+        ``append`` tables get extra rows; all visible at once."""
+        replace = replace or {}
+        append = append or {}
         run_id = run_id or uuid.uuid4().hex
         done = self.version_of_run(run_id)
         if done is not None:
             return done
-        current = self.current_version() or 0
-        version = current + 1
-        folder = f"v{version:08d}-{run_id}"
-        for name, df in frames.items():
-            schema = TABLE_SCHEMAS[name]
-            df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode(
-                "errorifexists"
-            ).parquet(f"{self.root}/{folder}/{name}")
+        state = self.layout()
+        version = (self.current_version() or 0) + 1
+        folder = f"v{version:08d}-{run_id}-{uuid.uuid4().hex[:8]}"
+        new_state = {k: dict(v, folders=list(v["folders"])) for k, v in state.items()}
+        for name, df in list(replace.items()) + list(append.items()):
+            out = df
+            if name in TABLE_SCHEMAS:
+                out = df.select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[name].fields])
+            out.write.mode("errorifexists").parquet(f"{self.root}/{folder}/{name}")
+        for name in replace:
+            new_state[name] = {"base": False, "folders": [f"{folder}/{name}"]}
+        for name in append:
+            entry = new_state.get(name, {"base": True, "folders": []})
+            entry["folders"] = entry["folders"] + [f"{folder}/{name}"]
+            new_state[name] = entry
         commit = self.spark.createDataFrame(
-            [(version, run_id, job, folder, ",".join(frames), dt.datetime.now(dt.timezone.utc))],
+            [(version, run_id, job, folder, json.dumps(new_state), dt.datetime.now(dt.timezone.utc))],
             COMMIT_SCHEMA,
         )
         commit.coalesce(1).write.mode("append").json(self.commits_path)

@@ -51,12 +51,27 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder; set ``fallback`` only when none is set."""
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+    """Use the configured checkpoint folder; only when none is set (a local
+    session) set ``fallback`` or a new temporary folder."""
     current = checkpoint_dir(spark)
     if current:
         return current
-    if "://" not in fallback:
+    if fallback is None:
+        import tempfile
+
+        fallback = tempfile.mkdtemp(prefix="duesledger-checkpoints-")
+    elif "://" not in fallback:
         os.makedirs(fallback, exist_ok=True)
     spark.sparkContext.setCheckpointDir(fallback)
     return spark.sparkContext.getCheckpointDir() or fallback
+
+
+def scratch_dir(spark: SparkSession, label: str) -> str:
+    """A new folder for one run's intermediate tables and stream checkpoints,
+    under the shared checkpoint folder the cluster names. Only when none is
+    configured (a local session) a temporary folder is taken and set."""
+    import uuid
+
+    base = ensure_checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex}"
