@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ..functions import exprs as X
 from ..sources.schemas import MONEY, TOTAL
 from ..sources.tables import Tables, load_tables
-from .charges import eligible_for_period
+from .charges import ELIGIBLE_FOR_PERIOD_SQL, eligible_for_period
 from .common import KEY, collector_attributes, fee_lines, open_fees
 from .imports import match_members
 from .views import DEFAULT_AS_OF, DEFAULT_COLLECTOR, DEFAULT_MONTH, DEFAULT_YEAR
@@ -525,3 +525,145 @@ def run_late_entries(spark: SparkSession, path: str) -> DataFrame:
 
 def run_written_off_debt(spark: SparkSession, path: str) -> DataFrame:
     return written_off_debt(load_tables(spark, path))
+
+
+# Independent SQL (DuckDB dialect) for the analytics above, default arguments.
+
+_OPEN = (
+    "accountlines a JOIN accountlines_fees f ON a.borrowernumber = f.borrowernumber "
+    "AND a.accountno = f.accountno AND a.accounttype = 'fee' AND a.amountoutstanding > 0"
+)
+
+REVENUE_FORECAST_PERIOD_SQL_TEMPLATE = """
+WITH e AS ({eligible})
+SELECT b.branchcode, b.categorycode, COUNT(*) AS members, SUM(e.enrolmentfee) AS expected
+FROM e JOIN borrowers b ON b.borrowernumber = e.borrowernumber
+GROUP BY b.branchcode, b.categorycode
+"""
+
+REVENUE_FORECAST_PERIOD_SQL = REVENUE_FORECAST_PERIOD_SQL_TEMPLATE.format(eligible=ELIGIBLE_FOR_PERIOD_SQL)
+
+TOP_COLLECTORS_BY_MONTH_SQL = """
+WITH per AS (
+  SELECT year(a.date) AS year, month(a.date) AS month, f.collector, SUM(-a.amount) AS collected, COUNT(*) AS payments
+  FROM accountlines a JOIN accountlines_fees f ON a.borrowernumber = f.borrowernumber AND a.accountno = f.accountno
+  WHERE a.accounttype = 'Pay' AND f.collector IS NOT NULL AND f.collector <> ''
+  GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY year, month ORDER BY collected DESC, collector ASC) AS INTEGER) AS rank FROM per)
+SELECT year, month, rank, collector, collected, payments FROM r WHERE rank <= 5
+"""
+
+TOP_DEBTORS_SQL = f"""
+WITH owed AS (SELECT a.borrowernumber, SUM(a.amountoutstanding) AS owed FROM {_OPEN} GROUP BY a.borrowernumber),
+pairs AS (SELECT DISTINCT borrowernumber, attribute AS cobrador FROM borrower_attributes
+          WHERE lower(code) = 'cobrador' AND attribute IS NOT NULL),
+r AS (SELECT p.cobrador, o.borrowernumber, o.owed,
+             CAST(row_number() OVER (PARTITION BY p.cobrador ORDER BY o.owed DESC, o.borrowernumber ASC) AS INTEGER) AS rank
+      FROM pairs p JOIN owed o ON o.borrowernumber = p.borrowernumber WHERE o.owed > 0)
+SELECT cobrador, rank, borrowernumber, owed FROM r WHERE rank <= 10
+"""
+
+PERIOD_COLLECTION_RATE_SQL = """
+SELECT f.year, f.fees, COUNT(*) AS fee_lines, SUM(a.amount) AS charged, SUM(a.amountoutstanding) AS outstanding,
+       CASE WHEN SUM(a.amount) <> 0 THEN CAST(SUM(a.amount) - SUM(a.amountoutstanding) AS DOUBLE) / CAST(SUM(a.amount) AS DOUBLE) END AS collected_share
+FROM accountlines a JOIN accountlines_fees f ON a.borrowernumber = f.borrowernumber AND a.accountno = f.accountno
+WHERE a.accounttype = 'fee' GROUP BY f.year, f.fees
+"""
+
+ARREARS_BY_MEMBER_SQL = f"""
+SELECT a.borrowernumber, COUNT(DISTINCT (f.year, f.fees)) AS months, min(make_date(f.year, f.fees, 1)) AS oldest,
+       max(make_date(f.year, f.fees, 1)) AS newest, SUM(a.amountoutstanding) AS amount, any_value(b.categorycode) AS categorycode
+FROM {_OPEN} LEFT JOIN borrowers b ON b.borrowernumber = a.borrowernumber
+GROUP BY a.borrowernumber
+"""
+
+ARREARS_AGING_SQL = f"""
+WITH coll AS (SELECT borrowernumber, min(lower(rtrim(attribute))) AS c FROM borrower_attributes
+              WHERE lower(code) = 'cobrador' GROUP BY borrowernumber),
+o AS (SELECT a.borrowernumber, a.amountoutstanding, (2011 * 12 + 6) - (f.year * 12 + f.fees) AS age FROM {_OPEN})
+SELECT COALESCE(coll.c, '') AS collector,
+       CASE WHEN age < 0 THEN 'future' WHEN age <= 2 THEN '0-2' WHEN age <= 5 THEN '3-5' WHEN age <= 11 THEN '6-11' ELSE '12+' END AS bucket,
+       COUNT(*) AS fees, SUM(o.amountoutstanding) AS amount
+FROM o LEFT JOIN coll ON coll.borrowernumber = o.borrowernumber GROUP BY ALL
+"""
+
+WORKLISTS_ALL_COLLECTORS_SQL = f"""
+WITH per AS (SELECT a.borrowernumber, COUNT(*) AS open_fees, SUM(a.amountoutstanding) AS total,
+                    min(make_date(f.year, f.fees, 1)) AS oldest FROM {_OPEN} GROUP BY a.borrowernumber),
+pairs AS (SELECT DISTINCT borrowernumber, attribute AS cobrador FROM borrower_attributes
+          WHERE lower(code) = 'cobrador' AND attribute IS NOT NULL)
+SELECT p.cobrador, p.borrowernumber, per.open_fees, per.total, per.oldest
+FROM pairs p JOIN per ON per.borrowernumber = p.borrowernumber
+"""
+
+EXPIRING_MEMBERS_WITH_DEBT_SQL = """
+WITH owed AS (SELECT borrowernumber, SUM(amountoutstanding) AS owed FROM accountlines GROUP BY borrowernumber),
+coll AS (SELECT borrowernumber, min(attribute) AS cobrador FROM borrower_attributes
+         WHERE lower(code) = 'cobrador' GROUP BY borrowernumber)
+SELECT b.borrowernumber, b.cardnumber, b.dateexpiry, o.owed, coll.cobrador
+FROM borrowers b JOIN owed o ON o.borrowernumber = b.borrowernumber AND o.owed > 0
+LEFT JOIN coll ON coll.borrowernumber = b.borrowernumber
+WHERE b.dateexpiry > DATE '2011-06-15' AND b.dateexpiry <= DATE '2011-08-14'
+"""
+
+BRANCH_DUES_SUMMARY_SQL = """
+WITH owed AS (SELECT borrowernumber, SUM(amountoutstanding) AS owed FROM accountlines GROUP BY borrowernumber)
+SELECT b.branchcode, b.categorycode, any_value(br.branchname) AS branchname, any_value(c.description) AS category,
+       COUNT(*) AS members, COUNT(*) FILTER (WHERE b.dateexpiry > DATE '2011-06-15') AS active,
+       COUNT(*) FILTER (WHERE o.owed > 0) AS owing, COALESCE(SUM(o.owed), 0) AS owed
+FROM borrowers b LEFT JOIN owed o ON o.borrowernumber = b.borrowernumber
+LEFT JOIN branches br ON br.branchcode = b.branchcode LEFT JOIN categories c ON c.categorycode = b.categorycode
+GROUP BY b.branchcode, b.categorycode
+"""
+
+LATE_ENTRIES_SQL = """
+SELECT year(CAST(timestamp AS DATE)) AS entry_year, month(CAST(timestamp AS DATE)) AS entry_month, accounttype,
+       COUNT(*) AS late_rows, CAST(max(CAST(timestamp AS DATE) - date) AS INTEGER) AS max_delay_days, SUM(amount) AS amount
+FROM accountlines WHERE date IS NOT NULL AND CAST(timestamp AS DATE) - date > 30
+GROUP BY ALL
+"""
+
+WRITTEN_OFF_DEBT_SQL = """
+SELECT year(date) AS year, month(date) AS month, accounttype, COUNT(*) AS lines, SUM(amount) AS amount,
+       COUNT(*) FILTER (WHERE (length(description) - length(replace(description, ' - Deuda dada de baja por reinscripcion', '')))
+                              / length(' - Deuda dada de baja por reinscripcion') >= 2) AS repeated_marks
+FROM accountlines
+WHERE strpos(description, ' - Deuda dada de baja por reinscripcion') > 0 AND amountoutstanding = 0
+GROUP BY ALL
+"""
+
+LEDGER_AS_OF_SQL = """
+SELECT borrowernumber, COUNT(*) AS lines,
+       COALESCE(SUM(amount) FILTER (WHERE amount > 0), 0) AS charged,
+       COALESCE(-SUM(amount) FILTER (WHERE amount < 0), 0) AS paid,
+       COALESCE(SUM(amount), 0) AS balance
+FROM accountlines WHERE timestamp <= TIMESTAMPTZ '2010-12-31 23:59:59+00'
+GROUP BY borrowernumber
+"""
+
+MISSING_FEE_PERIODS_SQL = """
+WITH m AS (
+  SELECT b.borrowernumber,
+         unnest(generate_series(CAST(date_trunc('month', b.dateenrolled) + INTERVAL 1 MONTH AS DATE),
+                                CAST(least(DATE '2011-06-01', COALESCE(CAST(date_trunc('month', b.dateexpiry) AS DATE), DATE '2011-06-01')) AS DATE),
+                                INTERVAL 1 MONTH)) AS d
+  FROM borrowers b JOIN categories c ON c.categorycode = b.categorycode
+  WHERE c.enrolmentfee > 0 AND b.dateenrolled IS NOT NULL)
+SELECT m.borrowernumber, year(m.d) AS year, month(m.d) AS month FROM m
+WHERE NOT EXISTS (SELECT 1 FROM accountlines_fees f WHERE f.borrowernumber = m.borrowernumber
+                  AND f.year = year(m.d) AND f.fees = month(m.d))
+"""
+
+MEMBER_MONTHLY_BALANCE_SQL = """
+WITH monthly AS (
+  SELECT borrowernumber, CAST(date_trunc('month', date) AS DATE) AS month,
+         SUM(amount) FILTER (WHERE amount > 0) AS c, -SUM(amount) FILTER (WHERE amount < 0) AS p, SUM(amount) AS net
+  FROM accountlines WHERE date IS NOT NULL GROUP BY ALL),
+spine AS (
+  SELECT borrowernumber, CAST(unnest(generate_series(min(month), DATE '2011-06-01', INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM monthly GROUP BY borrowernumber)
+SELECT s.borrowernumber, s.month, COALESCE(m.c, 0) AS charged, COALESCE(m.p, 0) AS paid,
+       SUM(COALESCE(m.net, 0)) OVER (PARTITION BY s.borrowernumber ORDER BY s.month
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS balance
+FROM spine s LEFT JOIN monthly m ON m.borrowernumber = s.borrowernumber AND m.month = s.month
+"""

@@ -293,3 +293,79 @@ def run_receipt_number_audit(spark: SparkSession, path: str) -> DataFrame:
 
 def run_fee_amount_mismatch(spark: SparkSession, path: str) -> DataFrame:
     return fee_amount_mismatch(load_tables(spark, path))
+
+
+# Independent SQL (DuckDB dialect) for the audits above, default arguments.
+
+OVERPAID_FEES_SQL = """
+SELECT r.borrowernumber, r.accountno, b.cardnumber, f.year, f.fees, r.amount, -r.amountoutstanding AS credit
+FROM (SELECT DISTINCT * FROM accountlines WHERE accounttype = 'fee' AND amountoutstanding < 0) r
+LEFT JOIN accountlines_fees f ON f.borrowernumber = r.borrowernumber AND f.accountno = r.accountno
+LEFT JOIN borrowers b ON b.borrowernumber = r.borrowernumber
+"""
+
+FEE_AMOUNT_MISMATCH_SQL = """
+SELECT r.borrowernumber, r.accountno, r.date, r.amount, c.enrolmentfee, b.categorycode, r.description
+FROM (SELECT DISTINCT * FROM accountlines WHERE accounttype = 'fee') r
+JOIN borrowers b ON b.borrowernumber = r.borrowernumber
+JOIN categories c ON c.categorycode = b.categorycode
+WHERE r.amount IS DISTINCT FROM c.enrolmentfee OR r.amount IS NULL OR c.enrolmentfee IS NULL
+"""
+
+LEDGER_RECONCILIATION_SQL = """
+WITH members AS (SELECT borrowernumber FROM accountlines UNION SELECT borrowernumber FROM accountlines_fees),
+led AS (SELECT borrowernumber, COUNT(*) AS n, COUNT(*) FILTER (WHERE amountoutstanding < 0) AS neg
+        FROM accountlines GROUP BY borrowernumber),
+dis AS (SELECT borrowernumber, COUNT(*) AS d FROM (SELECT DISTINCT * FROM accountlines) GROUP BY borrowernumber),
+fk AS (SELECT DISTINCT a.borrowernumber, a.accountno,
+              EXISTS (SELECT 1 FROM accountlines_fees f WHERE f.borrowernumber = a.borrowernumber AND f.accountno = a.accountno) AS linked
+       FROM accountlines a WHERE a.accounttype = 'fee'),
+fees AS (SELECT borrowernumber, COUNT(*) FILTER (WHERE linked) AS linked_fees,
+                COUNT(*) FILTER (WHERE NOT linked) AS unlinked_fees FROM fk GROUP BY borrowernumber),
+lk AS (SELECT f.borrowernumber, COUNT(*) AS link_rows,
+              COUNT(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM accountlines a WHERE a.borrowernumber = f.borrowernumber
+                                                 AND a.accountno = f.accountno)) AS orphan_links
+       FROM accountlines_fees f GROUP BY f.borrowernumber)
+SELECT m.borrowernumber, COALESCE(led.n, 0) AS ledger_rows, COALESCE(lk.link_rows, 0) AS link_rows,
+       COALESCE(fees.linked_fees, 0) AS linked_fees, COALESCE(fees.unlinked_fees, 0) AS unlinked_fees,
+       COALESCE(lk.orphan_links, 0) AS orphan_links, COALESCE(led.n - dis.d, 0) AS repeated_rows,
+       COALESCE(led.neg, 0) AS negative_outstanding,
+       COALESCE(fees.unlinked_fees, 0) = 0 AND COALESCE(lk.orphan_links, 0) = 0 AND COALESCE(led.n - dis.d, 0) = 0 AS ok
+FROM members m LEFT JOIN led ON led.borrowernumber = m.borrowernumber
+LEFT JOIN dis ON dis.borrowernumber = m.borrowernumber
+LEFT JOIN fees ON fees.borrowernumber = m.borrowernumber
+LEFT JOIN lk ON lk.borrowernumber = m.borrowernumber
+"""
+
+_PAID_MONTHS = """
+SELECT borrowernumber,
+       CASE WHEN regexp_matches(trim(attribute), '^[0-9]{1,2}-[0-9]{4}$')
+                 AND TRY_CAST(split_part(trim(attribute), '-', 1) AS INTEGER) BETWEEN 1 AND 12
+            THEN make_date(TRY_CAST(split_part(trim(attribute), '-', 2) AS INTEGER),
+                           TRY_CAST(split_part(trim(attribute), '-', 1) AS INTEGER), 1) END AS m
+FROM borrower_attributes WHERE lower(code) = 'ult_pago'
+"""
+
+ULT_PAGO_AUDIT_SQL = f"""
+WITH per AS (SELECT borrowernumber, COUNT(*) AS n, COUNT(DISTINCT m) AS k, max(m) AS mx
+             FROM ({_PAID_MONTHS}) GROUP BY borrowernumber),
+s AS (SELECT b.borrowernumber, COALESCE(per.n, 0) AS values,
+             CASE WHEN COALESCE(per.n, 0) = 0 THEN 'missing' WHEN per.k = 0 THEN 'unreadable'
+                  WHEN per.k > 1 THEN 'conflict' WHEN per.mx > DATE '2011-06-01' THEN 'future' ELSE 'valid' END AS state,
+             per.mx
+      FROM borrowers b LEFT JOIN per ON per.borrowernumber = b.borrowernumber)
+SELECT borrowernumber, values, state, CASE WHEN state IN ('valid', 'future') THEN mx END AS period FROM s
+"""
+
+LAST_PAID_VS_LEDGER_SQL = f"""
+WITH st AS (SELECT borrowernumber, max(m) AS stored FROM ({_PAID_MONTHS}) GROUP BY borrowernumber),
+se AS (SELECT a.borrowernumber, max(make_date(f.year, f.fees, 1)) AS settled
+       FROM accountlines a JOIN accountlines_fees f ON a.borrowernumber = f.borrowernumber AND a.accountno = f.accountno
+       WHERE a.accounttype = 'fee' AND a.amountoutstanding = 0 GROUP BY a.borrowernumber),
+j AS (SELECT COALESCE(st.borrowernumber, se.borrowernumber) AS borrowernumber, st.stored, se.settled
+      FROM st FULL JOIN se ON st.borrowernumber = se.borrowernumber)
+SELECT borrowernumber, stored, settled,
+       CAST((year(stored) * 12 + month(stored)) - (year(settled) * 12 + month(settled)) AS INTEGER) AS gap,
+       (year(stored) * 12 + month(stored)) - (year(settled) * 12 + month(settled)) = 0 AS agree
+FROM j WHERE stored IS NOT NULL OR settled IS NOT NULL
+"""

@@ -574,3 +574,65 @@ def run_migrate_debt(spark: SparkSession, path: str) -> DataFrame:
 
 def run_delete_period_fees(spark: SparkSession, path: str) -> DataFrame:
     return delete_period_fees(load_tables(spark, path))
+
+
+# Independent SQL (DuckDB dialect) for the jobs above with default arguments.
+
+# Parseable 'ult_pago' months: trimmed 'M-YYYY' or 'MM-YYYY', month 1..12.
+PAID_MONTHS_CTE = """
+paid AS (
+  SELECT borrowernumber, attribute,
+         CASE WHEN regexp_matches(trim(attribute), '^[0-9]{1,2}-[0-9]{4}$')
+                   AND TRY_CAST(split_part(trim(attribute), '-', 1) AS INTEGER) BETWEEN 1 AND 12
+              THEN make_date(TRY_CAST(split_part(trim(attribute), '-', 2) AS INTEGER),
+                             TRY_CAST(split_part(trim(attribute), '-', 1) AS INTEGER), 1) END AS m
+  FROM borrower_attributes WHERE lower(code) = 'ult_pago'
+)"""
+
+ELIGIBLE_FOR_PERIOD_SQL = f"""
+WITH {PAID_MONTHS_CTE}
+SELECT b.borrowernumber, c.enrolmentfee
+FROM borrowers b JOIN categories c ON b.categorycode = c.categorycode
+WHERE c.enrolmentfee > 0 AND b.dateenrolled <= DATE '2011-06-01' AND b.dateexpiry > DATE '2011-06-15'
+  AND EXISTS (SELECT 1 FROM paid p WHERE p.borrowernumber = b.borrowernumber AND p.m < DATE '2011-06-01')
+  AND NOT EXISTS (SELECT 1 FROM accountlines_fees f WHERE f.borrowernumber = b.borrowernumber
+                  AND f.year = 2011 AND f.fees = 6)
+"""
+
+MAX_ACCOUNTNO_CTE = """
+top AS (
+  SELECT borrowernumber, max(accountno) AS mx FROM (
+    SELECT borrowernumber, accountno FROM accountlines
+    UNION ALL SELECT borrowernumber, accountno FROM accountlines_fees) GROUP BY borrowernumber
+)"""
+
+GENERATE_PERIOD_FEES_SQL = f"""
+WITH {MAX_ACCOUNTNO_CTE}, e AS ({ELIGIBLE_FOR_PERIOD_SQL})
+SELECT e.borrowernumber, CAST(COALESCE(top.mx, 0) + 1 AS INTEGER) AS accountno, DATE '2011-06-01' AS date,
+       e.enrolmentfee AS amount, 'Couta societaria 6-2011' AS description, 2011 AS year, 6 AS fees
+FROM e LEFT JOIN top ON e.borrowernumber = top.borrowernumber
+"""
+
+DELETE_PERIOD_FEES_SQL = """
+WITH k AS (SELECT DISTINCT a.borrowernumber, a.accountno
+           FROM accountlines a JOIN accountlines_fees f
+             ON a.borrowernumber = f.borrowernumber AND a.accountno = f.accountno
+           WHERE a.accounttype = 'fee' AND a.amountoutstanding > 0 AND f.year = 2011 AND f.fees = 6)
+SELECT k.borrowernumber, k.accountno, COUNT(*) AS ledger_rows
+FROM k JOIN accountlines a ON a.borrowernumber = k.borrowernumber AND a.accountno = k.accountno
+GROUP BY k.borrowernumber, k.accountno
+"""
+
+DEBT_MIGRATION_MONTHS_SQL = f"""
+WITH {PAID_MONTHS_CTE},
+mm AS (
+  SELECT p.borrowernumber, p.attribute, CAST((2011 * 12 + 6) - (year(p.m) * 12 + month(p.m)) AS INTEGER) AS months,
+         c.enrolmentfee
+  FROM paid p JOIN borrowers b ON b.borrowernumber = p.borrowernumber AND b.categorycode = 'AD'
+  JOIN categories c ON c.categorycode = 'AD'
+  WHERE p.m IS NOT NULL
+)
+SELECT borrowernumber, attribute, months, enrolmentfee,
+       CAST(CASE WHEN months > 0 THEN months WHEN months < 0 THEN -2 * months ELSE 0 END AS INTEGER) AS lines
+FROM mm WHERE months < 20
+"""

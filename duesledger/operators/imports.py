@@ -257,3 +257,11 @@ def run_import_unmatched_cards(spark: SparkSession, path: str) -> DataFrame:
 
 def run_import_amount_quantiles(spark: SparkSession, path: str) -> DataFrame:
     return import_amount_quantiles(load_tables(spark, path))
+
+
+# Independent SQL (DuckDB dialect).
+
+IMPORT_DUPLICATES_SQL = """
+SELECT socio, fechaPago, fechaCobro, cobrador, monto, COUNT(*) AS copies
+FROM import_acountlines GROUP BY ALL HAVING COUNT(*) >= 2
+"""

@@ -202,3 +202,46 @@ def run_account_state_all_collectors(spark: SparkSession, path: str) -> DataFram
 
 def run_balance_all_collectors(spark: SparkSession, path: str) -> DataFrame:
     return balance_all_collectors(load_tables(spark, path))
+
+
+# Independent SQL (DuckDB dialect) for the reports above, default arguments.
+
+_COLLECTED = """
+SELECT a.borrowernumber, a.date, a.amount, ba.attribute AS cobrador, b.cardnumber, b.surname, b.firstname
+FROM accountlines a
+JOIN borrower_attributes ba ON ba.borrowernumber = a.borrowernumber AND lower(ba.code) = 'cobrador'
+JOIN borrowers b ON b.borrowernumber = a.borrowernumber
+JOIN categories c ON c.categorycode = b.categorycode
+WHERE lower(a.accounttype) = 'pay' AND lower(rtrim(a.description)) = lower(rtrim('Cobrado por ' || ba.attribute))
+"""
+
+REPORT_MONTHLY_COLLECTIONS_SQL = f"""
+SELECT cardnumber AS Carnet, concat_ws(' ', surname, firstname) AS Nombre, -amount AS Monto, cobrador AS Cobrador
+FROM ({_COLLECTED}) x
+WHERE lower(rtrim(cobrador)) = 'ventanilla' AND date >= DATE '2011-06-01' AND date < DATE '2011-07-01'
+"""
+
+MONTHLY_COLLECTIONS_ALL_SQL = f"""
+SELECT cobrador, year(date) AS year, month(date) AS month, COUNT(*) AS payments, SUM(-amount) AS amount
+FROM ({_COLLECTED}) x GROUP BY ALL
+"""
+
+BALANCE_ALL_COLLECTORS_SQL = """
+WITH pv AS (SELECT attribute AS cobrador, borrowernumber, COUNT(*) AS times FROM borrower_attributes
+            WHERE lower(code) = 'cobrador' AND attribute IS NOT NULL GROUP BY ALL),
+bal AS (SELECT borrowernumber, SUM(amountoutstanding) AS owed FROM accountlines GROUP BY borrowernumber)
+SELECT pv.cobrador, b.borrowernumber, b.cardnumber, bal.owed * pv.times AS deuda
+FROM pv JOIN borrowers b ON b.borrowernumber = pv.borrowernumber AND b.categorycode IN ('NI', 'AD')
+LEFT JOIN bal ON bal.borrowernumber = b.borrowernumber
+"""
+
+ACCOUNT_STATE_ALL_COLLECTORS_SQL = """
+WITH pv AS (SELECT attribute AS cobrador, borrowernumber, COUNT(*) AS times FROM borrower_attributes
+            WHERE lower(code) = 'cobrador' AND attribute IS NOT NULL GROUP BY ALL),
+debt AS (SELECT borrowernumber, SUM(amountoutstanding) AS d FROM accountlines WHERE accounttype = 'A' GROUP BY borrowernumber)
+SELECT pv.cobrador, b.borrowernumber, b.cardnumber, debt.d * pv.times AS deuda,
+       CAST(CASE WHEN c.enrolmentfee <> 0 THEN round(debt.d * pv.times / c.enrolmentfee) END AS BIGINT) AS coutas
+FROM pv JOIN debt ON debt.borrowernumber = pv.borrowernumber
+JOIN borrowers b ON b.borrowernumber = pv.borrowernumber
+JOIN categories c ON c.categorycode = b.categorycode
+"""

@@ -440,3 +440,99 @@ def run_legacy_worklist(
 
 def run_legacy_eligible(spark: SparkSession, path: str) -> DataFrame:
     return legacy_eligible(load_tables(spark, path))
+
+
+# Independent SQL (DuckDB dialect) stating what the views above return,
+# with their default arguments, over the tables registered under their names.
+
+OPEN_FEE_JOIN = (
+    "accountlines a JOIN accountlines_fees f "
+    "ON a.borrowernumber = f.borrowernumber AND a.accountno = f.accountno "
+    "AND a.accounttype = 'fee' AND a.amountoutstanding > 0"
+)
+
+COLLECTORS_SQL = """
+SELECT DISTINCT attribute AS cobrador FROM borrower_attributes
+WHERE lower(code) = 'cobrador' AND attribute IS NOT NULL
+"""
+
+OPEN_PERIODS_SQL = f"""
+SELECT DISTINCT f.year, f.fees FROM {OPEN_FEE_JOIN}
+ORDER BY f.year DESC, f.fees DESC LIMIT 12
+"""
+
+CATEGORY_FEES_SQL = """
+SELECT c.categorycode, c.description, cf.fee_amount, cf.fees_by_year
+FROM categories c LEFT JOIN categories_fees cf ON c.categorycode = cf.categorycode
+"""
+
+MEMBER_COLLECTOR_SQL = """
+SELECT borrowernumber, attribute AS cobrador FROM borrower_attributes WHERE lower(code) = 'cobrador'
+"""
+
+OPEN_DEBTS_SQL = """
+SELECT borrowernumber, accountno, amountoutstanding AS amount, description
+FROM accountlines WHERE amountoutstanding > 0
+"""
+
+ACCOUNT_STATEMENT_SQL = """
+SELECT borrowernumber, accountno, date, description, amount, amountoutstanding,
+       amount < 0 AS is_credit, amount > 0 AS is_debit, amountoutstanding < 0 AS outstanding_credit
+FROM accountlines
+"""
+
+STATEMENT_TOTALS_SQL = """
+SELECT b.borrowernumber, COALESCE(s.due, 0) AS total_due, COALESCE(s.due, 0) < 0 AS in_credit,
+       COALESCE(s.n, 0) AS lines
+FROM borrowers b LEFT JOIN (
+  SELECT borrowernumber, SUM(amountoutstanding) AS due, COUNT(*) AS n FROM accountlines GROUP BY borrowernumber
+) s ON b.borrowernumber = s.borrowernumber
+"""
+
+MEMBER_PROFILE_SQL = """
+SELECT b.borrowernumber, b.cardnumber, b.firstname, b.surname, b.address, b.address2, b.city,
+       b.zipcode, b.country, b.phone, b.email, b.categorycode, c.description AS category,
+       br.branchname, c.category_type = 'C' AS is_child
+FROM borrowers b LEFT JOIN categories c ON b.categorycode = c.categorycode
+LEFT JOIN branches br ON b.branchcode = br.branchcode
+"""
+
+PERIOD_FEE_KEYS_SQL = f"""
+SELECT a.borrowernumber, a.accountno, SUM(a.amountoutstanding) AS outstanding
+FROM {OPEN_FEE_JOIN} WHERE f.year = 2011 AND f.fees = 6
+GROUP BY a.borrowernumber, a.accountno
+"""
+
+LEGACY_ELIGIBLE_SQL = """
+SELECT b.borrowernumber, c.enrolmentfee
+FROM borrowers b JOIN categories c ON b.categorycode = c.categorycode
+WHERE c.enrolmentfee > 0 AND date_trunc('month', b.dateenrolled) <= DATE '2011-06-01'
+  AND NOT EXISTS (SELECT 1 FROM accountlines a WHERE a.borrowernumber = b.borrowernumber
+                  AND a.accounttype = 'A' AND a.date >= DATE '2011-06-01' AND a.date < DATE '2011-07-01')
+"""
+
+LEGACY_WORKLIST_SQL = """
+SELECT a.borrowernumber, a.accountno, a.description, b.surname, b.firstname, b.cardnumber,
+       format('{:,.2f}', a.amountoutstanding) AS amount, ba.attribute AS cobrador,
+       format('{:,.2f}', c.enrolmentfee) AS montocuota, b.address, b.city
+FROM accountlines a
+JOIN borrower_attributes ba ON ba.borrowernumber = a.borrowernumber AND lower(ba.code) = 'cobrador'
+     AND lower(rtrim(ba.attribute)) = 'ventanilla'
+JOIN borrowers b ON b.borrowernumber = a.borrowernumber
+JOIN categories c ON c.categorycode = b.categorycode
+WHERE a.accounttype = 'A' AND a.amountoutstanding > 0
+"""
+
+NEXT_FEE_PERIOD_SQL = """
+WITH h AS (SELECT borrowernumber, max(make_date(year, fees, 1)) AS last_fee
+           FROM accountlines_fees WHERE fees BETWEEN 1 AND 12 GROUP BY borrowernumber),
+     p AS (SELECT borrowernumber, min(attribute) AS t FROM borrower_attributes
+           WHERE lower(code) = 'ult_pago' GROUP BY borrowernumber)
+SELECT b.borrowernumber, h.last_fee,
+       CASE WHEN h.last_fee IS NOT NULL THEN year(h.last_fee + INTERVAL 1 MONTH)
+            ELSE TRY_CAST(CASE WHEN strpos(p.t, '-') > 0 THEN substr(p.t, strpos(p.t, '-') + 1) END AS INTEGER) END AS new_year,
+       CASE WHEN h.last_fee IS NOT NULL THEN month(h.last_fee + INTERVAL 1 MONTH)
+            ELSE TRY_CAST(CASE WHEN strpos(p.t, '-') > 0 THEN substr(p.t, 1, strpos(p.t, '-') - 1) ELSE p.t END AS INTEGER) END AS new_period
+FROM borrowers b LEFT JOIN h ON b.borrowernumber = h.borrowernumber
+LEFT JOIN p ON b.borrowernumber = p.borrowernumber
+"""
