@@ -410,8 +410,9 @@ def migrate_debt(
     ks = F.when(m > 0, F.sequence(m - 1, F.lit(0), F.lit(-1))).when(
         m < 0, F.sequence(-m - 1, F.lit(0), F.lit(-1))
     ).otherwise(F.array().cast("array<int>"))
-    exploded = months.select(
-        "borrowernumber", "attribute", "months", "enrolmentfee", F.posexplode(ks).alias("i", "k")
+    # Lines of one attribute row stay together even when attribute rows repeat.
+    exploded = months.withColumn("__row", F.monotonically_increasing_id()).select(
+        "borrowernumber", "attribute", "__row", "months", "enrolmentfee", F.posexplode(ks).alias("i", "k")
     ).withColumn(
         "period",
         F.when(m > 0, F.add_months(F.lit(current), -F.col("k"))).otherwise(
@@ -449,14 +450,15 @@ def migrate_debt(
     lines = exploded.select(
         "borrowernumber",
         "attribute",
+        "__row",
         "i",
         "period",
         F.explode(F.when(m > 0, arrears).otherwise(prepaid)).alias("line"),
-    ).select("borrowernumber", "attribute", "i", "period", "line.*")
+    ).select("borrowernumber", "attribute", "__row", "i", "period", "line.*")
     numbered = number_within(
         lines,
         ["borrowernumber"],
-        [F.col("attribute").asc_nulls_first(), F.col("i").asc(), F.col("j").asc()],
+        [F.col("attribute").asc_nulls_first(), F.col("__row").asc(), F.col("i").asc(), F.col("j").asc()],
         "__n",
     )
     return numbered.join(max_accountno(t), "borrowernumber", "left").select(

@@ -23,6 +23,14 @@ def staged_order():
     return [F.col(c).asc_nulls_first() for c in STAGED]
 
 
+def import_order():
+    """Order of a member's staged rows when imported: payment date, period
+    text, collector, amount (nulls first); the card text only breaks ties
+    between rows that give identical lines."""
+    cols = ["fechaPago", "fechaCobro", "cobrador", "monto", "socio"]
+    return [F.col(c).asc_nulls_first() for c in cols]
+
+
 def card_members(t: Tables) -> DataFrame:
     """Members by card key (case and trailing blanks ignored, empty left out)."""
     return t.borrowers.select(
@@ -101,13 +109,17 @@ def import_lines(t: Tables, staged: DataFrame | None = None) -> DataFrame:
             F.lit("Pay").alias("accounttype"),
         ),
     )
-    return rows.select(
+    # Both lines of one staged row carry the row's id, so identical staged
+    # rows still number as charge, payment, charge, payment.
+    return rows.withColumn("__row", F.monotonically_increasing_id()).select(
         "borrowernumber",
         *STAGED,
+        "__row",
         F.explode(pair).alias("line"),
     ).select(
         "borrowernumber",
         *STAGED,
+        "__row",
         "line.j",
         F.col("fechaPago").alias("date"),
         F.col("line.amount").cast(MONEY).alias("amount"),
@@ -124,7 +136,7 @@ def import_payments(t: Tables, staged: DataFrame | None = None) -> DataFrame:
     member's largest account number, rows in column order, charge first."""
     lines = import_lines(t, staged)
     numbered = number_within(
-        lines, ["borrowernumber"], staged_order() + [F.col("j").asc()], "__n"
+        lines, ["borrowernumber"], import_order() + [F.col("__row").asc(), F.col("j").asc()], "__n"
     )
     return numbered.join(max_accountno(t), "borrowernumber", "left").select(
         "borrowernumber",

@@ -219,3 +219,9 @@ def test_rename_collector(spark):
     assert got == [(1, "cobrador", "Carlos"), (2, "COBRADOR", "Carlos"), (3, "cobrador", "Pepe"), (4, "dni", "lito")]
     av = sorted(tuple(r) for r in charges.rename_authorised_values(t, renames).collect())
     assert av == [(1, "Cobrador", "Carlos", "Carlos"), (2, "LOC", "lito", "x")]
+
+
+def test_repeated_attribute_rows_migrate_in_order(spark):
+    t = tables(spark, borrowers=[member(1, category="AD")], borrower_attributes=_attrs((1, "04-2011"), (1, "04-2011")))
+    rows = sorted(charges.migrate_debt(t, dt.date(2011, 6, 15)).collect(), key=lambda r: r.accountno)
+    assert [r.fees for r in rows] == [5, 6, 5, 6]
