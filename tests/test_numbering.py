@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -20,16 +21,19 @@ def _rows(n=3000, seed=7):
     return out
 
 
-def test_number_within_equals_row_number(spark):
+@pytest.mark.parametrize("limit", [10, 100_000])
+def test_number_within_equals_row_number(spark, limit):
+    # limit 10 sends every key with more rows through the range-partitioned path
     df = spark.createDataFrame(_rows(), "id long, k long, o int, v int")
-    got = number_within(df, ["k"], [F.col("o").asc(), F.col("id").asc()], "seq", num_partitions=7)
+    got = number_within(df, ["k"], [F.col("o").asc(), F.col("id").asc()], "seq", num_partitions=7, max_group_rows=limit)
     want = df.withColumn("seq", F.row_number().over(Window.partitionBy("k").orderBy("o", "id")))
     assert sorted(got.select("id", "seq").collect()) == sorted(want.select("id", "seq").collect())
 
 
-def test_number_within_global(spark):
+@pytest.mark.parametrize("limit", [10, 100_000])
+def test_number_within_global(spark, limit):
     df = spark.createDataFrame(_rows(500), "id long, k long, o int, v int")
-    got = number_within(df, [], [F.col("o").asc(), F.col("id").asc()], "pos", num_partitions=5)
+    got = number_within(df, [], [F.col("o").asc(), F.col("id").asc()], "pos", num_partitions=5, max_group_rows=limit)
     rows = sorted(got.select("o", "id", "pos").collect(), key=lambda r: (r.o, r.id))
     assert [r.pos for r in rows] == list(range(1, 501))
 
