@@ -152,7 +152,7 @@ def _features(examples: DataFrame, history: DataFrame, static: DataFrame) -> Dat
     recent_open = F.coalesce("cum_open", F.lit(0)) - F.coalesce("old_open", F.lit(0))
     return j.select(
         *examples.columns,
-        F.col("amount").cast("double").alias("amount_f"),
+        F.coalesce(F.col("amount").cast("double"), F.lit(0.0)).alias("amount_f"),
         pidx.cast("double").alias("period_index"),
         F.month("period").cast("double").alias("month_of_year"),
         F.coalesce("cum_fees", F.lit(0)).cast("double").alias("prior_fees"),
@@ -180,7 +180,7 @@ def _features(examples: DataFrame, history: DataFrame, static: DataFrame) -> Dat
         F.coalesce(F.col("enrolmentfee").cast("double"), F.lit(0.0)).alias("category_fee"),
         F.coalesce(F.col("collector_unpaid"), F.lit(0.3)).alias("collector_unpaid"),
         F.coalesce(F.col("category_unpaid"), F.lit(0.3)).alias("category_unpaid"),
-        (F.col("amount") == 0).cast("double").alias("zero_amount"),
+        F.coalesce((F.col("amount") == 0).cast("double"), F.lit(0.0)).alias("zero_amount"),
         F.coalesce((F.col("amount") != F.col("enrolmentfee")).cast("double"), F.lit(1.0)).alias("amount_off_fee"),
     )
 
@@ -250,7 +250,7 @@ def fee_examples(t: Tables) -> DataFrame:
         *KEY,
         X.period_start("year", "fees").alias("period"),
         "amount",
-        (F.col("amountoutstanding") > 0).cast("double").alias("label"),
+        F.coalesce(F.col("amountoutstanding") > 0, F.lit(False)).cast("double").alias("label"),
     ).filter(F.col("period").isNotNull())
 
 
