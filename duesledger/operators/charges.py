@@ -26,6 +26,12 @@ from .views import DEFAULT_AS_OF, DEFAULT_MONTH, DEFAULT_YEAR, next_fee_period,
 MIGRATION_LINE_LIMIT = 600
 
 
+def legacy_amount(amount: Column) -> Column:
+    """Fee amount as the old screens stored it: the whole part only (15.90
+    was written as 15). Used when ``legacy=True`` to reproduce old rows."""
+    return F.when(amount >= 0, F.floor(amount)).otherwise(F.ceil(amount)).cast(MONEY)
+
+
 def _first_of(year: int, month: int) -> dt.date:
     return dt.date(year, month, 1)
 
@@ -49,7 +55,7 @@ def allocate_accountno(t: Tables, batch: DataFrame, order: list[Column] | None =
     ).drop("__seq", "max_accountno")
 
 
-def create_charges(t: Tables, requests: DataFrame) -> DataFrame:
+def create_charges(t: Tables, requests: DataFrame, legacy: bool = False) -> DataFrame:
     """Charge requests -> ledger line and period link values with new numbers.
 
     requests: req_id (unique), borrowernumber, description, amount, year,
@@ -62,6 +68,8 @@ def create_charges(t: Tables, requests: DataFrame) -> DataFrame:
         & F.col("month").between(1, 12)
         & F.col("borrowernumber").isNotNull()
     )
+    if legacy:
+        ok = ok.withColumn("amount", legacy_amount(F.col("amount")))
     batch = ok.withColumn("row_id", F.col("req_id")).withColumn("ord", F.col("req_id"))
     numbered = allocate_accountno(t, batch)
     return numbered.select(
@@ -153,9 +161,11 @@ def generate_period_fees(
     year: int = DEFAULT_YEAR,
     month: int = DEFAULT_MONTH,
     as_of: dt.date = DEFAULT_AS_OF,
+    legacy: bool = False,
 ) -> DataFrame:
     """The dues fee of (year, month) for every eligible member."""
     first = _first_of(year, month)
+    amount = legacy_amount(F.col("enrolmentfee")) if legacy else F.col("enrolmentfee")
     return (
         eligible_for_period(t, year, month, as_of)
         .join(max_accountno(t), "borrowernumber", "left")
@@ -163,7 +173,7 @@ def generate_period_fees(
             "borrowernumber",
             (F.coalesce(F.col("max_accountno"), F.lit(0)) + 1).cast("int").alias("accountno"),
             F.lit(first).alias("date"),
-            F.col("enrolmentfee").alias("amount"),
+            amount.alias("amount"),
             F.lit(f"{X.FEE_TEXT}{month}-{year}").alias("description"),
             F.lit(year).alias("year"),
             F.lit(month).alias("fees"),
@@ -252,10 +262,14 @@ def catch_up_fees(
     )
 
 
-def advance_fee(t: Tables, members: DataFrame, amount: Decimal | None = None) -> DataFrame:
+def advance_fee(
+    t: Tables, members: DataFrame, amount: Decimal | None = None, legacy: bool = False
+) -> DataFrame:
     """Charge listed members their next period at the default dues amount."""
     if amount is None:
         amount = setting_decimal(t, "DefaultFeeValue")
+    if legacy and amount is not None:
+        amount = Decimal(int(amount))
     listed = members.select("borrowernumber").distinct()
     nxt = next_fee_period(t).join(listed, "borrowernumber", "left_semi").filter(
         F.col("new_year").isNotNull() & F.col("new_period").between(1, 12)
@@ -295,11 +309,18 @@ def reenrol_members(
     members: DataFrame,
     as_of: dt.date = DEFAULT_AS_OF,
     price: Decimal | None = None,
+    legacy: bool = False,
 ) -> DataFrame:
     """Write off every open line of the listed members, then charge one
-    re-enrolment fee for as_of's month. Rows: kind 'write_off' or 'fee'."""
+    re-enrolment fee for as_of's month. Rows: kind 'write_off' or 'fee'.
+
+    ``legacy=True`` reproduces the old screens: the price loses its
+    decimals and the month is taken 0-based (one month early; January gives
+    month 0 and no date)."""
     if price is None:
         price = setting_decimal(t, "ReenrolmentValue")
+    if legacy and price is not None:
+        price = Decimal(int(price))
     listed = members.select("borrowernumber").distinct()
     write_offs = (
         t.accountlines.filter(F.col("amountoutstanding") > 0)
@@ -315,14 +336,15 @@ def reenrol_members(
             F.lit(0).cast(MONEY).alias("amountoutstanding"),
         )
     )
-    first = _first_of(as_of.year, as_of.month)
+    month = as_of.month - 1 if legacy else as_of.month
+    first = _first_of(as_of.year, month) if month >= 1 else None
     fees = listed.join(max_accountno(t), "borrowernumber", "left").select(
         F.lit("fee").alias("kind"),
         "borrowernumber",
         (F.coalesce(F.col("max_accountno"), F.lit(0)) + 1).cast("int").alias("accountno"),
-        F.lit(first).alias("date"),
+        F.lit(first).cast("date").alias("date"),
         money(price).alias("amount"),
-        F.lit(f"{X.REENROL_FEE_TEXT}{as_of.month}-{as_of.year}").alias("description"),
+        F.lit(f"{X.REENROL_FEE_TEXT}{month}-{as_of.year}").alias("description"),
         F.lit("fee").alias("accounttype"),
         money(price).alias("amountoutstanding"),
     )

@@ -64,16 +64,19 @@ def open_debts(t: Tables) -> DataFrame:
     )
 
 
-def open_fee_lists(t: Tables) -> DataFrame:
-    """Per member: open fees as a sorted nested list and their exact total."""
+def open_fee_lists(t: Tables, legacy: bool = False) -> DataFrame:
+    """Per member: open fees as a sorted nested list and their exact total
+    (``legacy=True``: the total the old screens printed, adding display
+    texts, so '1,234.50' counts as 1)."""
     line = F.struct(
         F.col("accountno"),
         F.col("amountoutstanding").alias("amount"),
         F.col("description"),
     )
+    amount = X.display_number("amountoutstanding") if legacy else F.col("amountoutstanding")
     return open_fees(t).groupBy("borrowernumber").agg(
         F.sort_array(F.collect_list(line)).alias("lines"),
-        F.sum("amountoutstanding").cast(TOTAL).alias("total"),
+        F.sum(amount).cast(TOTAL).alias("total"),
     )
 
 
@@ -131,7 +134,7 @@ def member_open_fees(t: Tables) -> DataFrame:
     )
 
 
-def collector_worklist(t: Tables, collector: str = DEFAULT_COLLECTOR) -> DataFrame:
+def collector_worklist(t: Tables, collector: str = DEFAULT_COLLECTOR, legacy: bool = False) -> DataFrame:
     """Members of one collector with open fees: one row per matching
     attribute row, fees listed (sorted) and totalled.
 
@@ -141,7 +144,7 @@ def collector_worklist(t: Tables, collector: str = DEFAULT_COLLECTOR) -> DataFra
     members = collector_members(t, collector).select("borrowernumber")
     people = t.borrowers.select("borrowernumber", "firstname", "surname", "cardnumber")
     return (
-        members.join(open_fee_lists(t), "borrowernumber", "inner")
+        members.join(open_fee_lists(t, legacy), "borrowernumber", "inner")
         .join(people, "borrowernumber", "inner")
         .select("borrowernumber", "firstname", "surname", "cardnumber", "lines", "total")
     )

@@ -225,3 +225,23 @@ def test_repeated_attribute_rows_migrate_in_order(spark):
     t = tables(spark, borrowers=[member(1, category="AD")], borrower_attributes=_attrs((1, "04-2011"), (1, "04-2011")))
     rows = sorted(charges.migrate_debt(t, dt.date(2011, 6, 15)).collect(), key=lambda r: r.accountno)
     assert [r.fees for r in rows] == [5, 6, 5, 6]
+
+
+def test_legacy_variants(spark):
+    t = tables(
+        spark,
+        borrowers=[member(1, category="ES")],
+        borrower_attributes=_attrs((1, "01-2011")),
+        accountlines=[line(1, 1, "1234.50", desc="Couta societaria 1-2011"), line(1, 2, "10.00")],
+        accountlines_fees=[link(1, 1, 2011, 1), link(1, 2, 2011, 2)],
+    )
+    (exact,) = charges.generate_period_fees(t, 2011, 6, dt.date(2011, 6, 15)).collect()
+    (old,) = charges.generate_period_fees(t, 2011, 6, dt.date(2011, 6, 15), legacy=True).collect()
+    assert (exact.amount, old.amount) == (Decimal("15.90"), Decimal("15.00"))
+    members = spark.createDataFrame([(1,)], "borrowernumber long")
+    (fee,) = [r for r in charges.reenrol_members(t, members, dt.date(2012, 1, 5), legacy=True).collect() if r.kind == "fee"]
+    assert (fee.date, fee.description, fee.amount) == (None, "Reinscripcion y Couta societaria 0-2012", Decimal("40.00"))
+    t2 = t.replace(borrower_attributes=spark.createDataFrame([(1, "cobrador", "lito")], "borrowernumber long, code string, attribute string"))
+    (row,) = views.collector_worklist(t2, "lito").collect()
+    (old_row,) = views.collector_worklist(t2, "lito", legacy=True).collect()
+    assert (row.total, old_row.total) == (Decimal("1244.50"), Decimal("11.00"))
