@@ -667,3 +667,38 @@ SELECT s.borrowernumber, s.month, COALESCE(m.c, 0) AS charged, COALESCE(m.p, 0)
                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS balance
 FROM spine s LEFT JOIN monthly m ON m.borrowernumber = s.borrowernumber AND m.month = s.month
 """
+
+COLLECTOR_SUMMARY_SQL = f"""
+WITH official AS (SELECT DISTINCT lower(rtrim(authorised_value)) AS name FROM authorised_values
+                  WHERE category = 'Cobrador' AND authorised_value IS NOT NULL),
+attrs AS (SELECT DISTINCT borrowernumber, lower(rtrim(attribute)) AS name FROM borrower_attributes
+          WHERE lower(code) = 'cobrador' AND attribute IS NOT NULL),
+per AS (SELECT a.borrowernumber, COUNT(*) AS n, SUM(a.amountoutstanding) AS s FROM {_OPEN} GROUP BY a.borrowernumber),
+names AS (SELECT name FROM official UNION SELECT name FROM attrs)
+SELECT names.name, COUNT(attrs.borrowernumber) AS members, COUNT(per.n) AS owing,
+       COALESCE(SUM(per.n), 0) AS open_fees, COALESCE(SUM(per.s), 0) AS outstanding,
+       names.name IN (SELECT name FROM official) AS listed
+FROM names LEFT JOIN attrs ON attrs.name = names.name LEFT JOIN per ON per.borrowernumber = attrs.borrowernumber
+GROUP BY names.name
+"""
+
+DUPLICATE_FEE_PERIODS_SQL = """
+WITH fk AS (SELECT DISTINCT borrowernumber, accountno FROM accountlines WHERE accounttype = 'fee'),
+ka AS (SELECT a.borrowernumber, a.accountno, max(a.amount) AS amt FROM accountlines a
+       JOIN fk ON fk.borrowernumber = a.borrowernumber AND fk.accountno = a.accountno GROUP BY ALL)
+SELECT f.borrowernumber, f.year, f.fees, COUNT(DISTINCT f.accountno) AS fees_count,
+       list_sort(list(DISTINCT f.accountno)) AS accountnos, SUM(ka.amt) AS amount
+FROM accountlines_fees f JOIN ka ON ka.borrowernumber = f.borrowernumber AND ka.accountno = f.accountno
+GROUP BY ALL HAVING COUNT(DISTINCT f.accountno) >= 2
+"""
+
+LEGACY_WORKLIST_TOTALS_SQL = f"""
+WITH per AS (SELECT a.borrowernumber, SUM(a.amountoutstanding) AS total,
+                    SUM(TRY_CAST(regexp_extract(format('{{:,.2f}}', a.amountoutstanding), '^-?[0-9]+(\\.[0-9]+)?', 0)
+                                 AS DECIMAL(18,2))) AS legacy_total
+             FROM {_OPEN} GROUP BY a.borrowernumber)
+SELECT per.borrowernumber, per.total, per.legacy_total, per.legacy_total <> per.total AS differs
+FROM borrower_attributes ba JOIN per ON per.borrowernumber = ba.borrowernumber
+JOIN borrowers b ON b.borrowernumber = ba.borrowernumber
+WHERE lower(ba.code) = 'cobrador' AND lower(rtrim(ba.attribute)) = 'ventanilla'
+"""

@@ -369,3 +369,52 @@ SELECT borrowernumber, stored, settled,
        (year(stored) * 12 + month(stored)) - (year(settled) * 12 + month(settled)) = 0 AS agree
 FROM j WHERE stored IS NOT NULL OR settled IS NOT NULL
 """
+
+COLLECTOR_NAME_AUDIT_SQL = """
+WITH official AS (SELECT authorised_value AS v FROM authorised_values WHERE category = 'Cobrador' AND authorised_value IS NOT NULL),
+used AS (
+  SELECT 'attribute' AS source, attribute AS name FROM borrower_attributes WHERE lower(code) = 'cobrador'
+  UNION ALL SELECT 'link', collector FROM accountlines_fees WHERE collector <> ''
+  UNION ALL SELECT 'import', cobrador FROM import_acountlines WHERE cobrador <> '' AND NOT regexp_matches(cobrador, '^-?[0-9.|]*$')),
+per AS (SELECT source, name, COUNT(*) AS uses FROM used WHERE name IS NOT NULL GROUP BY ALL)
+SELECT source, name, uses,
+       CASE WHEN EXISTS (SELECT 1 FROM official o WHERE lower(rtrim(o.v)) = lower(rtrim(per.name))) THEN 'case_or_blanks'
+            WHEN EXISTS (SELECT 1 FROM official o WHERE starts_with(o.v, per.name)) THEN 'prefix'
+            ELSE 'unknown' END AS match
+FROM per WHERE name NOT IN (SELECT v FROM official)
+"""
+
+RECEIPT_NUMBER_AUDIT_SQL = """
+WITH pl AS (SELECT f.* FROM accountlines_fees f WHERE EXISTS (
+              SELECT 1 FROM accountlines a WHERE a.borrowernumber = f.borrowernumber AND a.accountno = f.accountno
+              AND a.accounttype = 'Pay'))
+SELECT receipt_number, COUNT(*) AS links, list_sort(list(DISTINCT collector) FILTER (WHERE collector IS NOT NULL)) AS collectors
+FROM pl WHERE receipt_number > 0 GROUP BY receipt_number HAVING COUNT(*) >= 2
+UNION ALL
+SELECT CAST(NULL AS INTEGER), COUNT(*), CAST([] AS VARCHAR[]) FROM pl WHERE receipt_number IS NULL OR receipt_number = 0
+"""
+
+LEDGER_KEY_VIOLATIONS_SQL = """
+SELECT 'accountlines' AS "table", borrowernumber, accountno, 'duplicate_key' AS rule, COUNT(*) AS rows
+FROM accountlines WHERE borrowernumber IS NOT NULL AND accountno IS NOT NULL GROUP BY ALL HAVING COUNT(*) > 1
+UNION ALL SELECT 'accountlines_fees', borrowernumber, accountno, 'duplicate_key', COUNT(*)
+FROM accountlines_fees WHERE borrowernumber IS NOT NULL AND accountno IS NOT NULL GROUP BY ALL HAVING COUNT(*) > 1
+UNION ALL SELECT 'accountlines', borrowernumber, accountno, 'null_key', COUNT(*)
+FROM accountlines WHERE borrowernumber IS NULL OR accountno IS NULL GROUP BY ALL
+UNION ALL SELECT 'accountlines_fees', borrowernumber, accountno, 'null_key', COUNT(*)
+FROM accountlines_fees WHERE borrowernumber IS NULL OR accountno IS NULL GROUP BY ALL
+UNION ALL SELECT 'accountlines', borrowernumber, accountno, 'accountno_range', COUNT(*)
+FROM accountlines WHERE accountno NOT BETWEEN 1 AND 32767 GROUP BY ALL
+UNION ALL SELECT 'accountlines_fees', borrowernumber, accountno, 'accountno_range', COUNT(*)
+FROM accountlines_fees WHERE accountno NOT BETWEEN 1 AND 32767 GROUP BY ALL
+UNION ALL SELECT 'accountlines_fees', borrowernumber, accountno, 'collector_too_long', COUNT(*)
+FROM accountlines_fees WHERE length(collector) > 10 GROUP BY ALL
+UNION ALL SELECT 'accountlines_fees', borrowernumber, accountno, 'bad_month', COUNT(*)
+FROM accountlines_fees WHERE fees NOT BETWEEN 1 AND 12 GROUP BY ALL
+UNION ALL SELECT 'accountlines_fees', f.borrowernumber, f.accountno, 'orphan_link', COUNT(*)
+FROM accountlines_fees f WHERE NOT EXISTS (SELECT 1 FROM accountlines a WHERE a.borrowernumber = f.borrowernumber
+                                           AND a.accountno = f.accountno) GROUP BY ALL
+UNION ALL SELECT 'accountlines', a.borrowernumber, a.accountno, 'missing_link', COUNT(*)
+FROM accountlines a WHERE a.accounttype = 'fee' AND NOT EXISTS (
+  SELECT 1 FROM accountlines_fees f WHERE f.borrowernumber = a.borrowernumber AND f.accountno = a.accountno) GROUP BY ALL
+"""

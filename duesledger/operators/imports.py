@@ -200,7 +200,7 @@ def import_unmatched_cards(t: Tables) -> DataFrame:
     )
 
     def loose(c):
-        return F.regexp_replace(F.lower(F.regexp_replace(c, r"\s", "")), r"^0+", "")
+        return F.regexp_replace(F.lower(F.regexp_replace(c, " ", "")), r"^0+", "")
 
     loose_members = (
         t.borrowers.filter(F.col("cardnumber").isNotNull())
@@ -214,7 +214,7 @@ def import_unmatched_cards(t: Tables) -> DataFrame:
         .select(
             "socio",
             "rows",
-            F.coalesce(F.col("amount"), F.lit(0).cast(TOTAL)).alias("amount"),
+            "amount",
             F.when(F.col("__n") == 1, F.col("__b")).alias("candidate"),
         )
     )
@@ -277,3 +277,52 @@ IMPORT_DUPLICATES_SQL = """
 SELECT socio, fechaPago, fechaCobro, cobrador, monto, COUNT(*) AS copies
 FROM import_acountlines GROUP BY ALL HAVING COUNT(*) >= 2
 """
+
+IMPORT_UNMATCHED_CARDS_SQL = """
+WITH cards AS (SELECT DISTINCT lower(rtrim(cardnumber)) AS k FROM borrowers
+               WHERE cardnumber IS NOT NULL AND lower(rtrim(cardnumber)) <> ''),
+un AS (SELECT socio, COUNT(*) AS n_rows, SUM(monto) AS amount FROM import_acountlines s
+       WHERE socio IS NOT NULL AND lower(rtrim(socio)) NOT IN (SELECT k FROM cards) GROUP BY socio),
+loose AS (SELECT regexp_replace(lower(replace(cardnumber, ' ', '')), '^0+', '') AS l, COUNT(*) AS n,
+                 min(borrowernumber) AS b FROM borrowers WHERE cardnumber IS NOT NULL GROUP BY 1)
+SELECT un.socio, un.n_rows AS rows, un.amount, CASE WHEN loose.n = 1 THEN loose.b END AS candidate
+FROM un LEFT JOIN loose ON loose.l = regexp_replace(lower(replace(un.socio, ' ', '')), '^0+', '')
+"""
+
+# Staged rows with their member, status and payment text, numbered in column order.
+STAGE_IMPORT_ROWS_SQL = """
+WITH m AS (
+  SELECT s.*, b.borrowernumber FROM import_acountlines s
+  LEFT JOIN borrowers b ON lower(rtrim(b.cardnumber)) = lower(rtrim(s.socio)) AND lower(rtrim(b.cardnumber)) <> '')
+SELECT row_number() OVER (ORDER BY socio NULLS FIRST, fechaPago NULLS FIRST, fechaCobro NULLS FIRST,
+                                   cobrador NULLS FIRST, monto NULLS FIRST) AS row_no,
+       socio, borrowernumber,
+       CASE WHEN borrowernumber IS NULL THEN 'no_member' WHEN fechaPago IS NULL THEN 'no_date'
+            WHEN monto IS NULL THEN 'no_amount' WHEN monto <= 0 THEN 'not_positive' ELSE 'ok' END AS status,
+       CASE WHEN regexp_matches(COALESCE(cobrador, ''), '^-?[0-9.|]*$') THEN 'recibo numero ' || COALESCE(cobrador, '')
+            ELSE 'Cobrado por ' || COALESCE(cobrador, '') END AS payment_text
+FROM m
+"""
+
+IMPORT_PAYMENTS_SQL = """
+WITH m AS (
+  SELECT s.*, b.borrowernumber FROM import_acountlines s
+  JOIN borrowers b ON lower(rtrim(b.cardnumber)) = lower(rtrim(s.socio)) AND lower(rtrim(b.cardnumber)) <> ''
+  WHERE s.fechaPago IS NOT NULL AND s.monto IS NOT NULL),
+top AS (SELECT borrowernumber, max(accountno) AS mx FROM (
+          SELECT borrowernumber, accountno FROM accountlines
+          UNION ALL SELECT borrowernumber, accountno FROM accountlines_fees) GROUP BY borrowernumber),
+n AS (SELECT m.*, row_number() OVER (PARTITION BY borrowernumber ORDER BY fechaPago NULLS FIRST,
+                                     fechaCobro NULLS FIRST, cobrador NULLS FIRST, monto NULLS FIRST,
+                                     socio NULLS FIRST) AS k FROM m)
+SELECT n.borrowernumber, CAST(COALESCE(top.mx, 0) + 2 * n.k - 1 AS INTEGER) AS accountno, n.fechaPago AS date,
+       n.monto AS amount, 'Couta hasta ' || COALESCE(n.fechaCobro, '') AS description, 'A' AS accounttype,
+       CAST(0 AS DECIMAL(18,2)) AS amountoutstanding, CAST(NULL AS INTEGER) AS notify_id, CAST(NULL AS INTEGER) AS notify_level
+FROM n LEFT JOIN top ON top.borrowernumber = n.borrowernumber
+UNION ALL
+SELECT n.borrowernumber, CAST(COALESCE(top.mx, 0) + 2 * n.k AS INTEGER), n.fechaPago, -n.monto,
+       CASE WHEN regexp_matches(COALESCE(n.cobrador, ''), '^-?[0-9.|]*$') THEN 'recibo numero ' || COALESCE(n.cobrador, '')
+            ELSE 'Cobrado por ' || COALESCE(n.cobrador, '') END,
+       'Pay', CAST(0 AS DECIMAL(18,2)), CAST(NULL AS INTEGER), CAST(NULL AS INTEGER)
+FROM n LEFT JOIN top ON top.borrowernumber = n.borrowernumber
+"""

@@ -245,3 +245,28 @@ FROM pv JOIN debt ON debt.borrowernumber = pv.borrowernumber
 JOIN borrowers b ON b.borrowernumber = pv.borrowernumber
 JOIN categories c ON c.categorycode = b.categorycode
 """
+
+REPORT_BALANCE_SQL = """
+WITH m AS (SELECT borrowernumber, COUNT(*) AS times FROM borrower_attributes
+           WHERE lower(code) = 'cobrador' AND lower(attribute) LIKE lower('Ventanilla') GROUP BY borrowernumber),
+bal AS (SELECT borrowernumber, SUM(amountoutstanding) AS owed FROM accountlines GROUP BY borrowernumber)
+SELECT b.cardnumber, concat_ws(' ', b.firstname, b.surname) AS nombre,
+       format('{:,.2f}', bal.owed * m.times) AS deuda
+FROM borrowers b JOIN m ON m.borrowernumber = b.borrowernumber
+LEFT JOIN bal ON bal.borrowernumber = b.borrowernumber
+WHERE b.categorycode IN ('NI', 'AD')
+ORDER BY COALESCE(TRY_CAST(NULLIF(regexp_extract(b.cardnumber, '^([-+]?[0-9]+(\\.[0-9]+)?)', 1), '') AS DOUBLE), 0),
+         b.cardnumber NULLS FIRST, b.borrowernumber
+"""
+
+REPORT_ACCOUNT_STATE_SQL = """
+WITH m AS (SELECT borrowernumber, COUNT(*) AS times, min(attribute) AS cobrador FROM borrower_attributes
+           WHERE lower(code) = 'cobrador' AND lower(rtrim(attribute)) = 'ventanilla' GROUP BY borrowernumber),
+debt AS (SELECT borrowernumber, SUM(amountoutstanding) AS d FROM accountlines WHERE accounttype = 'A' GROUP BY borrowernumber)
+SELECT b.cardnumber, concat_ws(' ', b.surname, b.firstname) AS Nombre, m.cobrador,
+       format('{:,.2f}', debt.d * m.times) AS Deuda,
+       CAST(CASE WHEN c.enrolmentfee <> 0 THEN round(debt.d * m.times / c.enrolmentfee) END AS BIGINT) AS coutas
+FROM borrowers b JOIN m ON m.borrowernumber = b.borrowernumber
+JOIN categories c ON c.categorycode = b.categorycode
+JOIN debt ON debt.borrowernumber = b.borrowernumber
+"""

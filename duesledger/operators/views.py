@@ -539,3 +539,40 @@ SELECT b.borrowernumber, h.last_fee,
 FROM borrowers b LEFT JOIN h ON b.borrowernumber = h.borrowernumber
 LEFT JOIN p ON b.borrowernumber = p.borrowernumber
 """
+
+_LINES = (
+    "list(struct_pack(accountno := a.accountno, amount := a.amountoutstanding, description := a.description) "
+    "ORDER BY a.accountno NULLS FIRST, a.amountoutstanding NULLS FIRST, a.description NULLS FIRST)"
+)
+
+COLLECTOR_WORKLIST_SQL = f"""
+WITH per AS (SELECT a.borrowernumber, {_LINES} AS lines, SUM(a.amountoutstanding) AS total
+             FROM {OPEN_FEE_JOIN} GROUP BY a.borrowernumber)
+SELECT b.borrowernumber, b.firstname, b.surname, b.cardnumber, per.lines, per.total
+FROM borrower_attributes ba JOIN per ON per.borrowernumber = ba.borrowernumber
+JOIN borrowers b ON b.borrowernumber = ba.borrowernumber
+WHERE lower(ba.code) = 'cobrador' AND lower(rtrim(ba.attribute)) = 'ventanilla'
+"""
+
+MEMBER_OPEN_FEES_SQL = f"""
+WITH per AS (SELECT a.borrowernumber, {_LINES} AS lines, SUM(a.amountoutstanding) AS total
+             FROM {OPEN_FEE_JOIN} GROUP BY a.borrowernumber),
+nf AS ({NEXT_FEE_PERIOD_SQL}),
+coll AS (SELECT borrowernumber, min(attribute) AS cobrador FROM borrower_attributes
+         WHERE lower(code) = 'cobrador' GROUP BY borrowernumber)
+SELECT per.borrowernumber, per.lines, per.total,
+       CAST(nf.new_period AS VARCHAR) || '/' || CAST(nf.new_year AS VARCHAR) AS next_fee, coll.cobrador
+FROM per LEFT JOIN nf ON nf.borrowernumber = per.borrowernumber
+LEFT JOIN coll ON coll.borrowernumber = per.borrowernumber
+"""
+
+PAYMENT_PREVIEW_SQL = """
+SELECT form_id, CAST(split_part(field, '_', 2) AS BIGINT) AS borrowernumber,
+       SUM(CASE WHEN regexp_matches(trim(value), '^[0-9]+(\\.[0-9]+)?$') THEN TRY_CAST(trim(value) AS DECIMAL(18,2))
+                ELSE 0 END) AS total,
+       COUNT(*) AS fields
+FROM payment_fields
+WHERE starts_with(field, 'monto_') AND len(string_split(field, '_')) >= 3
+  AND regexp_matches(split_part(field, '_', 2), '^[0-9]+$') AND TRY_CAST(split_part(field, '_', 2) AS BIGINT) IS NOT NULL
+GROUP BY ALL
+"""

@@ -37,6 +37,8 @@ def norm(value):
         return tuple(norm(v) for v in value)
     if hasattr(value, "asDict"):
         return tuple(norm(v) for v in value)
+    if isinstance(value, dict):
+        return tuple(norm(v) for v in value.values())
     return value
 
 
