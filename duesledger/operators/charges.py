@@ -501,10 +501,15 @@ def migrate_debt_delta(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> LedgerDelta
         "receipt_number", F.lit(0)
     )
     delta = charges_delta(lines)
-    delta.log = debt_migration_months(t, as_of).select(
+    delta.log = migrate_debt_log(t, as_of)
+    return delta
+
+
+def migrate_debt_log(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Log line 'borrowernumber : months' per migrated attribute row."""
+    return debt_migration_months(t, as_of).select(
         F.concat(F.col("borrowernumber").cast("string"), F.lit(" : "), F.col("months").cast("string")).alias("text")
     )
-    return delta
 
 
 def delete_period_fees(t: Tables, payload: str = "6_2011") -> DataFrame:

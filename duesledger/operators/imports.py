@@ -162,7 +162,18 @@ def import_payments_delta(
     rejected = match_members(t, t.import_acountlines if staged is None else staged).filter(
         F.col("borrowernumber").isNull() | F.col("fechaPago").isNull() | F.col("monto").isNull()
     )
-    log = lines.filter(F.col("accounttype") == "Pay").select(
+    log = import_log(t, staged)
+    return LedgerDelta(
+        new_lines=ledger_rows(lines),
+        log=log,
+        extra={"quarantine": rejected, "staged": staged_rows},
+    )
+
+
+def import_log(t: Tables, staged: DataFrame | None = None) -> DataFrame:
+    """One log line per imported staged row: member, date, text and amount."""
+    pays = import_lines(t, staged).filter(F.col("accounttype") == "Pay")
+    return pays.select(
         F.concat_ws(
             " ",
             F.lit("importado socio"),
@@ -172,11 +183,6 @@ def import_payments_delta(
             (-F.col("amount")).cast("string"),
         ).alias("text")
     )
-    return LedgerDelta(
-        new_lines=ledger_rows(lines),
-        log=log,
-        extra={"quarantine": rejected, "staged": staged_rows},
-    )
 
 
 def import_duplicates(t: Tables) -> DataFrame:

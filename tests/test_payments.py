@@ -143,3 +143,46 @@ def test_pay_accountno_unique_and_gap_free(spark, sf001):
         base = max(top.get(b) or 0, top_links.get(b) or 0)
         nums = [n for _, n in sorted(items)]
         assert nums == list(range(base + 1, base + 1 + len(nums)))
+
+
+def test_settle_credit_matches_walk(spark, sf001):
+    from duesledger.operators.analytics import settle_credit_oldest_first
+
+    t = load_tables(spark, sf001)
+    ledger = {tuple(r) for r in t.accountlines.collect()}
+    links = {(r.borrowernumber, r.accountno): (r.year, r.fees) for r in t.accountlines_fees.collect()}
+    credit = defaultdict(Decimal)
+    givers = defaultdict(set)
+    opens = defaultdict(set)
+    for r in ledger:
+        b, a, kind, out = r[0], r[1], r[5], r[6]
+        if kind != "fee" or out is None:
+            continue
+        if out < 0:
+            credit[b] += -out
+            givers[b].add((a, out))
+        elif out > 0 and (b, a) in links:
+            opens[b].add((links[(b, a)], a, out))
+    want = {}
+    for b, c in credit.items():
+        left = c
+        used = Decimal(0)
+        for (_, a, out) in sorted(opens[b]):
+            applied = min(out, left)
+            if applied > 0:
+                want[(b, a, applied, out - applied)] = want.get((b, a, applied, out - applied), 0) + 1
+                left -= applied
+                used += applied
+        for a, out in sorted(givers[b]):
+            share = min(-out, used)
+            used -= share
+            want[(b, a, -share, out + share)] = want.get((b, a, -share, out + share), 0) + 1
+    got = {}
+    for r in settle_credit_oldest_first(t).collect():
+        k = (r.borrowernumber, r.accountno, r.applied, r.new_outstanding)
+        got[k] = got.get(k, 0) + 1
+    assert got == want
+    sums = defaultdict(Decimal)
+    for (b, _, applied, _), n in got.items():
+        sums[b] += applied * n
+    assert all(v == 0 for v in sums.values())
