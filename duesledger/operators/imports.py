@@ -83,49 +83,52 @@ def quarantine(staged_rows: DataFrame) -> DataFrame:
     return staged_rows.filter(F.col("status") != "ok")
 
 
-def import_lines(t: Tables, staged: DataFrame | None = None) -> DataFrame:
-    """Matched staged rows as their two new ledger lines, before numbering:
-    an old-type charge then its payment (j = 0, 1)."""
+def _importable(t: Tables, staged: DataFrame | None) -> DataFrame:
+    """Staged rows that import: a matched member, a payment date, an amount."""
     staged = t.import_acountlines if staged is None else staged
-    rows = match_members(t, staged).filter(
+    return match_members(t, staged).filter(
         F.col("borrowernumber").isNotNull()
         & F.col("fechaPago").isNotNull()
         & F.col("monto").isNotNull()
     )
+
+
+def _pair(first_accountno: F.Column | None = None) -> F.Column:
+    """The two ledger lines of one staged row: old-type charge, then payment."""
     zero = F.lit(0).cast(MONEY)
-    pair = F.array(
-        F.struct(
-            F.lit(0).alias("j"),
-            F.col("monto").alias("amount"),
-            F.concat(F.lit(X.IMPORT_CHARGE_TEXT), F.coalesce(F.col("fechaCobro"), F.lit(""))).alias(
-                "description"
-            ),
-            F.lit("A").alias("accounttype"),
-        ),
-        F.struct(
-            F.lit(1).alias("j"),
-            (-F.col("monto")).cast(MONEY).alias("amount"),
-            payment_text("cobrador").alias("description"),
-            F.lit("Pay").alias("accounttype"),
-        ),
+
+    def line(j, amount, description, kind):
+        fields = [
+            F.lit(j).alias("j"),
+            amount.cast(MONEY).alias("amount"),
+            description.alias("description"),
+            F.lit(kind).alias("accounttype"),
+            zero.alias("amountoutstanding"),
+        ]
+        if first_accountno is not None:
+            fields.insert(0, (first_accountno + j).cast("int").alias("accountno"))
+        return F.struct(*fields)
+
+    charge = line(
+        0, F.col("monto"), F.concat(F.lit(X.IMPORT_CHARGE_TEXT), F.coalesce(F.col("fechaCobro"), F.lit(""))), "A"
     )
-    # Both lines of one staged row carry the row's id, so identical staged
-    # rows still number as charge, payment, charge, payment.
-    return rows.withColumn("__row", F.monotonically_increasing_id()).select(
-        "borrowernumber",
-        *STAGED,
-        "__row",
-        F.explode(pair).alias("line"),
+    payment = line(1, -F.col("monto"), payment_text("cobrador"), "Pay")
+    return F.array(charge, payment)
+
+
+def import_lines(t: Tables, staged: DataFrame | None = None) -> DataFrame:
+    """Matched staged rows as their two new ledger lines, without numbers."""
+    return _importable(t, staged).select(
+        "borrowernumber", *STAGED, F.explode(_pair()).alias("line")
     ).select(
         "borrowernumber",
         *STAGED,
-        "__row",
         "line.j",
         F.col("fechaPago").alias("date"),
-        F.col("line.amount").cast(MONEY).alias("amount"),
+        "line.amount",
         "line.description",
         "line.accounttype",
-        zero.alias("amountoutstanding"),
+        "line.amountoutstanding",
         F.lit(None).cast("int").alias("notify_id"),
         F.lit(None).cast("int").alias("notify_level"),
     )
@@ -133,21 +136,25 @@ def import_lines(t: Tables, staged: DataFrame | None = None) -> DataFrame:
 
 def import_payments(t: Tables, staged: DataFrame | None = None) -> DataFrame:
     """New ledger lines of the import, numbered per member after the
-    member's largest account number, rows in column order, charge first."""
-    lines = import_lines(t, staged)
-    numbered = number_within(
-        lines, ["borrowernumber"], import_order() + [F.col("__row").asc(), F.col("j").asc()], "__n"
-    )
-    return numbered.join(max_accountno(t), "borrowernumber", "left").select(
+    member's largest account number, rows in column order, charge first.
+
+    Staged rows are numbered per member before they become two lines each,
+    so the k-th row of a member takes numbers base + 2k - 1 and base + 2k;
+    identical staged rows give identical pairs in any order.
+    """
+    numbered = number_within(_importable(t, staged), ["borrowernumber"], import_order(), "__k")
+    first = F.coalesce(F.col("max_accountno"), F.lit(0)) + 2 * F.col("__k") - 1
+    with_base = numbered.join(max_accountno(t), "borrowernumber", "left")
+    return with_base.select("borrowernumber", "fechaPago", F.explode(_pair(first)).alias("line")).select(
         "borrowernumber",
-        (F.coalesce(F.col("max_accountno"), F.lit(0)) + F.col("__n")).cast("int").alias("accountno"),
-        "date",
-        "amount",
-        "description",
-        "accounttype",
-        "amountoutstanding",
-        "notify_id",
-        "notify_level",
+        "line.accountno",
+        F.col("fechaPago").alias("date"),
+        "line.amount",
+        "line.description",
+        "line.accounttype",
+        "line.amountoutstanding",
+        F.lit(None).cast("int").alias("notify_id"),
+        F.lit(None).cast("int").alias("notify_level"),
     )
 
 
