@@ -415,14 +415,15 @@ def migrate_debt(
     lines.
     """
     months = debt_migration_months(t, as_of)
+    worst = None
     if check:
         worst = (
             months.groupBy("borrowernumber")
             .agg(F.sum("lines").alias("n"))
             .agg(F.max("n").alias("n"))
             .first()["n"]
-        )
-        if worst is not None and worst > line_limit:
+        ) or 0
+        if worst > line_limit:
             raise ValueError(
                 f"debt migration would create {worst} lines for one member (limit {line_limit})"
             )
@@ -482,6 +483,7 @@ def migrate_debt(
         ["borrowernumber"],
         [F.col("attribute").asc_nulls_first(), F.col("__row").asc(), F.col("i").asc(), F.col("j").asc()],
         "__n",
+        largest_group=worst,
     )
     return numbered.join(max_accountno(t), "borrowernumber", "left").select(
         "borrowernumber",

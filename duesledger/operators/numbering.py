@@ -50,13 +50,18 @@ def number_within(
     name: str = "seq",
     num_partitions: int | None = None,
     max_group_rows: int = MAX_GROUP_ROWS,
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1-based position of each row inside its ``keys`` group
     following ``order`` (a list of sort expressions). With no keys the
     position is global. Give ``order`` a total order (a unique tie-breaker)
-    so the numbering is repeatable when a task is recomputed.
+    so the numbering is repeatable when a task is recomputed. A caller that
+    already measured the largest group passes it as ``largest_group``.
     """
     keys = list(keys)
+    if keys and largest_group is not None and largest_group <= max_group_rows:
+        window = Window.partitionBy(*keys).orderBy(*order)
+        return df.withColumn(name, F.row_number().over(window).cast("long"))
     if not keys:
         if df.count() <= max_group_rows:
             return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
