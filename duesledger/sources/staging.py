@@ -28,7 +28,11 @@ def read_staged_csv(spark: SparkSession, path: str, header: bool = True) -> tupl
         .csv(path)
     )
     good = raw.filter(F.col(CORRUPT).isNull()).drop(CORRUPT)
+    # The parsed columns stay next to the raw text: Spark does not scan a
+    # text source for its corrupt-record column alone.
     bad = raw.filter(F.col(CORRUPT).isNotNull()).select(
-        F.col(CORRUPT).alias("record"), F.lit("unreadable").alias("status")
+        *[f.name for f in IMPORT_ACOUNTLINES.fields],
+        F.col(CORRUPT).alias("record"),
+        F.lit("unreadable").alias("status"),
     )
     return good, bad
