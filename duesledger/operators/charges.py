@@ -433,8 +433,19 @@ def migrate_debt(
     ks = F.when(m > 0, F.sequence(m - 1, F.lit(0), F.lit(-1))).when(
         m < 0, F.sequence(-m - 1, F.lit(0), F.lit(-1))
     ).otherwise(F.array().cast("array<int>"))
-    # Lines of one attribute row stay together even when attribute rows repeat.
-    exploded = months.withColumn("__row", F.monotonically_increasing_id()).select(
+    # Lines of one attribute row stay together even when attribute rows
+    # repeat: identical rows are counted and given copy numbers 0..n-1, a
+    # deterministic identity that survives task retries.
+    copies = months.groupBy("borrowernumber", "attribute", "months", "enrolmentfee").agg(
+        F.count(F.lit(1)).alias("__copies")
+    )
+    exploded = copies.select(
+        "borrowernumber",
+        "attribute",
+        F.explode(F.sequence(F.lit(0), F.col("__copies") - 1)).alias("__row"),
+        "months",
+        "enrolmentfee",
+    ).select(
         "borrowernumber", "attribute", "__row", "months", "enrolmentfee", F.posexplode(ks).alias("i", "k")
     ).withColumn(
         "period",
