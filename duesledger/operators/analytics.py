@@ -702,3 +702,82 @@ FROM borrower_attributes ba JOIN per ON per.borrowernumber = ba.borrowernumber
 JOIN borrowers b ON b.borrowernumber = ba.borrowernumber
 WHERE lower(ba.code) = 'cobrador' AND lower(rtrim(ba.attribute)) = 'ventanilla'
 """
+
+
+def collector_route_sheet(t: Tables) -> DataFrame:
+    """Per normalised collector and city: members to visit (with open dues
+    fees), their open fees and the amount to collect, for planning a round.
+    Members without a collector fall under ''."""
+    per_member = open_fees(t).groupBy("borrowernumber").agg(
+        F.count(F.lit(1)).alias("__n"), F.sum("amountoutstanding").alias("__s")
+    )
+    coll = (
+        collector_attributes(t)
+        .filter(F.col("cobrador").isNotNull())
+        .select("borrowernumber", X.name_key("cobrador").alias("collector"))
+        .distinct()
+    )
+    return (
+        per_member.join(t.borrowers.select("borrowernumber", "city"), "borrowernumber", "inner")
+        .join(coll, "borrowernumber", "left")
+        .withColumn("collector", F.coalesce(F.col("collector"), F.lit("")))
+        .groupBy("collector", "city")
+        .agg(
+            F.count(F.lit(1)).alias("members"),
+            F.sum("__n").cast("long").alias("open_fees"),
+            F.sum("__s").cast(TOTAL).alias("total"),
+        )
+    )
+
+
+def member_payment_history(t: Tables) -> DataFrame:
+    """Per member and month of the line date: dues charged, paid through the
+    collection forms (payment lines with a period link), paid otherwise
+    (imports, migrations, desk receipts) and the collectors of the form
+    payments."""
+    ledger = t.accountlines.filter(F.col("date").isNotNull())
+    links = t.accountlines_fees.select(*KEY, F.col("collector").alias("__coll"), F.lit(True).alias("__linked"))
+    rows = ledger.join(links, KEY, "left")
+    is_pay = F.col("accounttype") == "Pay"
+    linked = F.col("__linked").isNotNull()
+    zero = F.lit(0).cast(TOTAL)
+    return rows.groupBy("borrowernumber", X.month_start("date").alias("month")).agg(
+        F.coalesce(F.sum(F.when(F.col("accounttype") == "fee", F.col("amount"))).cast(TOTAL), zero).alias("charged"),
+        F.coalesce(F.sum(F.when(is_pay & linked, -F.col("amount"))).cast(TOTAL), zero).alias("paid_form"),
+        F.coalesce(F.sum(F.when(is_pay & ~linked, -F.col("amount"))).cast(TOTAL), zero).alias("paid_other"),
+        F.sort_array(
+            F.collect_set(F.when(is_pay & linked & (F.col("__coll") != ""), F.col("__coll")))
+        ).alias("collectors"),
+    )
+
+
+def run_collector_route_sheet(spark: SparkSession, path: str) -> DataFrame:
+    return collector_route_sheet(load_tables(spark, path))
+
+
+def run_member_payment_history(spark: SparkSession, path: str) -> DataFrame:
+    return member_payment_history(load_tables(spark, path))
+
+
+COLLECTOR_ROUTE_SHEET_SQL = f"""
+WITH per AS (SELECT a.borrowernumber, COUNT(*) AS n, SUM(a.amountoutstanding) AS s FROM {_OPEN} GROUP BY a.borrowernumber),
+coll AS (SELECT DISTINCT borrowernumber, lower(rtrim(attribute)) AS collector FROM borrower_attributes
+         WHERE lower(code) = 'cobrador' AND attribute IS NOT NULL)
+SELECT COALESCE(coll.collector, '') AS collector, b.city, COUNT(*) AS members, SUM(per.n) AS open_fees, SUM(per.s) AS total
+FROM per JOIN borrowers b ON b.borrowernumber = per.borrowernumber
+LEFT JOIN coll ON coll.borrowernumber = per.borrowernumber
+GROUP BY ALL
+"""
+
+MEMBER_PAYMENT_HISTORY_SQL = """
+WITH r AS (
+  SELECT a.*, f.collector AS coll, f.borrowernumber IS NOT NULL AS linked
+  FROM accountlines a LEFT JOIN accountlines_fees f ON f.borrowernumber = a.borrowernumber AND f.accountno = a.accountno
+  WHERE a.date IS NOT NULL)
+SELECT borrowernumber, CAST(date_trunc('month', date) AS DATE) AS month,
+       COALESCE(SUM(amount) FILTER (WHERE accounttype = 'fee'), 0) AS charged,
+       COALESCE(-SUM(amount) FILTER (WHERE accounttype = 'Pay' AND linked), 0) AS paid_form,
+       COALESCE(-SUM(amount) FILTER (WHERE accounttype = 'Pay' AND NOT linked), 0) AS paid_other,
+       list_sort(COALESCE(list(DISTINCT coll) FILTER (WHERE accounttype = 'Pay' AND linked AND coll <> ''), [])) AS collectors
+FROM r GROUP BY ALL
+"""
