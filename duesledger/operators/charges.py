@@ -678,3 +678,57 @@ SELECT borrowernumber, attribute, months, enrolmentfee,
        CAST(CASE WHEN months > 0 THEN months WHEN months < 0 THEN -2 * months ELSE 0 END AS INTEGER) AS lines
 FROM mm WHERE months < 20
 """
+
+MIGRATE_DEBT_SQL = f"""
+WITH {PAID_MONTHS_CTE}, {MAX_ACCOUNTNO_CTE},
+mm AS (
+  SELECT p.borrowernumber, p.attribute, CAST((2011 * 12 + 6) - (year(p.m) * 12 + month(p.m)) AS INTEGER) AS months,
+         c.enrolmentfee
+  FROM paid p JOIN borrowers b ON b.borrowernumber = p.borrowernumber AND b.categorycode = 'AD'
+  JOIN categories c ON c.categorycode = 'AD'
+  WHERE p.m IS NOT NULL),
+cp AS (SELECT *, row_number() OVER (PARTITION BY borrowernumber, attribute, months, enrolmentfee) - 1 AS copy
+       FROM mm WHERE months < 20 AND months <> 0),
+ks AS (SELECT *, unnest(generate_series(0, abs(months) - 1)) AS i FROM cp),
+lines AS (
+  SELECT *, 0 AS j,
+         CASE WHEN months > 0 THEN DATE '2011-06-01' - to_months(months - 1 - i)
+              ELSE DATE '2011-06-01' + to_months(-months - 1 - i) END AS period
+  FROM ks
+  UNION ALL
+  SELECT *, 1 AS j, DATE '2011-06-01' + to_months(-months - 1 - i) AS period FROM ks WHERE months < 0)
+SELECT l.borrowernumber,
+       CAST(COALESCE(top.mx, 0) + row_number() OVER (PARTITION BY l.borrowernumber ORDER BY l.attribute, l.copy, l.i, l.j)
+            AS INTEGER) AS accountno,
+       DATE '2011-06-15' AS date,
+       CASE WHEN j = 1 THEN -enrolmentfee ELSE enrolmentfee END AS amount,
+       CASE WHEN months > 0 THEN 'Deuda Migrada ' WHEN j = 0 THEN 'Couta Migrada ' ELSE 'Pago Migrado ' END
+         || CAST(month(period) AS VARCHAR) || '-' || CAST(year(period) AS VARCHAR) AS description,
+       CASE WHEN j = 1 THEN 'Pay' ELSE 'fee' END AS accounttype,
+       CASE WHEN months > 0 THEN enrolmentfee ELSE CAST(0 AS DECIMAL(18,2)) END AS amountoutstanding,
+       CAST(year(period) AS INTEGER) AS year, CAST(month(period) AS INTEGER) AS fees
+FROM lines l LEFT JOIN top ON top.borrowernumber = l.borrowernumber
+"""
+
+
+def _eligible_sql(year: int, month: int, as_of: str) -> str:
+    return f"""
+SELECT b.borrowernumber, c.enrolmentfee, {year} AS year, {month} AS fees
+FROM borrowers b JOIN categories c ON b.categorycode = c.categorycode
+WHERE c.enrolmentfee > 0 AND b.dateenrolled <= DATE '{year}-{month:02d}-01' AND b.dateexpiry > DATE '{as_of}'
+  AND EXISTS (SELECT 1 FROM paid p WHERE p.borrowernumber = b.borrowernumber AND p.m < DATE '{year}-{month:02d}-01')
+  AND NOT EXISTS (SELECT 1 FROM accountlines_fees f WHERE f.borrowernumber = b.borrowernumber
+                  AND f.year = {year} AND f.fees = {month})"""
+
+
+CATCH_UP_FEES_SQL = f"""
+WITH {PAID_MONTHS_CTE}, {MAX_ACCOUNTNO_CTE},
+e AS ({" UNION ALL ".join(_eligible_sql(2011, m, "2011-06-15") for m in range(1, 7))})
+SELECT e.borrowernumber,
+       CAST(COALESCE(top.mx, 0) + row_number() OVER (PARTITION BY e.borrowernumber ORDER BY e.year, e.fees) AS INTEGER)
+         AS accountno,
+       make_date(e.year, e.fees, 1) AS date, e.enrolmentfee AS amount,
+       'Couta societaria ' || CAST(e.fees AS VARCHAR) || '-' || CAST(e.year AS VARCHAR) AS description,
+       e.year, e.fees
+FROM e LEFT JOIN top ON top.borrowernumber = e.borrowernumber
+"""
