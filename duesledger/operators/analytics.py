@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import exprs as X
-from ..sources.schemas import MONEY, TOTAL
+from ..sources.schemas import LEDGER_COLUMNS, MONEY, TOTAL
 from ..sources.tables import Tables, load_tables
 from .charges import ELIGIBLE_FOR_PERIOD_SQL, eligible_for_period
 from .common import KEY, collector_attributes, fee_lines, open_fees
@@ -126,13 +126,12 @@ def settle_credit_oldest_first(t: Tables) -> DataFrame:
     """Move the credit of over-paid fees onto the member's open fees, oldest
     period first; returns the changed fees with applied amount and new
     outstanding (per member the applied amounts sum to 0)."""
-    fee_rows = t.accountlines.filter(F.col("accounttype") == "fee").select(*KEY, "amountoutstanding").distinct()
-    credits = fee_rows.filter(F.col("amountoutstanding") < 0)
+    fee_rows = t.accountlines.filter(F.col("accounttype") == "fee").select(*LEDGER_COLUMNS).distinct()
+    credits = fee_rows.filter(F.col("amountoutstanding") < 0).select(*KEY, "amountoutstanding")
     credit = credits.groupBy("borrowernumber").agg((-F.sum("amountoutstanding")).alias("__credit"))
     opens = (
-        open_fees(t)
-        .select(*KEY, "year", "fees", "amountoutstanding", "date", "description", "amount", "accounttype")
-        .distinct()
+        fee_rows.filter(F.col("amountoutstanding") > 0)
+        .join(t.accountlines_fees.select(*KEY, "year", "fees"), KEY, "inner")
         .select(*KEY, "year", "fees", "amountoutstanding")
         .join(credit, "borrowernumber", "inner")
     )
@@ -781,3 +780,27 @@ SELECT borrowernumber, CAST(date_trunc('month', date) AS DATE) AS month,
        list_sort(COALESCE(list(DISTINCT coll) FILTER (WHERE accounttype = 'Pay' AND linked AND coll <> ''), [])) AS collectors
 FROM r GROUP BY ALL
 """
+
+SETTLE_CREDIT_OLDEST_FIRST_SQL = """
+WITH r AS (SELECT DISTINCT * FROM accountlines WHERE accounttype = 'fee'),
+cr AS (SELECT borrowernumber, -SUM(amountoutstanding) AS credit FROM r WHERE amountoutstanding < 0 GROUP BY borrowernumber),
+op AS (SELECT r.borrowernumber, r.accountno, f.year, f.fees, r.amountoutstanding FROM r
+       JOIN accountlines_fees f ON f.borrowernumber = r.borrowernumber AND f.accountno = r.accountno
+       WHERE r.amountoutstanding > 0),
+walk AS (SELECT op.*, cr.credit,
+                COALESCE(SUM(op.amountoutstanding) OVER (PARTITION BY op.borrowernumber ORDER BY op.year, op.fees,
+                         op.accountno, op.amountoutstanding ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+         FROM op JOIN cr ON cr.borrowernumber = op.borrowernumber),
+taken AS (SELECT borrowernumber, accountno, amountoutstanding,
+                 least(amountoutstanding, greatest(credit - before, 0)) AS applied FROM walk),
+used AS (SELECT borrowernumber, SUM(applied) AS u FROM taken WHERE applied > 0 GROUP BY borrowernumber),
+give AS (SELECT g.borrowernumber, g.accountno, g.amountoutstanding, COALESCE(used.u, 0) AS u,
+                COALESCE(SUM(-g.amountoutstanding) OVER (PARTITION BY g.borrowernumber ORDER BY g.accountno,
+                         g.amountoutstanding DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS gb
+         FROM r g LEFT JOIN used ON used.borrowernumber = g.borrowernumber WHERE g.amountoutstanding < 0)
+SELECT borrowernumber, accountno, applied, amountoutstanding - applied AS new_outstanding FROM taken WHERE applied > 0
+UNION ALL
+SELECT borrowernumber, accountno, -least(-amountoutstanding, greatest(u - gb, 0)),
+       amountoutstanding + least(-amountoutstanding, greatest(u - gb, 0))
+FROM give
+"""

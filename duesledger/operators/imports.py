@@ -339,3 +339,15 @@ SELECT n.borrowernumber, CAST(COALESCE(top.mx, 0) + 2 * n.k AS INTEGER), n.fecha
        'Pay', CAST(0 AS DECIMAL(18,2)), CAST(NULL AS INTEGER), CAST(NULL AS INTEGER)
 FROM n LEFT JOIN top ON top.borrowernumber = n.borrowernumber
 """
+
+IMPORT_PAYMENTS_STREAM_SQL = f"""
+SELECT borrowernumber, date, amount, description, accounttype, amountoutstanding FROM ({IMPORT_PAYMENTS_SQL})
+"""
+
+COLLECTIONS_STREAM_TOTALS_SQL = """
+SELECT CASE WHEN cobrador IS NULL OR regexp_matches(lower(trim(cobrador)), '^-?[0-9.|]*$') THEN ''
+            ELSE lower(trim(cobrador)) END AS collector,
+       year(fechaPago) AS year, month(fechaPago) AS month, COUNT(*) AS rows, SUM(monto) AS amount
+FROM import_acountlines WHERE fechaPago IS NOT NULL AND monto IS NOT NULL
+GROUP BY ALL
+"""

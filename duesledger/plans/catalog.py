@@ -91,3 +91,7 @@ def run_saved_report_default(spark: SparkSession, path: str) -> DataFrame:
     return run_saved_report(
         load_tables(spark, path), MONTHLY_REPORT, cobrador="Ventanilla", anio=2011, mes=6
     )
+
+
+# The default run is the monthly collections report; its SQL states the result.
+RUN_SAVED_REPORT_DEFAULT_SQL = reports.REPORT_MONTHLY_COLLECTIONS_SQL
