@@ -10,6 +10,11 @@ the base table (the ledger the store started from) lies underneath. A table
 is either replaced (one new folder) or appended to (previous folders plus a
 new one), so a job that only adds rows never rewrites the ledger.
 
+A table can also be laid out in member buckets (``bucketize``): each bucket
+is its own folder, and ``publish(replace_buckets=...)`` rewrites only the
+buckets a change touches, keeping the other buckets' folders as they are
+(copy-on-write at bucket granularity).
+
 A version becomes visible only when its commit row is appended, after all
 its folders are fully written; Spark's file commit makes that append atomic.
 So a job stopped before publishing leaves the previous version current,
@@ -32,6 +37,11 @@ from pyspark.sql.utils import AnalysisException
 from ..sources.schemas import TABLE_SCHEMAS
 from ..sources.tables import Tables
 
+def member_bucket(member, buckets: int):
+    """Bucket of a member for bucketed tables (null members in bucket 0)."""
+    return F.coalesce(F.pmod(F.xxhash64(member), F.lit(buckets)), F.lit(0)).cast("int")
+
+
 COMMIT_SCHEMA = (
     "version long, run_id string, job string, folder string, tables string, committed_at timestamp"
 )
@@ -78,6 +88,20 @@ class LedgerStore:
             state = json.loads(row["tables"])
         return state
 
+    def _write_buckets(self, name: str, df: DataFrame, buckets: int, folder: str) -> dict[str, str]:
+        """Write ``df`` partitioned by member bucket; return bucket -> folder.
+        The bucket list is collected from the written data (at most
+        ``buckets`` values)."""
+        out = df
+        if name in TABLE_SCHEMAS:
+            out = df.select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[name].fields])
+        out = out.withColumn("bucket", member_bucket(F.col("borrowernumber"), buckets))
+        out.write.mode("errorifexists").partitionBy("bucket").parquet(f"{self.root}/{folder}")
+        found = (
+            self.spark.read.parquet(f"{self.root}/{folder}").select("bucket").distinct().collect()
+        )
+        return {str(r["bucket"]): f"{folder}/bucket={r['bucket']}" for r in found}
+
     def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
         reader = self.spark.read
         if name in TABLE_SCHEMAS:
@@ -116,17 +140,35 @@ class LedgerStore:
             return base.replace(**frames)
         return Tables.of(self.spark, **frames)
 
+    def bucket_of(self, name: str) -> int | None:
+        """Number of member buckets of a bucketed table, else None."""
+        return self.layout().get(name, {}).get("buckets")
+
+    def bucket_rows(self, name: str, buckets: list[int]) -> DataFrame:
+        """Current rows of the given buckets of a bucketed table."""
+        entry = self.layout()[name]
+        folders = [entry["bucket_folders"][str(b)] for b in buckets if str(b) in entry["bucket_folders"]]
+        if not folders:
+            return self.spark.createDataFrame([], TABLE_SCHEMAS[name])
+        return self._read_folders(name, folders)
+
     def publish(
         self,
         replace: dict[str, DataFrame] | None = None,
         job: str = "",
         run_id: str | None = None,
         append: dict[str, DataFrame] | None = None,
+        replace_buckets: dict[str, tuple[DataFrame, list[int]]] | None = None,
+        bucketize: dict[str, tuple[DataFrame, int]] | None = None,
     ) -> int:
         """Write the next version: ``replace`` tables get new contents,
-        ``append`` tables get extra rows; all visible at once."""
+        ``append`` tables get extra rows, ``bucketize`` tables are written in
+        member buckets, and ``replace_buckets`` tables get new contents for
+        the listed buckets only; all visible at once."""
         replace = replace or {}
         append = append or {}
+        replace_buckets = replace_buckets or {}
+        bucketize = bucketize or {}
         run_id = run_id or uuid.uuid4().hex
         done = self.version_of_run(run_id)
         if done is not None:
@@ -144,8 +186,21 @@ class LedgerStore:
             new_state[name] = {"base": False, "folders": [f"{folder}/{name}"]}
         for name in append:
             entry = new_state.get(name, {"base": True, "folders": []})
+            if entry.get("buckets"):
+                raise ValueError(f"{name} is bucketed: change it with replace_buckets")
             entry["folders"] = entry["folders"] + [f"{folder}/{name}"]
             new_state[name] = entry
+        for name, (df, buckets) in bucketize.items():
+            written = self._write_buckets(name, df, buckets, f"{folder}/{name}")
+            new_state[name] = {"base": False, "buckets": buckets, "bucket_folders": written,
+                               "folders": sorted(written.values())}
+        for name, (df, touched) in replace_buckets.items():
+            entry = new_state[name]
+            n = entry["buckets"]
+            written = self._write_buckets(name, df, n, f"{folder}/{name}")
+            folders = {k: v for k, v in entry["bucket_folders"].items() if int(k) not in set(touched)}
+            folders.update(written)
+            new_state[name] = dict(entry, bucket_folders=folders, folders=sorted(folders.values()))
         commit = self.spark.createDataFrame(
             [(version, run_id, job, folder, json.dumps(new_state), dt.datetime.now(dt.timezone.utc))],
             COMMIT_SCHEMA,

@@ -105,7 +105,8 @@ def test_posting_stream_in_batches_equals_batch(spark, sf001, scratch):
             "amount", "description"]
     got = sorted(tuple(r) for r in store.added("posted_payments").select(*cols).collect())
     want = sorted(tuple(r) for r in payments.post_payments(base).select(*cols).collect())
-    assert store.current_version() == 3
+    # one version laying the ledger out in member buckets, then one per batch
+    assert store.current_version() == 4
     assert got == want
 
 
@@ -122,3 +123,30 @@ def test_totals_stream_with_late_rows(spark, sf0001, scratch):
     got = sorted(tuple(r) for r in store.table("collections_totals").collect())
     want = sorted(tuple(r) for r in imports.collections_totals(load_tables(spark, sf0001).import_acountlines).collect())
     assert got == want
+
+
+def test_posting_stream_rewrites_only_touched_buckets(spark, sf001, scratch):
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    _split(os.path.join(sf001, "payment_fields.parquet"), os.path.join(src, "payment_fields"), "seq", 2)
+    base = load_tables(spark, sf001)
+    store = LedgerStore(spark, os.path.join(scratch, "store"))
+    q = jobs.post_payments_stream(
+        stream_table(spark, src, "payment_fields", max_files_per_trigger=1), store, base, os.path.join(scratch, "ck"),
+        buckets=512,
+    )
+    q.awaitTermination()
+    layout = store.layout()["accountlines"]
+    assert layout["buckets"] == 512
+    first = store.layout(1)["accountlines"]["bucket_folders"]
+    assert store.current_version() == 3
+    kept = sum(1 for k, v in layout["bucket_folders"].items() if first.get(k) == v)
+    assert 0 < kept < len(layout["bucket_folders"])
+    # The published ledger equals the batch posting applied to the base ledger.
+    posted = payments.post_payments(base)
+    ledger, links = apply_delta(base.accountlines, base.accountlines_fees, payments.post_payments_delta_from(posted))
+    cols = ["borrowernumber", "accountno", "date", "amount", "description", "accounttype", "amountoutstanding"]
+    now = store.tables(base=base)
+    assert now.accountlines.select(*cols).exceptAll(ledger.select(*cols)).count() == 0
+    assert ledger.select(*cols).exceptAll(now.accountlines.select(*cols)).count() == 0
+    assert now.accountlines_fees.count() == links.count()
