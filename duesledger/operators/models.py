@@ -11,7 +11,6 @@ with the member's rows.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression

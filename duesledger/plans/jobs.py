@@ -10,7 +10,6 @@ after a stop publishes nothing new and returns the version already written.
 
 from __future__ import annotations
 
-import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession

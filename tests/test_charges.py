@@ -6,7 +6,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from duesledger.operators import charges, views
 from duesledger.plans.delta import apply_delta
