@@ -14,6 +14,7 @@ from ..sources.tables import Tables, load_tables
 from .charges import ELIGIBLE_FOR_PERIOD_SQL, eligible_for_period
 from .common import KEY, collector_attributes, fee_lines, open_fees
 from .imports import match_members
+from .numbering import MAX_GROUP_ROWS, number_within, prefix_sum_by_seq
 from .views import DEFAULT_AS_OF, DEFAULT_COLLECTOR, DEFAULT_MONTH, DEFAULT_YEAR
 
 # Salt buckets for per-group top-k: a hot group is ranked in this many
@@ -122,6 +123,10 @@ def member_monthly_balance(t: Tables, last: tuple[int, int] = (2011, 6)) -> Data
     )
 
 
+def _earlier(key: str, order: list[Column]) -> Window:
+    return Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def settle_credit_oldest_first(t: Tables) -> DataFrame:
     """Move the credit of over-paid fees onto the member's open fees, oldest
     period first; returns the changed fees with applied amount and new
@@ -135,26 +140,48 @@ def settle_credit_oldest_first(t: Tables) -> DataFrame:
         .select(*KEY, "year", "fees", "amountoutstanding")
         .join(credit, "borrowernumber", "inner")
     )
-    w = (
-        Window.partitionBy("borrowernumber")
-        .orderBy("year", "fees", "accountno", "amountoutstanding")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    # Per-member walks as running sums. Group sizes of both walks are
+    # measured in one aggregate; members up to MAX_GROUP_ROWS fees walk with
+    # a plain window, otherwise a position from the measured numbering feeds
+    # a running sum bucketed by position, so a member with very many fees is
+    # split across tasks.
+    largest = (
+        opens.select("borrowernumber", F.lit(0).alias("__w"))
+        .unionByName(credits.select("borrowernumber", F.lit(1).alias("__w")))
+        .groupBy("borrowernumber", "__w")
+        .count()
+        .agg(F.max("count"))
+        .first()[0]
+        or 0
+    )
+    open_order = [F.col(c).asc() for c in ("year", "fees", "accountno", "amountoutstanding")]
+    give_order = [F.col("accountno").asc(), F.col("amountoutstanding").desc()]
+    if largest <= MAX_GROUP_ROWS:
+        walked = opens.withColumn(
+            "__before_sum",
+            F.coalesce(F.sum("amountoutstanding").over(_earlier("borrowernumber", open_order)), F.lit(0)),
+        )
+    else:
+        ordered = number_within(opens, ["borrowernumber"], open_order, "__pos", largest_group=largest)
+        walked = prefix_sum_by_seq(ordered, ["borrowernumber"], "__pos", "amountoutstanding", "__before_sum")
+    applied = F.least(
+        F.col("amountoutstanding"), F.greatest(F.col("__credit") - F.col("__before_sum"), F.lit(0))
     )
-    before = F.coalesce(F.sum("amountoutstanding").over(w), F.lit(0))
-    applied = F.least(F.col("amountoutstanding"), F.greatest(F.col("__credit") - before, F.lit(0)))
-    taken = opens.withColumn("applied", applied.cast(MONEY)).filter(F.col("applied") > 0)
+    taken = walked.withColumn("applied", applied.cast(MONEY)).filter(F.col("applied") > 0)
     used = taken.groupBy("borrowernumber").agg(F.sum("applied").alias("__used"))
     givers = credits.join(used, "borrowernumber", "left").withColumn(
         "__used", F.coalesce(F.col("__used"), F.lit(0))
-    )
-    w2 = (
-        Window.partitionBy("borrowernumber")
-        .orderBy("accountno", F.col("amountoutstanding").desc())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    given_before = F.coalesce(F.sum(-F.col("amountoutstanding")).over(w2), F.lit(0))
-    share = F.least(-F.col("amountoutstanding"), F.greatest(F.col("__used") - given_before, F.lit(0)))
-    gave = givers.withColumn("__share", share.cast(MONEY))
+    ).withColumn("__credit_row", -F.col("amountoutstanding"))
+    if largest <= MAX_GROUP_ROWS:
+        given = givers.withColumn(
+            "__given_before",
+            F.coalesce(F.sum("__credit_row").over(_earlier("borrowernumber", give_order)), F.lit(0)),
+        )
+    else:
+        givers = number_within(givers, ["borrowernumber"], give_order, "__gpos", largest_group=largest)
+        given = prefix_sum_by_seq(givers, ["borrowernumber"], "__gpos", "__credit_row", "__given_before")
+    share = F.least(-F.col("amountoutstanding"), F.greatest(F.col("__used") - F.col("__given_before"), F.lit(0)))
+    gave = given.withColumn("__share", share.cast(MONEY))
     return taken.select(
         *KEY,
         "applied",

@@ -275,10 +275,11 @@ def fee_payment_risk(
     target = feats.filter((F.col("period") >= F.lit(start)) & (F.col("period") <= F.lit(c)))
     scored = _apply_shift(_score(model, target), delta, "score")
     if model_path:
-        model.write().overwrite().save(f"{model_path}/model")
+        # A new folder per model: existing content under model_path is never replaced.
+        model.write().save(f"{model_path}/model")
         t.spark.createDataFrame(
             [(str(start), str(c), float(delta))], "train_before string, cutoff string, logit_shift double"
-        ).write.mode("overwrite").json(f"{model_path}/training")
+        ).write.mode("errorifexists").json(f"{model_path}/training")
     return scored.groupBy(*KEY).agg(F.avg("score").alias("score"))
 
 

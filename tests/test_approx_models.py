@@ -82,3 +82,17 @@ def test_lapse_prediction_shape(spark, sf001):
     rows = models.member_lapse_prediction(t).collect()
     assert rows and all(0.0 <= r.lapse_probability <= 1.0 for r in rows)
     assert len({r.borrowernumber for r in rows}) == len(rows)
+
+
+def test_fee_risk_saves_model_and_window(spark, sf0001, scratch):
+    import os
+
+    from pyspark.ml import PipelineModel
+
+    t = load_tables(spark, sf0001)
+    path = os.path.join(scratch, "risk")
+    scores = models.fee_payment_risk(t, model_path=path)
+    assert scores.count() > 0
+    assert PipelineModel.load(os.path.join(path, "model")) is not None
+    (row,) = spark.read.json(os.path.join(path, "training")).collect()
+    assert (row.train_before, row.cutoff) == ("2010-12-01", "2011-03-01")
