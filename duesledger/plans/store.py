@@ -166,8 +166,8 @@ class LedgerStore:
         member buckets, and ``replace_buckets`` tables get new contents for
         the listed buckets only; all visible at once."""
         replace = replace or {}
-        append = append or {}
-        replace_buckets = replace_buckets or {}
+        append = dict(append or {})
+        replace_buckets = dict(replace_buckets or {})
         bucketize = bucketize or {}
         run_id = run_id or uuid.uuid4().hex
         done = self.version_of_run(run_id)
@@ -177,6 +177,16 @@ class LedgerStore:
         version = (self.current_version() or 0) + 1
         folder = f"v{version:08d}-{run_id}-{uuid.uuid4().hex[:8]}"
         new_state = {k: dict(v, folders=list(v["folders"])) for k, v in state.items()}
+        # Appends to a bucketed table rewrite only the buckets the new rows fall in.
+        for name in [n for n in append if state.get(n, {}).get("buckets")]:
+            n_buckets = state[name]["buckets"]
+            rows = append.pop(name)
+            touched = sorted(
+                r["b"] for r in rows.select(member_bucket(F.col("borrowernumber"), n_buckets).alias("b")).distinct().collect()
+            )
+            if touched:
+                old_rows = self.bucket_rows(name, touched)
+                replace_buckets[name] = (old_rows.unionByName(rows.select(*old_rows.columns)), touched)
         for name, df in list(replace.items()) + list(append.items()):
             out = df
             if name in TABLE_SCHEMAS:
@@ -186,8 +196,6 @@ class LedgerStore:
             new_state[name] = {"base": False, "folders": [f"{folder}/{name}"]}
         for name in append:
             entry = new_state.get(name, {"base": True, "folders": []})
-            if entry.get("buckets"):
-                raise ValueError(f"{name} is bucketed: change it with replace_buckets")
             entry["folders"] = entry["folders"] + [f"{folder}/{name}"]
             new_state[name] = entry
         for name, (df, buckets) in bucketize.items():

@@ -150,3 +150,17 @@ def test_posting_stream_rewrites_only_touched_buckets(spark, sf001, scratch):
     assert now.accountlines.select(*cols).exceptAll(ledger.select(*cols)).count() == 0
     assert ledger.select(*cols).exceptAll(now.accountlines.select(*cols)).count() == 0
     assert now.accountlines_fees.count() == links.count()
+
+
+def test_append_to_bucketed_table(spark, scratch):
+    store = LedgerStore(spark, os.path.join(scratch, "store"))
+    t = tables(spark, accountlines=[line(b, 1, "5.00") for b in range(1, 41)])
+    store.publish(job="layout", run_id="l", bucketize={"accountlines": (t.accountlines, 8)})
+    before = dict(store.layout()["accountlines"]["bucket_folders"])
+    extra = tables(spark, accountlines=[line(3, 2, "6.00"), line(3, 3, "7.00")]).accountlines
+    store.publish(job="add", run_id="a", append={"accountlines": extra})
+    after = store.layout()["accountlines"]["bucket_folders"]
+    changed = [k for k in after if after[k] != before.get(k)]
+    assert len(changed) == 1
+    rows = sorted((r.borrowernumber, r.accountno) for r in store.table("accountlines").collect())
+    assert len(rows) == 42 and (3, 2) in rows and (3, 3) in rows
