@@ -59,9 +59,19 @@ def last_paid_attributes(t: Tables) -> DataFrame:
     )
 
 
-def max_accountno(t: Tables) -> DataFrame:
-    """Largest account number per member over the ledger and the link table."""
-    both = t.accountlines.select(*KEY).unionByName(links(t).select(*KEY))
+def max_accountno(t: Tables, members: DataFrame | None = None) -> DataFrame:
+    """Largest account number per member over the ledger and the link table.
+
+    With ``members`` (a small set, such as the members of one micro-batch)
+    only their keys are aggregated: the set is joined to both key scans
+    before the aggregate, so the ledger's keys are not shuffled."""
+    ledger_keys = t.accountlines.select(*KEY)
+    link_keys = links(t).select(*KEY)
+    if members is not None:
+        wanted = members.select("borrowernumber").distinct()
+        ledger_keys = ledger_keys.join(wanted, "borrowernumber", "left_semi")
+        link_keys = link_keys.join(wanted, "borrowernumber", "left_semi")
+    both = ledger_keys.unionByName(link_keys)
     return both.groupBy("borrowernumber").agg(F.max("accountno").alias("max_accountno"))
 
 

@@ -142,9 +142,12 @@ def import_payments(t: Tables, staged: DataFrame | None = None) -> DataFrame:
     so the k-th row of a member takes numbers base + 2k - 1 and base + 2k;
     identical staged rows give identical pairs in any order.
     """
-    numbered = number_within(_importable(t, staged), ["borrowernumber"], import_order(), "__k")
+    rows = _importable(t, staged)
+    numbered = number_within(rows, ["borrowernumber"], import_order(), "__k")
     first = F.coalesce(F.col("max_accountno"), F.lit(0)) + 2 * F.col("__k") - 1
-    with_base = numbered.join(max_accountno(t), "borrowernumber", "left")
+    # A given batch (a stream's micro-batch) only needs its own members' numbers.
+    base = max_accountno(t, rows.select("borrowernumber") if staged is not None else None)
+    with_base = numbered.join(base, "borrowernumber", "left")
     return with_base.select("borrowernumber", "fechaPago", F.explode(_pair(first)).alias("line")).select(
         "borrowernumber",
         "line.accountno",
