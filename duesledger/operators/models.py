@@ -197,7 +197,7 @@ def _pipeline(label: str) -> Pipeline:
                 rawPredictionCol="__rawpred",
                 predictionCol="__pred",
                 maxIter=100,
-                regParam=0.05,
+                regParam=0.2,
             ),
         ]
     )
