@@ -75,7 +75,7 @@ class LedgerJobs:
             F.concat(F.lit("generadas "), F.col("count").cast("string"), F.lit(" cuotas para "),
                      F.col("fees").cast("string"), F.lit("-"), F.col("year").cast("string")).alias("text")
         )
-        return self._publish_append(delta, "catch_up_fees", run_id or f"catch-up-{first}-{last}")
+        return self._publish_append(delta, "catch_up_fees", run_id or f"catch-up-{first[0]}-{first[1]}-{last[0]}-{last[1]}")
 
     def migrate_debt(self, as_of=DEFAULT_AS_OF, run_id=None) -> int:
         t = self.current()

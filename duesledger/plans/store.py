@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -175,7 +176,8 @@ class LedgerStore:
             return done
         state = self.layout()
         version = (self.current_version() or 0) + 1
-        folder = f"v{version:08d}-{run_id}-{uuid.uuid4().hex[:8]}"
+        safe = re.sub(r"[^A-Za-z0-9._-]+", "_", run_id)[:80]
+        folder = f"v{version:08d}-{safe}-{uuid.uuid4().hex[:8]}"
         new_state = {k: dict(v, folders=list(v["folders"])) for k, v in state.items()}
         # Appends to a bucketed table rewrite only the buckets the new rows fall in.
         for name in [n for n in append if state.get(n, {}).get("buckets")]:
