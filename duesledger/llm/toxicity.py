@@ -24,6 +24,8 @@ BITS = 20
 #: of their id. A larger sample no longer changes the scores noticeably.
 MAX_EXAMPLES = 30_000
 THRESHOLD = 0.7
+#: Toxic documents are rare; each counts as much as so many others.
+TOXIC_IMPORTANCE = 3.0
 
 #: Bytes as they are read: A-Z in lower case, other ASCII but digits as blanks.
 _BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(128)).lower() + bytes(range(128, 256))
@@ -43,9 +45,9 @@ def features(text: str | None) -> np.ndarray:
 class Ftrl:
     """FTRL-proximal over ``2**BITS`` places and a bias in the last one."""
 
-    alpha: float = 0.3
+    alpha: float = 3.0
     beta: float = 1.0
-    l1: float = 2.0
+    l1: float = 20.0
     l2: float = 1.0
 
     def __post_init__(self):
@@ -57,9 +59,9 @@ class Ftrl:
         shrunk = -(z - np.sign(z) * self.l1) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
         return np.where(np.abs(z) <= self.l1, 0.0, shrunk)
 
-    def learn(self, at: np.ndarray, label: int) -> None:
+    def learn(self, at: np.ndarray, label: int, importance: float = 1.0) -> None:
         w = self.weights(at)
-        g = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - label
+        g = importance * (1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - label)
         n = self.n[at]
         self.z[at] += g - (np.sqrt(n + g * g) - np.sqrt(n)) / self.alpha * w
         self.n[at] = n + g * g
@@ -73,7 +75,7 @@ def _train(epochs: int):
             labels += batch["label"].tolist()
         for epoch in range(epochs):
             for i in np.random.default_rng(epoch).permutation(len(seen)):
-                model.learn(seen[i], labels[i])
+                model.learn(seen[i], labels[i], TOXIC_IMPORTANCE if labels[i] else 1.0)
         w = model.weights()
         at = np.flatnonzero(w)
         yield pd.DataFrame({"place": at, "weight": w[at]})
@@ -81,7 +83,7 @@ def _train(epochs: int):
     return run
 
 
-def train_toxicity(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, epochs: int = 3) -> dict[int, float]:
+def train_toxicity(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, epochs: int = 5) -> dict[int, float]:
     """Weights by place, learned from the rows (doc_id, text, toxic).
 
     Rows without a label or doc_id teach nothing; a null text counts as empty.
