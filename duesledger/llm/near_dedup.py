@@ -2,9 +2,11 @@
 
 Each document becomes a set of word shingles and each set a signature of
 minima under universal hash functions. Signatures are cut into bands; equal
-bands bring texts together that may be similar. Every link is then confirmed
-on the full shingle sets, and linked texts are joined to groups by alternating
-large-star and small-star steps.
+bands bring texts together that may be similar. A signature also has the parity
+of the set in each of many cells. Two sets differ in at least as many shingles as
+cells, so most pairs that aren't similar enough are ruled out without doubt.
+Every other link is confirmed on the full shingle sets, and linked texts are
+joined to groups by alternating large-star and small-star steps.
 
 Within a bucket of equal bands no list of all pairs is made. Each text is first
 compared with the bucket's first text; what that links is one group, and only
@@ -14,21 +16,22 @@ texts of different groups are compared further.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import cut_lineage, mix, read_table, word_hashes
+from .common import cut_lineage, mix, read_table, stored, word_hashes
 
 #: 24 bands of 4 minima miss a pair of similarity 0.8 about 3 times in a
 #: million and one of 0.85 about 2 times in a hundred million.
 BANDS, ROWS = 24, 4
 MINIMA = BANDS * ROWS
-#: Pairs whose signatures agree in a share this far below the threshold are
-#: not compared in full: over five standard deviations of the estimate.
-SIGNATURE_MARGIN = 0.25
+#: Cells of a set's parity, in 64-bit words.
+PARITY_WORDS = 32
 
 _rng = np.random.default_rng(20240229)
 _FACTORS = (_rng.integers(0, 2**63, MINIMA, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
@@ -63,10 +66,16 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(np.uint32)
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """One bit per cell: whether an odd number of shingles falls into it."""
+    cells = np.bincount((shingles % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS)
+    return np.packbits((cells & 1).astype(np.uint8)).view(np.int64)
+
+
 def _prints(size: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counts, keys, signs = [], [], []
+            counts, keys, signs, parities = [], [], [], []
             for text in batch["text"]:
                 s = shingle_set(text, size)
                 counts.append(len(s))
@@ -77,7 +86,10 @@ def _prints(size: int):
                     else b""
                 )
                 signs.append(signature(s).astype("<i4").tobytes() if len(s) else b"")
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": counts, "set_key": keys, "sign": signs})
+                parities.append(parity(s))
+            yield pd.DataFrame(
+                {"doc_id": batch["doc_id"], "n_shingles": counts, "set_key": keys, "sign": signs, "parity": parities}
+            )
 
     return run
 
@@ -91,12 +103,9 @@ def _sets(size: int):
     return run
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets have a similarity of at least
     ``percent`` in a hundred."""
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = docs.join(ids, docs["doc_id"] == ids["id"], "left_semi").select("doc_id", "text")
-    sets = cut_lineage(texts.mapInPandas(_sets(size), "id long, shingles array<long>"))
     first = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     second = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
@@ -108,6 +117,15 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     )
 
 
+def may_link(x: str, y: str, percent: int) -> Column:
+    """False only if the parities of sets x and y prove them too different:
+    differing in d of n + m shingles, they have a similarity of
+    (n + m - d) / (n + m + d)."""
+    word = lambda side, i: F.get(F.col(f"{side}.parity"), F.lit(i))
+    cells = reduce(add, (F.bit_count(word(x, i).bitwiseXOR(word(y, i))) for i in range(PARITY_WORDS)))
+    return cells * (100 + percent) <= (F.col(f"{x}.n_shingles") + F.col(f"{y}.n_shingles")) * (100 - percent)
+
+
 def large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's least neighbour."""
     both = edges.union(edges.select("b", "a"))
@@ -151,12 +169,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     prints = cut_lineage(
-        docs.mapInPandas(_prints(words), "doc_id long, n_shingles long, set_key binary, sign binary")
+        docs.mapInPandas(_prints(words), "doc_id long, n_shingles long, set_key binary, sign binary, parity array<long>")
     )
     # Texts with equal sets are one class from here on, named by its least id.
     classes = cut_lineage(
         prints.where("n_shingles > 0 and doc_id is not null")
-        .groupBy("set_key", "n_shingles", "sign")
+        .groupBy("set_key", "n_shingles", "sign", "parity")
         .agg(F.min("doc_id").alias("id"))
     )
     bands = F.transform(
@@ -166,8 +184,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     members = classes.select("id", F.explode(bands).alias("band"))
     buckets = members.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
     members = cut_lineage(members.join(buckets, "band").select("band", "id", "first"))
-    pairs = members.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    links = cut_lineage(confirmed(_alike(pairs, classes, percent), docs, words, percent))
+    met = members.select("id").distinct()
+    texts = docs.join(met, docs["doc_id"] == met["id"], "left_semi")
+    sets = stored(texts.mapInPandas(_sets(words), "id long, shingles array<long>"), "shingles")
+    traits = classes.select("id", "n_shingles", "parity")
+
+    pairs = members.where("id <> first").select("first", "id").distinct()
+    links = (
+        pairs.join(traits.alias("y"), "id")
+        .withColumnRenamed("id", "other")
+        .join(traits.alias("x"), F.col("first") == F.col("x.id"))
+        .where(may_link("x", "y", percent))
+        .select(F.col("first").alias("a"), F.col("other").alias("b"))
+    )
+    links = cut_lineage(confirmed(links, sets, percent))
     groups = connected_components(links)
 
     # Buckets that still hold several groups: compare their smaller groups
@@ -182,9 +212,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .agg(F.max_by("group", "n").alias("main"), F.count("*").alias("groups"))
         .where("groups > 1")
     )
-    open_members = cut_lineage(
-        placed.join(main, "band").join(classes.select("id", "n_shingles", "sign"), "id")
-    )
+    open_members = cut_lineage(placed.join(main, "band").join(traits, "id"))
     one, other = open_members.where("group <> main").alias("x"), open_members.alias("y")
     distinct_pair = (F.col("y.group") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))
     more = (
@@ -193,13 +221,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             (F.col("x.band") == F.col("y.band"))
             & (F.col("x.group") != F.col("y.group"))
             & distinct_pair
-            & _may_link("x.n_shingles", "x.sign", "y.n_shingles", "y.sign", percent),
+            & may_link("x", "y", percent),
         )
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
         .distinct()
     )
-    more = more.join(pairs, ["a", "b"], "left_anti")
-    groups = connected_components(groups.union(confirmed(cut_lineage(more), docs, words, percent)))
+    groups = connected_components(groups.union(confirmed(cut_lineage(more), sets, percent)))
 
     named = classes.join(groups.withColumnsRenamed({"a": "id", "b": "group"}), "id", "left").select(
         "set_key", F.coalesce("group", "id").alias("component_id")
@@ -214,29 +241,6 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
 
 
-def _may_link(size_a: str, sign_a: str, size_b: str, sign_b: str, percent: int):
-    """False only for pairs that are too different in size, or in signature by
-    more than the estimate can be off."""
-    small, large = F.least(size_a, size_b), F.greatest(size_a, size_b)
-    places = F.sequence(F.lit(0), F.lit(MINIMA - 1))
-    part = lambda sign, i: F.substring(F.col(sign), i * 4 + 1, F.lit(4))
-    equal = F.size(F.filter(places, lambda i: part(sign_a, i) == part(sign_b, i)))
-    return (100 * small >= percent * large) & (equal >= int(MINIMA * (percent / 100 - SIGNATURE_MARGIN)))
-
-
-def _alike(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of class ids whose sizes and signatures allow a link."""
-    side = lambda n: classes.select(
-        F.col("id").alias(n), F.col("n_shingles").alias(f"n_{n}"), F.col("sign").alias(f"sign_{n}")
-    )
-    return cut_lineage(
-        pairs.join(side("a"), "a")
-        .join(side("b"), "b")
-        .where(_may_link("n_a", "sign_a", "n_b", "sign_b", percent))
-        .select("a", "b")
-    )
-
-
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near duplicates."""
     gone = near_duplicates(docs, words, percent).where("not kept").select(F.col("doc_id").alias("gone_id"))
