@@ -7,6 +7,8 @@ word by word with the benchmark before it counts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +29,23 @@ def words(text: Column) -> Column:
     return F.array_remove(parts, "")
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once per row however often
+    ``use`` refers to it, also from within other functions."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def window_starts(n_words: Column, length: int) -> Column:
     """0 .. n_words - length, or nothing for shorter texts."""
     none = F.array().cast("array<int>")
     return F.when(n_words >= length, F.sequence(F.lit(0), n_words - length)).otherwise(none)
 
 
+def window_keys(length: int) -> Callable[[Column], Column]:
+    """Hashes of all windows of ``length`` words, as a function of the words."""
+    return lambda w: F.transform(window_starts(F.size(w), length), lambda i: F.xxhash64(F.slice(w, i + 1, length)))
+
+
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Distinct windows of the items: words, their hash and the items that hold
     them. An item with fewer words than a window is one window; an item
@@ -62,13 +75,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     sizes = grams.groupBy(F.size("gram").alias("length")).count().collect()
     if sum(r["count"] for r in sizes) <= BROADCAST_WINDOWS:
         grams = F.broadcast(grams)
-    tokens = docs.select("doc_id", words(F.col("text")).alias("words"))
     found = None
     for length in sorted(r["length"] for r in sizes) or [window]:
-        keys = F.transform(
-            window_starts(F.size("words"), length), lambda i, n=length: F.xxhash64(F.slice("words", i + 1, n))
-        )
-        part = tokens.select("doc_id", F.posexplode(keys).alias("start", "key")).withColumn("length", F.lit(length))
+        keys = once(words(F.col("text")), window_keys(length))
+        part = docs.select("doc_id", F.posexplode(keys).alias("start", "key"))
+        part = part.withColumn("length", F.lit(length))
         found = part if found is None else found.unionByName(part)
     found = (
         found.join(grams, "key")
@@ -77,12 +88,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
         .agg(F.sort_array(F.collect_list(F.struct("start", "length", "gram", "items"))).alias("found"))
     )
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
-    joined = rows.join(found, F.col("doc.doc_id").eqNullSafe(found["doc_id"]), "left").select(
-        "doc", "found", words(F.col("doc.text")).alias("words")
-    )
-    same = F.filter("found", lambda h: F.slice("words", h["start"] + 1, h["length"]) == h["gram"])
-    hits = F.transform(same, lambda h: F.struct(h["start"], h["length"], h["items"]))
-    return joined.select("doc", F.size("words").cast("long").alias("n_words"), F.coalesce(hits, F.array()).alias("hits"))
+    joined = rows.join(found, F.col("doc.doc_id").eqNullSafe(found["doc_id"]), "left").select("doc", "found")
+
+    def judge(w):
+        same = F.filter("found", lambda h: F.slice(w, h["start"] + 1, h["length"]) == h["gram"])
+        hits = F.transform(same, lambda h: F.struct(h["start"], h["length"], h["items"]))
+        return F.struct(F.size(w).cast("long").alias("n_words"), F.coalesce(hits, F.array()).alias("hits"))
+
+    return joined.select("doc", F.inline(F.array(once(words(F.col("doc.text")), judge))))
 
 
 def covered_words(hits: Column) -> Column:
