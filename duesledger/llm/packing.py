@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import read_table
-from .tokens import before_spaces, piece_encoder
+from .tokens import ByteLevelEncoder, encoder
 
 SEQUENCE_TOKENS = 1024
 END_ID = 0
@@ -76,10 +76,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_
     end = np.array([END_ID], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = piece_encoder(spec, before_spaces)
+        tokens = encoder(ByteLevelEncoder, spec)
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch["doc_id"], encoder.encode_all(batch["text"])):
+            for doc_id, ids in zip(batch["doc_id"], tokens.encode_all(batch["text"])):
                 ids += end
                 n = len(ids) // 4
                 for start in range(0, n, capacity):

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..session import scratch_dir
 from . import rans
 from .common import cut_lineage, read_table
-from .tokens import between_spaces, piece_encoder
+from .tokens import WordEncoder, encoder
 
 END_ID = 2
 #: Ids after which a block is closed at the end of the document.
@@ -40,11 +40,11 @@ def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> Dat
     spec = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = piece_encoder(spec, between_spaces)
-        width = id_type(encoder.tokenizer.get_vocab_size())
+        tokens = encoder(WordEncoder, spec)
+        width = id_type(tokens.tokenizer.get_vocab_size())
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
-            ids = [np.frombuffer(b + end, "<u4").astype(width).tobytes() for b in encoder.encode_all(batch["text"])]
+            ids = [np.frombuffer(b + end, "<u4").astype(width).tobytes() for b in tokens.encode_all(batch["text"])]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids})
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(run, "doc_id long, ids binary")
@@ -147,7 +147,7 @@ def run_token_store(spark: SparkSession, folder: str, tokenizer_dir: str | None
     document's place, length and checksum."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     path = scratch_dir(spark, "tokens")
-    vocabulary = piece_encoder(Path(tokenizer).read_text(encoding="utf-8"), between_spaces).tokenizer.get_vocab_size()
+    vocabulary = encoder(WordEncoder, Path(tokenizer).read_text(encoding="utf-8")).tokenizer.get_vocab_size()
     write_tokens(token_ids(read_table(spark, folder, "documents"), tokenizer), path, vocabulary)
     return read_tokens(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")

@@ -1,88 +1,115 @@
 """Token ids of whole texts, by a given tokenizer file.
 
-Words repeat, so ids are looked up by word: each distinct piece of text is
-encoded once per worker. Texts are cut only where the tokenizer itself always
-starts a new piece, so the ids equal those of the whole text.
+Both encoders give the ids that the ``tokenizers`` library gives for the file, in
+a fraction of the time: one applies the file's vocabulary with ``tiktoken``, the
+other encodes each distinct word once.
 """
 
 from __future__ import annotations
 
-import re
-from array import array
-from collections.abc import Callable, Iterator
+import json
+import os
+import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
-#: Pieces that a worker remembers, about 150 bytes each.
+#: Words that a worker remembers, about 150 bytes each.
 REMEMBERED = 600_000
-#: Longer texts are worked on in stretches of about this many characters.
-STRETCH = 1_000_000
-
-_BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
-
-
-def before_spaces(text: str) -> list[str]:
-    """Pieces for byte-level tokenizers, whose tokens may begin with one blank
-    and never go on after it."""
-    return _BEFORE_WORD.split(text)
+#: Words are looked up for texts of about this many characters at once.
+GROUP = 2_000_000
+
+#: How byte-level tokenizers split a text before they merge bytes.
+BYTE_LEVEL_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
+
+
+class ByteLevelEncoder:
+    """For byte-level tokenizer files whose ids follow the order of merges."""
+
+    def __init__(self, spec: str):
+        model = json.loads(spec)["model"]["vocab"]
+        # Files write a byte as its own character where that can be seen, and
+        # the others as the characters from 256 on.
+        seen = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in seen]
+        byte_of = {chr(b): b for b in seen} | {chr(256 + i): b for i, b in enumerate(others)}
+        ranks = {bytes(byte_of[c] for c in token): i for token, i in model.items() if set(token) <= byte_of.keys()}
+        special = {t["content"] for t in json.loads(spec)["added_tokens"]}
+        for token in special:
+            ranks.pop(token.encode(), None)
+        self.encoding = tiktoken.Encoding(
+            "byte level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
 
+    def encode_all(self, texts: Iterator[str | None]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers; null
+        is empty."""
+        for text in texts:
+            yield self.encoding.encode_to_numpy(text or "", disallowed_special=()).astype("<u4").tobytes()
 
-def between_spaces(text: str) -> list[str]:
-    """Pieces for tokenizers that drop white space."""
-    return text.replace("\n", " ").split(" ")
 
+class WordEncoder:
+    """For tokenizers that compose characters, drop case and white space and
+    encode what is left word by word. The first steps are done here, on the
+    whole text, so that words in upper and lower case are one."""
 
-class PieceEncoder:
-    """Encodes texts with ``spec``, the content of a tokenizer file."""
+    MARK = "\x01"
 
-    def __init__(self, spec: str, pieces: Callable[[str], list[str]]):
-        self.tokenizer = Tokenizer.from_str(spec)
+    def __init__(self, spec: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
+        self.tokenizer = Tokenizer.from_str(json.dumps(json.loads(spec) | {"normalizer": None}))
         self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
-        self.pieces = pieces
         self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        cut = [self.pieces(t) for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        known = self.known
-        new = list({p for pieces in cut for p in pieces if p not in known})
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[piece] = array("I", found.ids).tobytes()
-        return [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
+        self.mark = self._ids(self.MARK)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """All words make one text, with a mark after each."""
+        if len(self.mark) != 1 or any(self.MARK in w for w in words):
+            return [self._ids(w).tobytes() for w in words]
+        ids = self._ids("".join(f"{w} {self.MARK} " for w in words))
+        data, start, out = ids.tobytes(), 0, []
+        for end in (4 * np.flatnonzero(ids == self.mark[0])).tolist():
+            out.append(data[start:end])
+            start = end + 4
+        return out
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        split = []
+        for text in texts:
+            plain = unicodedata.normalize("NFC", text).replace("Σ", "σ")  # sigma has no final form here
+            split.append(plain.lower().replace("\n", " ").split(" "))
+        distinct = set().union(*split)
+        new = list(distinct - self.known.keys())
+        here = dict(zip(new, self._encode_words(new)))
+        here.update((w, self.known[w]) for w in distinct.difference(new))
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known = {}
+        if len(here) <= REMEMBERED:
+            self.known.update(here)
+        return [b"".join(map(here.__getitem__, words)) for words in split]
 
     def encode_all(self, texts: Iterator[str | None]) -> Iterator[bytes]:
-        """Like :meth:`encode` for any number and length of texts; null is
-        empty. Memory is bounded by a stretch and the longest text's ids."""
+        """The ids of each text as little-endian unsigned 32-bit numbers; null
+        is empty."""
         held, size = [], 0
         for text in texts:
-            text = text or ""
-            if len(text) > STRETCH:
-                yield from self.encode(held)
-                held, size = [], 0
-                yield b"".join(self.encode([part])[0] for part in stretches(text))
-                continue
-            held.append(text)
-            size += len(text)
-            if size > STRETCH:
-                yield from self.encode(held)
+            held.append(text or "")
+            size += len(held[-1])
+            if size > GROUP:
+                yield from self._encode(held)
                 held, size = [], 0
-        yield from self.encode(held)
-
-
-def stretches(text: str) -> Iterator[str]:
-    """A long text in parts, cut before words."""
-    at = 0
-    while at < len(text):
-        cut = _BEFORE_WORD.search(text, min(at + STRETCH, len(text)))
-        end = cut.start() if cut else len(text)
-        yield text[at:end]
-        at = end
+        yield from self._encode(held)
 
 
 @lru_cache(maxsize=2)
-def piece_encoder(spec: str, pieces: Callable[[str], list[str]]) -> PieceEncoder:
-    """The worker's encoder; it outlives a task, and so do the pieces it knows."""
-    return PieceEncoder(spec, pieces)
+def encoder(kind: type, spec: str):
+    """The worker's encoder; it outlives a task, and so do the words it knows."""
+    return kind(spec)
