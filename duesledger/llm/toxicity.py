@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import mix, read_table, word_hashes
@@ -83,19 +83,27 @@ def _train(epochs: int):
     return run
 
 
-def train_toxicity(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, epochs: int = 5) -> dict[int, float]:
-    """Weights by place, learned from the rows (doc_id, text, toxic).
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, epochs: int = 5
+) -> dict[int, float]:
+    """Weights by place, learned from the texts of ``docs`` and the labels
+    (doc_id, toxic) outside the held-out third.
 
     Rows without a label or doc_id teach nothing; a null text counts as empty.
-    Without any rows the model is empty and scores every text 0.5.
+    Without any rows the model is empty and scores every text 0.5. The sample is
+    drawn from the labels alone, so no text but the sample's leaves its place.
     """
-    rows = labelled.where("toxic is not null and doc_id is not null").select(
-        "doc_id", "text", F.col("toxic").cast("int").alias("label")
-    )
     order = [F.xxhash64("doc_id"), "doc_id", "label"]
-    chosen = F.broadcast(rows.select("doc_id", "label").distinct().orderBy(*order).limit(max_examples))
-    sample = rows.join(chosen, ["doc_id", "label"], "left_semi").repartition(1).sortWithinPartitions(*order)
-    model = sample.mapInPandas(_train(epochs), "place long, weight double")
+    chosen = (
+        labels.where("toxic is not null and doc_id is not null")
+        .where(~held_out())
+        .select("doc_id", F.col("toxic").cast("int").alias("label"))
+        .distinct()
+        .orderBy(*order)
+        .limit(max_examples)
+    )
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    model = sample.repartition(1).sortWithinPartitions(*order).mapInPandas(_train(epochs), "place long, weight double")
     return {r["place"]: r["weight"] for r in model.collect()}
 
 
@@ -123,21 +131,15 @@ def toxicity_scores(docs: DataFrame, model: dict[int, float]) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(_score(model), f"doc_id {kind}, score double")
 
 
-def training_fold(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents that may be learned from: all but the third that is
-    held out, by crc32 of the id."""
-    named = labels.select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(named, "doc_id").where(~held_out())
-
-
-def held_out():
+def held_out() -> Column:
+    """A third of the documents, by crc32 of the id; never learned from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without the documents that a model learned from ``labels``
     scores at ``threshold`` or higher. Rows without doc_id are kept."""
-    model = train_toxicity(training_fold(docs, labels))
+    model = train_toxicity(docs, labels)
     toxic = toxicity_scores(docs, model).where(F.col("score") >= threshold).select(F.col("doc_id").alias("toxic_id"))
     return docs.join(toxic, docs["doc_id"] == toxic["toxic_id"], "left_anti")
 
@@ -145,7 +147,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD)
 def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document of the corpus; a third of the labels is held out."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    model = train_toxicity(training_fold(docs, labels))
+    model = train_toxicity(docs, labels)
     return toxicity_scores(docs, model).select(
         "doc_id",
         held_out().alias("held_out"),
