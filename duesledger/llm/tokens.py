@@ -1,8 +1,8 @@
 """Token ids of whole texts, by a given tokenizer file.
 
 Both encoders give the ids that the ``tokenizers`` library gives for the file, in
-a fraction of the time: one applies the file's vocabulary with ``tiktoken``, the
-other encodes each distinct word once.
+a fraction of the time: they apply the file's vocabulary with ``tiktoken``, and
+where case and white space don't matter, to each distinct word once.
 """
 
 from __future__ import annotations
@@ -14,34 +14,45 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
 #: Words that a worker remembers, about 150 bytes each.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 #: Words are looked up for texts of about this many characters at once.
 GROUP = 2_000_000
 
+#: Ends a word inside the encoders.
+MARK = "\x01"
+
 #: How byte-level tokenizers split a text before they merge bytes.
 BYTE_LEVEL_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
 
+def token_bytes(spec: dict) -> dict[str, bytes]:
+    """The bytes of each token of a byte-level file but the special ones. Files
+    write a byte as its own character where that can be seen, and the others as
+    the characters from 256 on. ``MARK`` stands for the end of a word."""
+    seen = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in seen]
+    byte_of = {chr(b): b for b in seen} | {chr(256 + i): b for i, b in enumerate(others)}
+    special = {t["content"] for t in spec["added_tokens"]}
+    out = {}
+    for token in spec["model"]["vocab"].keys() - special:
+        word = token.removesuffix("</w>") if spec["model"].get("end_of_word_suffix") else token
+        out[token] = bytes(byte_of[c] for c in word) + MARK.encode() * (word != token)
+    return out
+
+
 class ByteLevelEncoder:
     """For byte-level tokenizer files whose ids follow the order of merges."""
 
     def __init__(self, spec: str):
-        model = json.loads(spec)["model"]["vocab"]
-        # Files write a byte as its own character where that can be seen, and
-        # the others as the characters from 256 on.
-        seen = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        others = [b for b in range(256) if b not in seen]
-        byte_of = {chr(b): b for b in seen} | {chr(256 + i): b for i, b in enumerate(others)}
-        ranks = {bytes(byte_of[c] for c in token): i for token, i in model.items() if set(token) <= byte_of.keys()}
-        special = {t["content"] for t in json.loads(spec)["added_tokens"]}
-        for token in special:
-            ranks.pop(token.encode(), None)
+        content = json.loads(spec)
+        ranks = {data: content["model"]["vocab"][token] for token, data in token_bytes(content).items()}
         self.encoding = tiktoken.Encoding(
             "byte level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
@@ -58,25 +69,30 @@ class WordEncoder:
     encode what is left word by word. The first steps are done here, on the
     whole text, so that words in upper and lower case are one."""
 
-    MARK = "\x01"
-
     def __init__(self, spec: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
-        self.tokenizer = Tokenizer.from_str(json.dumps(json.loads(spec) | {"normalizer": None}))
+        content = json.loads(spec)
+        self.tokenizer = Tokenizer.from_str(json.dumps(content | {"normalizer": None}))
         self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
+        self.part = regex.compile(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.line_end = len(content["model"]["vocab"])
+        ranks = {data: content["model"]["vocab"][token] for token, data in token_bytes(content).items()}
+        ranks[b"\n"] = self.line_end
+        self.encoding = tiktoken.Encoding(
+            "words", pat_str=rf"[^\s{MARK}]+{MARK}|\n", mergeable_ranks=ranks, special_tokens={}
+        )
         self.known: dict[str, bytes] = {}
-        self.mark = self._ids(self.MARK)
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """All words make one text, with a mark after each."""
-        if len(self.mark) != 1 or any(self.MARK in w for w in words):
-            return [self._ids(w).tobytes() for w in words]
-        ids = self._ids("".join(f"{w} {self.MARK} " for w in words))
+        """The ids of each word. All words make one text, a line each."""
+        text = "".join(f"{w}\n" for w in words)
+        if MARK in text:
+            found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+            return [np.array(f.ids, dtype="<u4").tobytes() for f in found]
+        marked = self.part.sub(rf"\g<0>{MARK}", text)
+        ids = self.encoding.encode_to_numpy(marked, disallowed_special=()).astype("<u4")
         data, start, out = ids.tobytes(), 0, []
-        for end in (4 * np.flatnonzero(ids == self.mark[0])).tolist():
+        for end in (4 * np.flatnonzero(ids == self.line_end)).tolist():
             out.append(data[start:end])
             start = end + 4
         return out
