@@ -10,6 +10,7 @@ after a stop publishes nothing new and returns the version already written.
 
 from __future__ import annotations
 
+import uuid
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,11 @@ from .delta import LedgerDelta, apply_delta, ledger_rows, link_rows
 from .store import LedgerStore
 
 
+def new_run(label: str) -> str:
+    """A run id of its own for each call, so new input is never taken for a repeat."""
+    return f"{label}-{uuid.uuid4().hex}"
+
+
 class LedgerJobs:
     """The writing jobs over one store and its base tables."""
 
@@ -65,7 +71,7 @@ class LedgerJobs:
     def generate_period_fees(self, year=DEFAULT_YEAR, month=DEFAULT_MONTH, as_of=DEFAULT_AS_OF, run_id=None) -> int:
         t = self.current()
         delta = charges.generate_period_fees_delta(t, year, month, as_of)
-        return self._publish_append(delta, "generate_period_fees", run_id or f"generate-{year}-{month}")
+        return self._publish_append(delta, "generate_period_fees", run_id or new_run(f"generate-{year}-{month}"))
 
     def catch_up_fees(self, first=(2011, 1), last=(2011, 6), as_of=DEFAULT_AS_OF, run_id=None) -> int:
         t = self.current()
@@ -75,17 +81,17 @@ class LedgerJobs:
             F.concat(F.lit("generadas "), F.col("count").cast("string"), F.lit(" cuotas para "),
                      F.col("fees").cast("string"), F.lit("-"), F.col("year").cast("string")).alias("text")
         )
-        return self._publish_append(delta, "catch_up_fees", run_id or f"catch-up-{first[0]}-{first[1]}-{last[0]}-{last[1]}")
+        return self._publish_append(delta, "catch_up_fees", run_id or new_run(f"catch-up-{first[0]}-{first[1]}-{last[0]}-{last[1]}"))
 
     def migrate_debt(self, as_of=DEFAULT_AS_OF, run_id=None) -> int:
         t = self.current()
         delta = charges.migrate_debt_delta(t, as_of)
-        return self._publish_append(delta, "migrate_debt", run_id or f"migrate-{as_of}")
+        return self._publish_append(delta, "migrate_debt", run_id or new_run(f"migrate-{as_of}"))
 
     def advance_fee(self, members: DataFrame, amount: Decimal | None = None, run_id=None) -> int:
         t = self.current()
         fees = charges.fee_rows(charges.advance_fee(t, members, amount))
-        return self._publish_append(charges.charges_delta(fees), "advance_fee", run_id or "advance")
+        return self._publish_append(charges.charges_delta(fees), "advance_fee", run_id or new_run("advance"))
 
     def import_payments(self, staged: DataFrame | None = None, unreadable: DataFrame | None = None, run_id=None) -> int:
         """Import staged rows; rows that match no member or lack a date or an
@@ -108,7 +114,7 @@ class LedgerJobs:
                     F.col("record"),
                 )
             )
-        return self._publish_append(delta, "import_payments", run_id or "import", {"import_quarantine": quarantine})
+        return self._publish_append(delta, "import_payments", run_id or new_run("import"), {"import_quarantine": quarantine})
 
     # Rewriting jobs.
 
@@ -116,21 +122,21 @@ class LedgerJobs:
         t = self.current()
         posted = payments.post_payments(t, as_of)
         delta = payments.post_payments_delta_from(posted)
-        return self._publish_rewrite(t, delta, "post_payments", run_id or f"post-{as_of}", {"posted_payments": posted})
+        return self._publish_rewrite(t, delta, "post_payments", run_id or new_run(f"post-{as_of}"), {"posted_payments": posted})
 
     def reenrol(self, members: DataFrame, as_of=DEFAULT_AS_OF, price: Decimal | None = None, run_id=None) -> int:
         t = self.current()
         result = charges.reenrol_members(t, members, as_of, price)
-        return self._publish_rewrite(t, charges.reenrol_delta(result, as_of), "reenrol", run_id or f"reenrol-{as_of}")
+        return self._publish_rewrite(t, charges.reenrol_delta(result, as_of), "reenrol", run_id or new_run(f"reenrol-{as_of}"))
 
     def delete_period_fees(self, payload: str = "6_2011", run_id=None) -> int:
         t = self.current()
         delta = charges.delete_period_fees_delta(t, payload)
-        return self._publish_rewrite(t, delta, "delete_period_fees", run_id or f"delete-{payload}")
+        return self._publish_rewrite(t, delta, "delete_period_fees", run_id or new_run(f"delete-{payload}"))
 
     def delete_lines(self, keys: DataFrame, run_id=None) -> int:
         t = self.current()
-        return self._publish_rewrite(t, charges.delete_lines_delta(keys), "delete_lines", run_id or "delete-lines")
+        return self._publish_rewrite(t, charges.delete_lines_delta(keys), "delete_lines", run_id or new_run("delete-lines"))
 
     def rename_collectors(self, renames: DataFrame, run_id=None) -> int:
         """Attributes and the official list rewritten together; ledger texts
@@ -144,7 +150,7 @@ class LedgerJobs:
                 "authorised_values": charges.rename_authorised_values(t, renames),
             },
             job="rename_collector",
-            run_id=run_id or "rename",
+            run_id=run_id or new_run("rename"),
             append={"operation_log": log},
         )
 
@@ -160,7 +166,7 @@ class LedgerJobs:
             F.when(F.col("variable") == "ReceiptNumber", F.lit(str(start + count))).otherwise(F.col("value")).alias("value"),
         )
         version = self.store.publish(
-            {"fee_settings": settings}, job="collector_receipts", run_id=run_id or f"receipts-{collector}-{start}",
+            {"fee_settings": settings}, job="collector_receipts", run_id=run_id or new_run(f"receipts-{collector}-{start}"),
             append={"receipts": rec.withColumn("collector", F.lit(collector))},
         )
         return rec, version
@@ -170,5 +176,5 @@ class LedgerJobs:
         t = self.store.tables(version, base=self.base)
         checked = version if version is not None else (self.store.current_version() or 0)
         found = audits.ledger_key_violations(t).withColumn("checked_version", F.lit(checked).cast("long"))
-        return self.store.publish(job="ledger_key_violations", run_id=run_id or f"check-{checked}",
+        return self.store.publish(job="ledger_key_violations", run_id=run_id or new_run(f"check-{checked}"),
                                   append={"key_violations": found})

@@ -53,10 +53,13 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """Use the configured checkpoint folder; only when none is set (a local
-    session) set ``fallback`` or a new temporary folder."""
+    session) set ``fallback`` or a new temporary folder. On a cluster, where
+    executors don't share such folders, a missing setting is an error."""
     current = checkpoint_dir(spark)
     if current:
         return current
+    if fallback is None and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if fallback is None:
         import tempfile
 

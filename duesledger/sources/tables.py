@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .schemas import SMALL_DIMENSIONS, TABLE_SCHEMAS
 
 
-def table_path(root: str, name: str) -> str:
-    """``<root>/<name>.parquet`` when it exists locally, else ``<root>/<name>``."""
-    candidate = f"{root.rstrip('/')}/{name}.parquet"
-    if "://" in root or os.path.exists(candidate):
-        return candidate
-    return f"{root.rstrip('/')}/{name}"
+def table_path(spark: SparkSession, root: str, name: str) -> tuple[str, bool]:
+    """Where table ``name`` lies under ``root``, in any store Spark can read,
+    and whether that is a folder of files: ``<name>.parquet``, else ``<name>``.
+    Raises FileNotFoundError if there is neither."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path
+    for candidate in (f"{root.rstrip('/')}/{name}.parquet", f"{root.rstrip('/')}/{name}"):
+        path = hadoop(candidate)
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(path):
+            return candidate, files.getFileStatus(path).isDirectory()
+    raise FileNotFoundError(f"no table {name} under {root}")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its declared schema; extra stored columns are ignored."""
     schema = TABLE_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(root, name))
+    return spark.read.schema(schema).parquet(table_path(spark, root, name)[0])
 
 
 class Tables:

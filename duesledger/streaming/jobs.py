@@ -9,6 +9,7 @@ checkpoint re-delivers it) is not published twice.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,12 @@ from ..plans.store import LedgerStore, member_bucket
 from ..sources.tables import Tables
 
 
+def batch_run(label: str, checkpoint: str, batch_id: int) -> str:
+    """The run id of a micro-batch: the same after a restart from its
+    checkpoint, another for a stream with a checkpoint of its own."""
+    return f"{label}-{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}-{batch_id}"
+
+
 def _start(df: DataFrame, handler, checkpoint: str, name: str, mode: str = "append", once: bool = True) -> StreamingQuery:
     writer = (
         df.writeStream.outputMode(mode)
@@ -41,7 +48,7 @@ def import_payments_stream(
     ``import_quarantine``, in one version."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        run_id = f"import-{batch_id}"
+        run_id = batch_run("import", checkpoint, batch_id)
         if store.version_of_run(run_id) is not None:
             return
         t = store.tables(base=base)
@@ -85,7 +92,7 @@ def post_payments_stream(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        run_id = f"post-{batch_id}"
+        run_id = batch_run("post", checkpoint, batch_id)
         if store.version_of_run(run_id) is not None:
             return
         if store.bucket_of("accountlines") is None:
@@ -133,7 +140,7 @@ def collections_totals_stream(
     totals = collections_totals(staged)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.publish({"collections_totals": batch}, job="collections_stream_totals", run_id=f"totals-{batch_id}")
+        store.publish({"collections_totals": batch}, job="collections_stream_totals", run_id=batch_run("totals", checkpoint, batch_id))
 
     return _start(totals, handle, checkpoint, "collections_stream_totals", mode="complete", once=once)
 

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.schemas import TABLE_SCHEMAS
+from ..sources.tables import table_path
 
 
 def stream_table(
@@ -14,13 +13,13 @@ def stream_table(
 ) -> DataFrame:
     """Read table ``name`` under ``root`` as a stream of appended files.
 
-    ``root/name/`` (a folder of files) is watched as a whole; a single
-    ``root/name.parquet`` file is picked out of ``root`` by a file filter.
+    The table is found as for batch reads. A folder of files is watched as a
+    whole; a single file is picked out of ``root`` by its name.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder = f"{root.rstrip('/')}/{name}"
-    if "://" in root or os.path.isdir(folder):
-        return reader.parquet(folder)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    path, is_folder = table_path(spark, root, name)
+    if is_folder:
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", path.rpartition("/")[2]).parquet(root)

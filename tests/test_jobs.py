@@ -12,9 +12,9 @@ from duesledger.plans.jobs import LedgerJobs
 def test_job_sequence(spark, sf0001, scratch):
     jobs = LedgerJobs(spark, sf0001, os.path.join(scratch, "store"))
     base_lines = jobs.base.accountlines.count()
-    v1 = jobs.generate_period_fees(2011, 6)
+    v1 = jobs.generate_period_fees(2011, 6, run_id="june")
     generated = jobs.store.added("accountlines").count()
-    assert jobs.generate_period_fees(2011, 6) == v1
+    assert jobs.generate_period_fees(2011, 6, run_id="june") == v1
     t = jobs.current()
     assert t.accountlines.count() == base_lines + generated
     assert jobs.store.table("operation_log").filter(F.col("text").contains("generadas")).count() == 1
@@ -35,3 +35,12 @@ def test_job_sequence(spark, sf0001, scratch):
     v6 = jobs.check_keys()
     assert [v1, v2, v3, v4, v5, v6] == list(range(v1, v1 + 6))
     assert jobs.store.tables(v1, base=jobs.base).accountlines.count() == base_lines + generated
+
+
+def test_new_input_is_never_taken_for_a_repeat(spark, sf0001, scratch):
+    jobs = LedgerJobs(spark, sf0001, os.path.join(scratch, "store"))
+    before = jobs.base.accountlines.count()
+    first = jobs.import_payments()
+    added = jobs.current().accountlines.count() - before
+    assert jobs.import_payments() == first + 1
+    assert jobs.current().accountlines.count() == before + 2 * added

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from duesledger.operators import imports, payments
@@ -75,3 +76,14 @@ def test_import_stream_restart(spark, sf0001, scratch):
     want = imports.import_payments(base).select(*cols)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stream_reads_a_folder_of_part_files(spark, sf0001, scratch):
+    rows = spark.read.parquet(f"{sf0001}/import_acountlines.parquet")
+    rows.repartition(3).write.parquet(f"{scratch}/import_acountlines.parquet")
+    stream = stream_table(spark, scratch, "import_acountlines")
+    query = stream.writeStream.format("memory").queryName("staged_parts").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("staged_parts").count() == rows.count() > 0
+    with pytest.raises(FileNotFoundError):
+        stream_table(spark, scratch, "payment_fields")
