@@ -19,7 +19,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 #: Words that a worker remembers, about 150 bytes each.
-REMEMBERED = 1_000_000
+REMEMBERED = 150_000
 #: Words are looked up for texts of about this many characters at once.
 GROUP = 2_000_000
 
