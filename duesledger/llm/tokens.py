@@ -19,9 +19,9 @@ import tiktoken
 from tokenizers import Tokenizer
 
 #: Words that a worker remembers, about 150 bytes each.
-REMEMBERED = 150_000
+REMEMBERED = 400_000
 #: Words are looked up for texts of about this many characters at once.
-GROUP = 2_000_000
+GROUP = 8_000_000
 
 #: Ends a word inside the encoders.
 MARK = "\x01"
@@ -83,17 +83,20 @@ class WordEncoder:
         )
         self.known: dict[str, bytes] = {}
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word. All words make one text, a line each."""
-        text = "".join(f"{w}\n" for w in words)
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of each word. All words make one text, a line each. Words of
+        letters alone are one part and need no search for parts."""
+        whole = [w for w in words if w.isalpha()]
+        other = [w for w in words if not w.isalpha()]
+        text = "".join([f"{w}\n" for w in other])
         if MARK in text:
             found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            return [np.array(f.ids, dtype="<u4").tobytes() for f in found]
-        marked = self.part.sub(rf"\g<0>{MARK}", text)
+            return {w: np.array(f.ids, dtype="<u4").tobytes() for w, f in zip(words, found)}
+        marked = "".join([f"{w}{MARK}\n" for w in whole]) + self.part.sub(rf"\g<0>{MARK}", text)
         ids = self.encoding.encode_to_numpy(marked, disallowed_special=()).astype("<u4")
-        data, start, out = ids.tobytes(), 0, []
-        for end in (4 * np.flatnonzero(ids == self.line_end)).tolist():
-            out.append(data[start:end])
+        data, start, out = ids.tobytes(), 0, {}
+        for word, end in zip(whole + other, (4 * np.flatnonzero(ids == self.line_end)).tolist()):
+            out[word] = data[start:end]
             start = end + 4
         return out
 
@@ -103,9 +106,9 @@ class WordEncoder:
             plain = unicodedata.normalize("NFC", text).replace("Σ", "σ")  # sigma has no final form here
             split.append(plain.lower().replace("\n", " ").split(" "))
         distinct = set().union(*split)
-        new = list(distinct - self.known.keys())
-        here = dict(zip(new, self._encode_words(new)))
-        here.update((w, self.known[w]) for w in distinct.difference(new))
+        new = distinct - self.known.keys()
+        here = self._encode_words(list(new))
+        here.update((w, self.known[w]) for w in distinct - new)
         if len(self.known) + len(new) > REMEMBERED:
             self.known = {}
         if len(here) <= REMEMBERED:
