@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import exprs as X
+from ..plans.delta import LedgerDelta, row_mark
 from ..sources.schemas import LEDGER_COLUMNS, MONEY, TOTAL
 from ..sources.tables import Tables, load_tables
 from .charges import ELIGIBLE_FOR_PERIOD_SQL, eligible_for_period
 from .common import KEY, collector_attributes, fee_lines, open_fees
 from .imports import match_members
-from .numbering import MAX_GROUP_ROWS, number_within, prefix_sum_by_seq
+from .numbering import number_within, prefix_sum_by_seq
 from .views import DEFAULT_AS_OF, DEFAULT_COLLECTOR, DEFAULT_MONTH, DEFAULT_YEAR
 
 # Salt buckets for per-group top-k: a hot group is ranked in this many
@@ -123,47 +124,42 @@ def member_monthly_balance(t: Tables, last: tuple[int, int] = (2011, 6)) -> Data
     )
 
 
-def _earlier(key: str, order: list[Column]) -> Window:
-    return Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
 def settle_credit_oldest_first(t: Tables) -> DataFrame:
     """Move the credit of over-paid fees onto the member's open fees, oldest
     period first; returns the changed fees with applied amount and new
     outstanding (per member the applied amounts sum to 0)."""
-    fee_rows = t.accountlines.filter(F.col("accounttype") == "fee").select(*LEDGER_COLUMNS).distinct()
-    credits = fee_rows.filter(F.col("amountoutstanding") < 0).select(*KEY, "amountoutstanding")
+    return _settled(t).drop("row")
+
+
+def settle_credit_delta(t: Tables) -> LedgerDelta:
+    """The new outstanding of each fee that gave up or took credit."""
+    changed = _settled(t).filter(F.col("applied") != 0)
+    return LedgerDelta(
+        row_updates=changed.select(
+            *KEY, "row", F.col("new_outstanding").alias("amountoutstanding"), F.lit(None).cast("string").alias("description")
+        )
+    )
+
+
+def _settled(t: Tables) -> DataFrame:
+    """As :func:`settle_credit_oldest_first`, with the mark of each ledger row."""
+    fee_rows = t.accountlines.filter(F.col("accounttype") == "fee").select(*LEDGER_COLUMNS).distinct().withColumn(
+        "row", row_mark()
+    )
+    credits = fee_rows.filter(F.col("amountoutstanding") < 0).select(*KEY, "row", "amountoutstanding")
     credit = credits.groupBy("borrowernumber").agg((-F.sum("amountoutstanding")).alias("__credit"))
     opens = (
         fee_rows.filter(F.col("amountoutstanding") > 0)
         .join(t.accountlines_fees.select(*KEY, "year", "fees"), KEY, "inner")
-        .select(*KEY, "year", "fees", "amountoutstanding")
+        .select(*KEY, "row", "year", "fees", "amountoutstanding")
         .join(credit, "borrowernumber", "inner")
     )
-    # Per-member walks as running sums. Group sizes of both walks are
-    # measured in one aggregate; members up to MAX_GROUP_ROWS fees walk with
-    # a plain window, otherwise a position from the measured numbering feeds
-    # a running sum bucketed by position, so a member with very many fees is
-    # split across tasks.
-    largest = (
-        opens.select("borrowernumber", F.lit(0).alias("__w"))
-        .unionByName(credits.select("borrowernumber", F.lit(1).alias("__w")))
-        .groupBy("borrowernumber", "__w")
-        .count()
-        .agg(F.max("count"))
-        .first()[0]
-        or 0
-    )
-    open_order = [F.col(c).asc() for c in ("year", "fees", "accountno", "amountoutstanding")]
-    give_order = [F.col("accountno").asc(), F.col("amountoutstanding").desc()]
-    if largest <= MAX_GROUP_ROWS:
-        walked = opens.withColumn(
-            "__before_sum",
-            F.coalesce(F.sum("amountoutstanding").over(_earlier("borrowernumber", open_order)), F.lit(0)),
-        )
-    else:
-        ordered = number_within(opens, ["borrowernumber"], open_order, "__pos", largest_group=largest)
-        walked = prefix_sum_by_seq(ordered, ["borrowernumber"], "__pos", "amountoutstanding", "__before_sum")
+    # Per-member walks as running sums bucketed by position, so a member with
+    # very many fees is split across tasks.
+    open_order = [F.col(c).asc() for c in ("year", "fees", "accountno", "amountoutstanding", "row")]
+    give_order = [F.col("accountno").asc(), F.col("amountoutstanding").desc(), F.col("row").asc()]
+    ordered = number_within(opens, ["borrowernumber"], open_order, "__pos")
+    walked = prefix_sum_by_seq(ordered, ["borrowernumber"], "__pos", "amountoutstanding", "__before_sum")
     applied = F.least(
         F.col("amountoutstanding"), F.greatest(F.col("__credit") - F.col("__before_sum"), F.lit(0))
     )
@@ -172,23 +168,19 @@ def settle_credit_oldest_first(t: Tables) -> DataFrame:
     givers = credits.join(used, "borrowernumber", "left").withColumn(
         "__used", F.coalesce(F.col("__used"), F.lit(0))
     ).withColumn("__credit_row", -F.col("amountoutstanding"))
-    if largest <= MAX_GROUP_ROWS:
-        given = givers.withColumn(
-            "__given_before",
-            F.coalesce(F.sum("__credit_row").over(_earlier("borrowernumber", give_order)), F.lit(0)),
-        )
-    else:
-        givers = number_within(givers, ["borrowernumber"], give_order, "__gpos", largest_group=largest)
-        given = prefix_sum_by_seq(givers, ["borrowernumber"], "__gpos", "__credit_row", "__given_before")
+    givers = number_within(givers, ["borrowernumber"], give_order, "__gpos")
+    given = prefix_sum_by_seq(givers, ["borrowernumber"], "__gpos", "__credit_row", "__given_before")
     share = F.least(-F.col("amountoutstanding"), F.greatest(F.col("__used") - F.col("__given_before"), F.lit(0)))
     gave = given.withColumn("__share", share.cast(MONEY))
     return taken.select(
         *KEY,
+        "row",
         "applied",
         (F.col("amountoutstanding") - F.col("applied")).cast(MONEY).alias("new_outstanding"),
     ).unionByName(
         gave.select(
             *KEY,
+            "row",
             (-F.col("__share")).cast(MONEY).alias("applied"),
             (F.col("amountoutstanding") + F.col("__share")).cast(MONEY).alias("new_outstanding"),
         )
@@ -442,12 +434,13 @@ def ledger_as_of(t: Tables, moment: dt.datetime = dt.datetime(2010, 12, 31, 23,
 
 def late_entries(t: Tables, days: int = 30) -> DataFrame:
     """Lines entered more than ``days`` after their date, per entry month and type."""
-    delay = F.datediff(F.to_date("timestamp"), F.col("date"))
+    entered = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int"))  # the day in UTC
+    delay = F.datediff(entered, F.col("date"))
     return (
         t.accountlines.filter(F.col("date").isNotNull() & (delay > days))
         .groupBy(
-            F.year("timestamp").alias("entry_year"),
-            F.month("timestamp").alias("entry_month"),
+            F.year(entered).alias("entry_year"),
+            F.month(entered).alias("entry_month"),
             "accounttype",
         )
         .agg(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import exprs as X
-from ..plans.delta import LedgerDelta, ledger_rows, link_rows
+from ..plans.delta import LedgerDelta, ledger_rows, link_rows, row_mark
 from ..sources.schemas import MONEY
 from ..sources.tables import Tables, load_tables
 from .common import KEY, last_paid_attributes, max_accountno, money, open_fees, setting_decimal
@@ -250,7 +250,7 @@ def catch_up_fees(
         )
     ).select("borrowernumber", "year", "fees")
     due = months.join(linked, ["borrowernumber", "year", "fees"], "left_anti")
-    numbered = number_within(due, ["borrowernumber"], [F.col("date").asc()], "__k")
+    numbered = number_within(due, ["borrowernumber"], [F.col("date").asc()], "__k", bounded=True)
     return numbered.join(max_accountno(t), "borrowernumber", "left").select(
         "borrowernumber",
         (F.coalesce(F.col("max_accountno"), F.lit(0)) + F.col("__k")).cast("int").alias("accountno"),
@@ -317,6 +317,13 @@ def reenrol_members(
     ``legacy=True`` reproduces the old screens: the price loses its
     decimals and the month is taken 0-based (one month early; January gives
     month 0 and no date)."""
+    return _reenrolled(t, members, as_of, price, legacy).drop("row")
+
+
+def _reenrolled(
+    t: Tables, members: DataFrame, as_of: dt.date, price: Decimal | None, legacy: bool = False
+) -> DataFrame:
+    """As :func:`reenrol_members`, with the mark of each written-off row."""
     if price is None:
         price = setting_decimal(t, "ReenrolmentValue")
     if legacy and price is not None:
@@ -334,6 +341,7 @@ def reenrol_members(
             F.concat(F.col("description"), F.lit(X.WRITE_OFF_SUFFIX)).alias("description"),
             "accounttype",
             F.lit(0).cast(MONEY).alias("amountoutstanding"),
+            row_mark().alias("row"),
         )
     )
     month = as_of.month - 1 if legacy else as_of.month
@@ -347,21 +355,22 @@ def reenrol_members(
         F.lit(f"{X.REENROL_FEE_TEXT}{month}-{as_of.year}").alias("description"),
         F.lit("fee").alias("accounttype"),
         money(price).alias("amountoutstanding"),
+        F.lit(None).cast("long").alias("row"),
     )
     return write_offs.unionByName(fees)
 
 
-def reenrol_delta(result: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> LedgerDelta:
-    wo = result.filter(F.col("kind") == "write_off")
-    updates = wo.groupBy(*KEY).agg(
-        F.first("amountoutstanding").alias("amountoutstanding"),
-        F.first("description").alias("description"),
-    )
+def reenrol_delta(
+    t: Tables, members: DataFrame, as_of: dt.date = DEFAULT_AS_OF, price: Decimal | None = None
+) -> LedgerDelta:
+    """Only the open lines change; a closed line with the same number stays."""
+    result = _reenrolled(t, members, as_of, price)
+    write_offs = result.filter(F.col("kind") == "write_off")
     fees = result.filter(F.col("kind") == "fee").withColumn("year", F.lit(as_of.year)).withColumn(
         "fees", F.lit(as_of.month)
     )
     delta = charges_delta(fees)
-    delta.updates = updates
+    delta.row_updates = write_offs.select(*KEY, "row", "amountoutstanding", "description")
     delta.log = fees.select(
         F.concat_ws(
             " ",
@@ -415,7 +424,6 @@ def migrate_debt(
     lines.
     """
     months = debt_migration_months(t, as_of)
-    worst = None
     if check:
         worst = (
             months.groupBy("borrowernumber")
@@ -494,7 +502,7 @@ def migrate_debt(
         ["borrowernumber"],
         [F.col("attribute").asc_nulls_first(), F.col("__row").asc(), F.col("i").asc(), F.col("j").asc()],
         "__n",
-        largest_group=worst,
+        bounded=check,
     )
     return numbered.join(max_accountno(t), "borrowernumber", "left").select(
         "borrowernumber",
@@ -558,10 +566,33 @@ def delete_lines_delta(keys: DataFrame) -> LedgerDelta:
     return LedgerDelta(deleted_keys=keys.select(*KEY).distinct())
 
 
+def _by_old_name(renames: DataFrame) -> DataFrame:
+    """One new name (the first in text order) per old name, ignoring its case
+    and trailing blanks."""
+    return renames.groupBy(X.name_key("old").alias("__old")).agg(F.min("new").alias("__new"))
+
+
+def spelling_renames(t: Tables) -> DataFrame:
+    """Renames (old, new) that bring every stored spelling of a collector to
+    the official one."""
+    official = t.authorised_values.filter(F.col("category") == "Cobrador").select(
+        F.col("authorised_value").alias("old"), F.col("authorised_value").alias("new")
+    )
+    stored = t.borrower_attributes.filter(X.code_is("code", X.COLLECTOR_CODE)).select(
+        F.col("attribute").alias("old")
+    ).distinct()
+    return (
+        stored.withColumn("__old", X.name_key("old"))
+        .join(_by_old_name(official), "__old", "inner")
+        .filter(F.col("old") != F.col("__new"))
+        .select("old", F.col("__new").alias("new"))
+    )
+
+
 def rename_collector(t: Tables, renames: DataFrame) -> DataFrame:
     """Attribute bag after renaming collectors (old, new): 'cobrador' rows
     equal to an old name ignoring case and trailing blanks take the new one."""
-    r = renames.select(X.name_key("old").alias("__old"), F.col("new").alias("__new"))
+    r = _by_old_name(renames)
     attrs = t.borrower_attributes
     is_coll = X.code_is("code", X.COLLECTOR_CODE)
     joined = attrs.join(r, is_coll & (X.name_key("attribute") == F.col("__old")), "left")
@@ -574,7 +605,7 @@ def rename_collector(t: Tables, renames: DataFrame) -> DataFrame:
 
 def rename_authorised_values(t: Tables, renames: DataFrame) -> DataFrame:
     """Official collector list after the renames (value and label)."""
-    r = renames.select(X.name_key("old").alias("__old"), F.col("new").alias("__new"))
+    r = _by_old_name(renames)
     av = t.authorised_values
     joined = av.join(
         r, (F.col("category") == "Cobrador") & (X.name_key("authorised_value") == F.col("__old")), "left"

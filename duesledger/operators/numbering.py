@@ -2,14 +2,11 @@
 
 ``row_number()`` over ``Window.partitionBy(key)`` sends every row of a key to
 one task; when one collector or member holds a large share of the rows that
-task becomes the whole job. The group sizes are measured first (one
-aggregate with map-side combine). Groups up to ``max_group_rows`` rows are
-numbered by the plain window. Rows of larger groups are range-partitioned on
-the key *and* the ordering columns, so a hot key is spread over many
-partitions; each partition numbers its rows locally, and a small
-per-(partition, key) count table gives every partition the number of rows of
-the same key that sit in earlier partitions. Both paths equal
-``row_number()`` over the same total order.
+task becomes the whole job. Rows are range-partitioned on the key *and* the
+ordering columns instead, so a hot key is spread over many partitions; each
+partition numbers its rows locally, and a small per-(partition, key) count
+table gives every partition the number of rows of the same key that sit in
+earlier partitions. The result equals ``row_number()`` over the same order.
 
 The partition ids and local positions are written out with a reliable
 ``checkpoint()`` before they are used twice (counts and rows): re-running a
@@ -39,59 +36,25 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-# Largest group numbered inside one task by a plain window.
-MAX_GROUP_ROWS = 2_000_000
-
-
 def number_within(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
     name: str = "seq",
     num_partitions: int | None = None,
-    max_group_rows: int = MAX_GROUP_ROWS,
-    largest_group: int | None = None,
+    bounded: bool = False,
 ) -> DataFrame:
     """Add ``name`` = 1-based position of each row inside its ``keys`` group
     following ``order`` (a list of sort expressions). With no keys the
     position is global. Give ``order`` a total order (a unique tie-breaker)
-    so the numbering is repeatable when a task is recomputed. A caller that
-    already measured the largest group passes it as ``largest_group``.
+    so the numbering is repeatable when a task is recomputed. ``bounded``
+    says that the job itself limits the rows of a group, whatever the size of
+    the tables; a plain window then numbers them.
     """
     keys = list(keys)
-    if keys and largest_group is not None and largest_group <= max_group_rows:
+    if bounded:
         window = Window.partitionBy(*keys).orderBy(*order)
         return df.withColumn(name, F.row_number().over(window).cast("long"))
-    if not keys:
-        if df.count() <= max_group_rows:
-            return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
-        return _ranged_number(df, keys, order, name, num_partitions)
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__size"))
-    biggest = sizes.agg(F.max("__size")).first()[0] or 0
-    window = Window.partitionBy(*keys).orderBy(*order)
-    if biggest <= max_group_rows:
-        return df.withColumn(name, F.row_number().over(window).cast("long"))
-    # Hot keys: at most (rows / max_group_rows) of them, a bounded set.
-    hot = F.broadcast(sizes.filter(F.col("__size") > max_group_rows).select(
-        *[F.col(k).alias(f"__h_{i}") for i, k in enumerate(keys)]
-    ))
-    cond = None
-    for i, k in enumerate(keys):
-        c = F.col(k).eqNullSafe(F.col(f"__h_{i}"))
-        cond = c if cond is None else cond & c
-    cold = df.join(hot, cond, "left_anti").withColumn(name, F.row_number().over(window).cast("long"))
-    hot_rows = df.join(hot, cond, "left_semi")
-    return cold.unionByName(_ranged_number(hot_rows, keys, order, name, num_partitions))
-
-
-def _ranged_number(
-    df: DataFrame,
-    keys: list[str],
-    order: Sequence[Column],
-    name: str,
-    num_partitions: int | None,
-) -> DataFrame:
-    """Numbering of large groups through range partitioning (see above)."""
     sort_cols = [F.col(k).asc_nulls_first() for k in keys] + list(order)
     ranged = (
         df.repartitionByRange(_partitions(df, num_partitions), *sort_cols)

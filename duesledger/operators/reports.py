@@ -23,7 +23,7 @@ def report_balance(t: Tables, pattern: str = DEFAULT_COLLECTOR) -> DataFrame:
     """
     matching = (
         collector_attributes(t)
-        .filter(F.expr(f"lower(cobrador) LIKE lower({_quote(pattern)})"))
+        .filter(F.col("cobrador").ilike(pattern))
         .groupBy("borrowernumber")
         .agg(F.count(F.lit(1)).alias("__times"))
     )
@@ -44,10 +44,6 @@ def report_balance(t: Tables, pattern: str = DEFAULT_COLLECTOR) -> DataFrame:
     )
 
 
-def _quote(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _collected_lines(t: Tables) -> DataFrame:
     """'Cobrado por <collector>' payment lines joined with the member's
     matching collector attribute rows (members with an existing category)."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.schemas import ACCOUNTLINES, ACCOUNTLINES_FEES, LEDGER_COLUMNS, LINK_COLUMNS
@@ -23,8 +23,11 @@ class LedgerDelta:
 
     new_lines:    rows with the ledger columns
     new_links:    rows with the link-table columns
-    updates:      (borrowernumber, accountno, amountoutstanding, description);
-                  a null column keeps the stored value
+    updates:      (borrowernumber, accountno, amountoutstanding, description),
+                  for every row of a key; a null column keeps the stored value,
+                  and where a key repeats, its lowest values count
+    row_updates:  the same with ``row`` (see :func:`row_mark`), for that row of
+                  the key only
     deleted_keys: (borrowernumber, accountno); a deleted key wins over an update
     log:          one ``text`` column
     """
@@ -32,6 +35,7 @@ class LedgerDelta:
     new_lines: DataFrame | None = None
     new_links: DataFrame | None = None
     updates: DataFrame | None = None
+    row_updates: DataFrame | None = None
     deleted_keys: DataFrame | None = None
     log: DataFrame | None = None
     extra: dict[str, DataFrame] = field(default_factory=dict)
@@ -48,6 +52,7 @@ class LedgerDelta:
             union(self.new_lines, other.new_lines),
             union(self.new_links, other.new_links),
             union(self.updates, other.updates),
+            union(self.row_updates, other.row_updates),
             union(self.deleted_keys, other.deleted_keys),
             union(self.log, other.log),
             {**self.extra, **other.extra},
@@ -65,30 +70,38 @@ def link_rows(df: DataFrame) -> DataFrame:
     )
 
 
+def row_mark() -> Column:
+    """Tells the rows that share a key apart: a hash of all ledger columns and
+    of which are null. Identical rows share it."""
+    return F.xxhash64(*[part for c in LEDGER_COLUMNS for part in (F.col(c), F.col(c).isNull())])
+
+
 def log_lines(spark: SparkSession, texts: list[str]) -> DataFrame:
     return spark.createDataFrame([(t,) for t in texts], "text string")
 
 
-def _apply_one(base: DataFrame, columns: list[str], inserts, updates, deletes) -> DataFrame:
+def _updated(base: DataFrame, updates: DataFrame, by: list[str]) -> DataFrame:
+    """``base`` with the values of ``updates`` on every row that agrees in ``by``."""
+    new = updates.groupBy(*by).agg(
+        F.min("amountoutstanding").alias("__new_out"), F.min("description").alias("__new_desc")
+    )
+    return (
+        base.join(new, by, "left")
+        .withColumn("amountoutstanding", F.coalesce("__new_out", "amountoutstanding"))
+        .withColumn("description", F.coalesce("__new_desc", "description"))
+        .drop("__new_out", "__new_desc")
+    )
+
+
+def _apply_one(base: DataFrame, columns: list[str], inserts, updates, row_updates, deletes) -> DataFrame:
     out = base
     if deletes is not None:
         out = out.join(deletes.select(*KEY).distinct(), KEY, "left_anti")
-    if updates is not None and "amountoutstanding" in columns:
-        upd = updates.select(
-            *KEY,
-            F.col("amountoutstanding").alias("__new_out"),
-            F.col("description").alias("__new_desc"),
-        )
-        out = out.join(upd, KEY, "left").select(
-            *[
-                F.coalesce(F.col("__new_out"), F.col(c)).alias(c)
-                if c == "amountoutstanding"
-                else F.coalesce(F.col("__new_desc"), F.col(c)).alias(c)
-                if c == "description"
-                else F.col(c)
-                for c in columns
-            ]
-        )
+    if row_updates is not None:
+        out = _updated(out.withColumn("row", row_mark()), row_updates, [*KEY, "row"])
+    if updates is not None:
+        out = _updated(out, updates, KEY)
+    out = out.select(*columns)
     if inserts is not None:
         out = out.unionByName(inserts.select(*columns))
     return out
@@ -105,6 +118,7 @@ def apply_delta(ledger: DataFrame, links: DataFrame, delta: LedgerDelta) -> tupl
         LEDGER_COLUMNS,
         None if delta.new_lines is None else ledger_rows(delta.new_lines),
         delta.updates,
+        delta.row_updates,
         delta.deleted_keys,
     )
     new_links = _apply_one(
@@ -112,6 +126,7 @@ def apply_delta(ledger: DataFrame, links: DataFrame, delta: LedgerDelta) -> tupl
         LINK_COLUMNS,
         None if delta.new_links is None else link_rows(delta.new_links),
         None,
+        None,
         delta.deleted_keys,
     )
     return new_ledger, new_links
@@ -126,27 +141,29 @@ def delta_counts(ledger: DataFrame, links: DataFrame, delta: LedgerDelta) -> Dat
     """
     spark = ledger.sparkSession
     frames = []
-    for name, base, inserts, updates in (
-        ("accountlines", ledger, delta.new_lines, delta.updates),
-        ("accountlines_fees", links, delta.new_links, None),
+    for name, base, inserts, changes in (
+        ("accountlines", ledger.withColumn("row", row_mark()), delta.new_lines,
+         [(delta.updates, KEY), (delta.row_updates, [*KEY, "row"])]),
+        ("accountlines_fees", links, delta.new_links, []),
     ):
-        flagged = base.select(*KEY)
+        flagged = base.withColumn("__upd", F.lit(False))
+        for updates, by in changes:
+            if updates is not None:
+                named = updates.select(*by).distinct().withColumn("__named", F.lit(True))
+                flagged = flagged.join(named, by, "left").withColumn(
+                    "__upd", F.col("__upd") | F.col("__named").isNotNull()
+                ).drop("__named")
         if delta.deleted_keys is not None:
             dk = delta.deleted_keys.select(*KEY).distinct().withColumn("__del", F.lit(1))
             flagged = flagged.join(dk, KEY, "left")
         else:
             flagged = flagged.withColumn("__del", F.lit(None).cast("int"))
-        if updates is not None:
-            uk = updates.select(*KEY).distinct().withColumn("__upd", F.lit(1))
-            flagged = flagged.join(uk, KEY, "left")
-        else:
-            flagged = flagged.withColumn("__upd", F.lit(None).cast("int"))
         deleted = F.col("__del").isNotNull()
         stored = flagged.select(
             F.lit(name).alias("table"),
             F.lit(1).alias("before"),
             F.lit(0).alias("inserted"),
-            F.when(~deleted & F.col("__upd").isNotNull(), 1).otherwise(0).alias("updated"),
+            F.when(~deleted & F.col("__upd"), 1).otherwise(0).alias("updated"),
             F.when(deleted, 1).otherwise(0).alias("deleted"),
             F.when(deleted, 0).otherwise(1).alias("after"),
         )

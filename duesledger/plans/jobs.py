@@ -16,7 +16,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import audits, charges, imports, payments, receipts
+from ..operators import analytics, audits, charges, imports, payments, receipts
 from ..operators.common import setting_int
 from ..operators.views import DEFAULT_AS_OF, DEFAULT_COLLECTOR, DEFAULT_MONTH, DEFAULT_YEAR
 from ..sources.tables import Tables, load_tables
@@ -116,8 +116,24 @@ class LedgerJobs:
             )
         return self._publish_append(delta, "import_payments", run_id or new_run("import"), {"import_quarantine": quarantine})
 
+    def stage_import(self, staged: DataFrame | None = None, run_id=None) -> int:
+        """Check staged rows before an import: those that can't be imported as
+        they are go to ``staging_quarantine`` with their status."""
+        rejected = imports.quarantine(imports.stage_import_rows(self.current(), staged))
+        return self.store.publish(
+            job="stage_import", run_id=run_id or new_run("stage"), append={"staging_quarantine": rejected}
+        )
+
     # Rewriting jobs.
 
+    def apply(self, delta: LedgerDelta, job: str = "ledger_delta", run_id=None) -> int:
+        """Publish any change of both ledger tables as one version."""
+        return self._publish_rewrite(self.current(), delta, job, run_id or new_run(job))
+
+    def settle_credit(self, run_id=None) -> int:
+        """Carry the credit of over-paid fees onto the members' open fees."""
+        return self.apply(analytics.settle_credit_delta(self.current()), "settle_credit", run_id)
+
     def post_payments(self, as_of=DEFAULT_AS_OF, run_id=None) -> int:
         t = self.current()
         posted = payments.post_payments(t, as_of)
@@ -126,8 +142,7 @@ class LedgerJobs:
 
     def reenrol(self, members: DataFrame, as_of=DEFAULT_AS_OF, price: Decimal | None = None, run_id=None) -> int:
         t = self.current()
-        result = charges.reenrol_members(t, members, as_of, price)
-        return self._publish_rewrite(t, charges.reenrol_delta(result, as_of), "reenrol", run_id or new_run(f"reenrol-{as_of}"))
+        return self._publish_rewrite(t, charges.reenrol_delta(t, members, as_of, price), "reenrol", run_id or new_run(f"reenrol-{as_of}"))
 
     def delete_period_fees(self, payload: str = "6_2011", run_id=None) -> int:
         t = self.current()
@@ -160,17 +175,29 @@ class LedgerJobs:
         t = self.current()
         start = setting_int(t, "ReceiptNumber") or 0
         rec = receipts.collector_receipts(t, collector, per_page, start)
-        count = rec.count()
-        settings = t.fee_settings.select(
-            "variable",
-            F.when(F.col("variable") == "ReceiptNumber", F.lit(str(start + count))).otherwise(F.col("value")).alias("value"),
-        )
-        version = self.store.publish(
-            {"fee_settings": settings}, job="collector_receipts", run_id=run_id or new_run(f"receipts-{collector}-{start}"),
-            append={"receipts": rec.withColumn("collector", F.lit(collector))},
+        version = self._publish_receipts(
+            t, rec.withColumn("collector", F.lit(collector)), start, "collector_receipts", run_id or new_run(f"receipts-{collector}")
         )
         return rec, version
 
+    def all_receipts(self, per_page: int = 3, run_id=None) -> tuple[DataFrame, int]:
+        """Receipts of every collector, numbered on from the counter, which is
+        stored once after all of them."""
+        t = self.current()
+        start = setting_int(t, "ReceiptNumber") or 0
+        rec = receipts.receipts_all_collectors(t, per_page, start)
+        return rec, self._publish_receipts(t, rec, start, "receipts_all_collectors", run_id or new_run("receipts"))
+
+    def _publish_receipts(self, t: Tables, rec: DataFrame, start: int, table: str, run_id: str) -> int:
+        """Receipts with header and footer, and the counter after them."""
+        value = F.when(F.col("variable") == "ReceiptNumber", F.lit(str(start + rec.count()))).otherwise(F.col("value"))
+        return self.store.publish(
+            {"fee_settings": t.fee_settings.select("variable", value.alias("value"))},
+            job=table,
+            run_id=run_id,
+            append={table: receipts.with_texts(t, rec)},
+        )
+
     def check_keys(self, version: int | None = None, run_id=None) -> int:
         """Key and limit violations of a ledger version, written next to it."""
         t = self.store.tables(version, base=self.base)

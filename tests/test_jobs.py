@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
+from duesledger.plans.delta import LedgerDelta, apply_delta
 from duesledger.plans.jobs import LedgerJobs
+from duesledger.sources.schemas import TABLE_SCHEMAS
+
+from .builders import D, line, link, member, tables
 
 
 def test_job_sequence(spark, sf0001, scratch):
@@ -44,3 +49,65 @@ def test_new_input_is_never_taken_for_a_repeat(spark, sf0001, scratch):
     added = jobs.current().accountlines.count() - before
     assert jobs.import_payments() == first + 1
     assert jobs.current().accountlines.count() == before + 2 * added
+
+
+def _lines(t):
+    return {(r.borrowernumber, r.accountno, r.accounttype): (r.amountoutstanding, r.description) for r in t.accountlines.collect()}
+
+
+def test_changes_reach_the_stored_tables(spark, scratch):
+    base = os.path.join(scratch, "base")
+    t = tables(
+        spark,
+        borrowers=[member(1), member(2)],
+        borrower_attributes=[(1, "cobrador", "Ana "), (2, "cobrador", "Luz")],
+        authorised_values=[(1, "Cobrador", "Ana", "Ana"), (2, "Cobrador", "Luz", "Luz")],
+        # Member 1 has an open and a closed line with one number.
+        accountlines=[
+            line(1, 1, 25, desc="open"), line(1, 1, -25, "Pay", 0, desc="closed"),
+            line(2, 1, 25, out=-10, desc="over-paid"), line(2, 2, 25, desc="next"),
+        ],
+        accountlines_fees=[link(1, 1, 2011, 1), link(2, 1, 2011, 1), link(2, 2, 2011, 2)],
+        import_acountlines=[("1", dt.date(2011, 5, 1), "5-2011", "Ana", D("0.00")), ("9", None, None, None, None)],
+    )
+    for name in TABLE_SCHEMAS:
+        t.get(name).write.parquet(f"{base}/{name}.parquet")
+    jobs = LedgerJobs(spark, base, os.path.join(scratch, "store"))
+
+    jobs.stage_import()
+    assert {r.status for r in jobs.store.table("staging_quarantine").collect()} == {"not_positive", "no_member"}
+
+    jobs.settle_credit()
+    assert _lines(jobs.current())[2, 1, "fee"] == (D("0.00"), "over-paid")
+    assert _lines(jobs.current())[2, 2, "fee"] == (D("15.00"), "next")
+
+    rec, _ = jobs.all_receipts()
+    stored = jobs.store.table("receipts_all_collectors").orderBy("number").collect()
+    assert [(r.number, r.header, r.footer) for r in stored] == [(101, "Recibo", "Gracias"), (102, "Recibo", "Gracias")]
+    assert jobs.all_receipts()[0].agg(F.min("number")).first()[0] == 103
+
+    jobs.reenrol(spark.createDataFrame([(1,)], "borrowernumber long"))
+    after = _lines(jobs.current())
+    assert after[1, 1, "Pay"] == (D("0.00"), "closed")
+    assert after[1, 1, "fee"][0] == 0 and after[1, 1, "fee"][1].startswith("open - ")
+    assert after[1, 2, "fee"][0] == D("40.50")
+
+    one = spark.createDataFrame([(1,)], "borrowernumber long")
+    jobs.advance_fee(one)
+    assert jobs.advance_fee(one) and len(_lines(jobs.current())) == 7
+
+    for number in (1, 2):
+        jobs.delete_lines(spark.createDataFrame([(2, number)], "borrowernumber long, accountno int"))
+    assert not [k for k in _lines(jobs.current()) if k[0] == 2]
+
+    for old, new in (("ana", "Eva"), ("luz", "Sol")):
+        jobs.rename_collectors(spark.createDataFrame([(old, new), (old.upper(), new)], "old string, new string"))
+    assert sorted(r.attribute for r in jobs.current().borrower_attributes.collect()) == ["Eva", "Sol"]
+
+
+def test_a_key_updated_twice_stays_one_row(spark):
+    t = tables(spark, accountlines=[line(1, 1, 25)])
+    update = "borrowernumber long, accountno int, amountoutstanding decimal(18,2), description string"
+    first, second = (LedgerDelta(updates=spark.createDataFrame([(1, 1, D(n), None)], update)) for n in (20, 5))
+    ledger, _ = apply_delta(t.accountlines, t.accountlines_fees, first.combine(second))
+    assert [r.amountoutstanding for r in ledger.collect()] == [5]

@@ -21,19 +21,17 @@ def _rows(n=3000, seed=7):
     return out
 
 
-@pytest.mark.parametrize("limit", [10, 100_000])
-def test_number_within_equals_row_number(spark, limit):
-    # limit 10 sends every key with more rows through the range-partitioned path
+@pytest.mark.parametrize("bounded", [False, True])
+def test_number_within_equals_row_number(spark, bounded):
     df = spark.createDataFrame(_rows(), "id long, k long, o int, v int")
-    got = number_within(df, ["k"], [F.col("o").asc(), F.col("id").asc()], "seq", num_partitions=7, max_group_rows=limit)
+    got = number_within(df, ["k"], [F.col("o").asc(), F.col("id").asc()], "seq", num_partitions=7, bounded=bounded)
     want = df.withColumn("seq", F.row_number().over(Window.partitionBy("k").orderBy("o", "id")))
     assert sorted(got.select("id", "seq").collect()) == sorted(want.select("id", "seq").collect())
 
 
-@pytest.mark.parametrize("limit", [10, 100_000])
-def test_number_within_global(spark, limit):
+def test_number_within_global(spark):
     df = spark.createDataFrame(_rows(500), "id long, k long, o int, v int")
-    got = number_within(df, [], [F.col("o").asc(), F.col("id").asc()], "pos", num_partitions=5, max_group_rows=limit)
+    got = number_within(df, [], [F.col("o").asc(), F.col("id").asc()], "pos", num_partitions=5)
     rows = sorted(got.select("o", "id", "pos").collect(), key=lambda r: (r.o, r.id))
     assert [r.pos for r in rows] == list(range(1, 501))
 

@@ -186,14 +186,3 @@ def test_settle_credit_matches_walk(spark, sf001):
     for (b, _, applied, _), n in got.items():
         sums[b] += applied * n
     assert all(v == 0 for v in sums.values())
-
-
-def test_settle_credit_hot_member_path(spark, sf001, monkeypatch):
-    from duesledger.operators import analytics
-
-    t = load_tables(spark, sf001)
-    fast = sorted(tuple(r) for r in analytics.settle_credit_oldest_first(t).collect())
-    # A bound of one fee per member sends every member through the split path.
-    monkeypatch.setattr(analytics, "MAX_GROUP_ROWS", 1)
-    split = sorted(tuple(r) for r in analytics.settle_credit_oldest_first(t).collect())
-    assert split == fast and len(fast) > 50
