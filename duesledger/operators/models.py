@@ -20,34 +20,39 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import exprs as X
+from ..session import ensure_checkpoint_dir, scratch_dir
 from ..sources.schemas import LEDGER_COLUMNS
 from ..sources.tables import Tables, load_tables
-from .common import KEY, collector_attributes, last_paid_attributes
+from .common import KEY, collector_attributes
 
-FEATURES = [
-    "amount",
-    "period_index",
+# A longer or unknown time since the last payment counts as this many months.
+LONGEST_GAP_MONTHS = 120
+
+# Known at a snapshot from the dates of ledger rows alone. What is open today
+# would tell of payments made after it.
+LAPSE_FEATURES = [
     "month_of_year",
     "prior_fees",
-    "prior_open",
-    "prior_open_share",
     "prior_pays",
     "prior_paid",
     "months_since_pay",
     "membership_months",
     "expired",
     "has_collector",
-    "paid_gap",
-    "has_paid_attr",
     "recent_fees",
+    "recent_pays",
+]
+
+RISK_FEATURES = LAPSE_FEATURES + [
+    "amount_f",
+    "zero_amount",
+    "period_index",
+    "prior_open",
+    "prior_open_share",
     "recent_open",
     "recent_open_share",
-    "recent_pays",
-    "category_fee",
     "collector_unpaid",
     "category_unpaid",
-    "zero_amount",
-    "amount_off_fee",
 ]
 
 
@@ -90,46 +95,45 @@ def member_history(t: Tables, last_month: dt.date) -> DataFrame:
     )
 
 
-def _member_static(t: Tables, before: dt.date | None = None) -> DataFrame:
-    """Member-level features: collector, last-paid month, category fee and
-    the unpaid share of the member's collector over fees of periods before
-    ``before`` (a target encoding computed on training periods only)."""
-    coll = collector_attributes(t).groupBy("borrowernumber").agg(
-        F.lit(1.0).alias("has_collector"), F.min(X.name_key("cobrador")).alias("__coll")
-    )
-    paid = last_paid_attributes(t).groupBy("borrowernumber").agg(F.max("paid_month").alias("paid_month"))
-    cats = t.categories.select("categorycode", "enrolmentfee")
-    static = (
-        t.borrowers.select("borrowernumber", "dateenrolled", "dateexpiry", "categorycode")
-        .join(cats, "categorycode", "left")
-        .join(coll, "borrowernumber", "left")
-        .join(paid, "borrowernumber", "left")
-    )
-    ex = fee_examples(t)
-    if before is not None:
-        ex = ex.filter(F.col("period") < F.lit(before))
-    rate = (
-        ex.join(coll.select("borrowernumber", "__coll"), "borrowernumber", "left")
-        .groupBy(F.coalesce(F.col("__coll"), F.lit("")).alias("__coll"))
-        .agg(F.avg("label").alias("collector_unpaid"))
+def _member_static(t: Tables) -> DataFrame:
+    """Member-level columns: enrolment, expiry, category and collector ('' when
+    there is none)."""
+    coll = collector_attributes(t).groupBy("borrowernumber").agg(F.min(X.name_key("cobrador")).alias("collector"))
+    return t.borrowers.join(coll, "borrowernumber", "left").select(
+        "borrowernumber",
+        "dateenrolled",
+        "dateexpiry",
+        F.coalesce("categorycode", F.lit("")).alias("category"),
+        F.coalesce("collector", F.lit("")).alias("collector"),
     )
-    cat_rate = (
-        ex.join(t.borrowers.select("borrowernumber", "categorycode"), "borrowernumber", "inner")
-        .groupBy("categorycode")
-        .agg(F.avg("label").alias("category_unpaid"))
+
+
+def _unpaid_before(fees: DataFrame, examples: DataFrame, group: str) -> DataFrame:
+    """Per group and period of the examples, the unpaid share of the group's
+    fees known before that period (null without any)."""
+    counts = fees.groupBy(group, F.col("known_month").alias("period")).agg(
+        F.count("label").alias("n"), F.sum("label").alias("unpaid")
     )
+    asked = examples.select(group, "period", F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("unpaid")).distinct()
+    earlier = Window.partitionBy(group).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        static.withColumn("__coll", F.coalesce(F.col("__coll"), F.lit("")))
-        .join(rate, "__coll", "left")
-        .join(cat_rate, "categorycode", "left")
-        .drop("__coll", "categorycode")
+        counts.unionByName(asked)
+        .groupBy(group, "period")
+        .agg(F.sum("n").alias("n"), F.sum("unpaid").alias("unpaid"))
+        .select(
+            group,
+            "period",
+            F.try_divide(F.sum("unpaid").over(earlier), F.sum("n").over(earlier)).alias(f"{group}_unpaid"),
+        )
     )
 
 
-def _features(examples: DataFrame, history: DataFrame, static: DataFrame) -> DataFrame:
+def _features(t: Tables, examples: DataFrame, history: DataFrame) -> DataFrame:
     """Examples (borrowernumber, period, amount, ...) with feature columns,
     using history through the month before ``period`` (all of it, and the
     last twelve months as the difference of two running totals)."""
+    static = _member_static(t)
+    fees = fee_examples(t).join(static, "borrowernumber", "left").fillna("", ["collector", "category"])
     hist = history.withColumnRenamed("month", "__hist_month")
     old = history.select(
         "borrowernumber",
@@ -145,7 +149,10 @@ def _features(examples: DataFrame, history: DataFrame, static: DataFrame) -> Dat
         ex.join(hist, ["borrowernumber", "__hist_month"], "left")
         .join(old, ["borrowernumber", "__old_month"], "left")
         .join(static, "borrowernumber", "left")
+        .fillna("", ["collector", "category"])
     )
+    for group in ("collector", "category"):
+        j = j.join(_unpaid_before(fees, j, group), [group, "period"], "left")
     pidx = X.month_index("period")
     recent_fees = F.coalesce("cum_fees", F.lit(0)) - F.coalesce("old_fees", F.lit(0))
     recent_open = F.coalesce("cum_open", F.lit(0)) - F.coalesce("old_open", F.lit(0))
@@ -161,34 +168,24 @@ def _features(examples: DataFrame, history: DataFrame, static: DataFrame) -> Dat
         .alias("prior_open_share"),
         F.coalesce("cum_pays", F.lit(0)).cast("double").alias("prior_pays"),
         F.coalesce("cum_paid", F.lit(0.0)).cast("double").alias("prior_paid"),
-        F.least(F.coalesce((pidx - X.month_index("last_pay")).cast("double"), F.lit(120.0)), F.lit(120.0)).alias(
-            "months_since_pay"
-        ),
+        F.least((pidx - X.month_index("last_pay")).cast("double"), F.lit(float(LONGEST_GAP_MONTHS))).alias("months_since_pay"),
         F.coalesce((pidx - X.month_index("dateenrolled")).cast("double"), F.lit(0.0)).alias("membership_months"),
         F.coalesce((F.col("dateexpiry") < F.col("period")).cast("double"), F.lit(1.0)).alias("expired"),
-        F.coalesce("has_collector", F.lit(0.0)).alias("has_collector"),
-        F.least(
-            F.greatest(F.coalesce((pidx - X.month_index("paid_month")).cast("double"), F.lit(0.0)), F.lit(-60.0)),
-            F.lit(60.0),
-        ).alias("paid_gap"),
-        F.col("paid_month").isNotNull().cast("double").alias("has_paid_attr"),
+        (F.col("collector") != "").cast("double").alias("has_collector"),
         recent_fees.cast("double").alias("recent_fees"),
         recent_open.cast("double").alias("recent_open"),
         (recent_open / F.greatest(recent_fees, F.lit(1))).cast("double").alias("recent_open_share"),
         (F.coalesce("cum_pays", F.lit(0)) - F.coalesce("old_pays", F.lit(0))).cast("double").alias("recent_pays"),
-        F.coalesce(F.col("enrolmentfee").cast("double"), F.lit(0.0)).alias("category_fee"),
-        F.coalesce(F.col("collector_unpaid"), F.lit(0.3)).alias("collector_unpaid"),
-        F.coalesce(F.col("category_unpaid"), F.lit(0.3)).alias("category_unpaid"),
+        F.coalesce(F.col("collector_unpaid"), F.lit(0.5)).alias("collector_unpaid"),
+        F.coalesce(F.col("category_unpaid"), F.lit(0.5)).alias("category_unpaid"),
         F.coalesce((F.col("amount") == 0).cast("double"), F.lit(0.0)).alias("zero_amount"),
-        F.coalesce((F.col("amount") != F.col("enrolmentfee")).cast("double"), F.lit(1.0)).alias("amount_off_fee"),
     )
 
 
-def _pipeline(label: str) -> Pipeline:
-    cols = ["amount_f" if c == "amount" else c for c in FEATURES]
+def _pipeline(label: str, features: list[str]) -> Pipeline:
     return Pipeline(
         stages=[
-            VectorAssembler(inputCols=cols, outputCol="__raw", handleInvalid="keep"),
+            VectorAssembler(inputCols=features, outputCol="__raw", handleInvalid="keep"),
             StandardScaler(inputCol="__raw", outputCol="__features", withMean=True, withStd=True),
             LogisticRegression(
                 featuresCol="__features",
@@ -243,11 +240,13 @@ def _apply_shift(df: DataFrame, delta: float, name: str) -> DataFrame:
 
 def fee_examples(t: Tables) -> DataFrame:
     """Distinct 'fee' ledger rows with a link row: member, key, period,
-    amount and label (outstanding above 0)."""
+    amount, label (outstanding above 0) and known_month, the later of the
+    period and the month of the row's date."""
     rows = t.accountlines.filter(F.col("accounttype") == "fee").select(*LEDGER_COLUMNS).distinct()
     return rows.join(t.accountlines_fees.select(*KEY, "year", "fees"), KEY, "inner").select(
         *KEY,
         X.period_start("year", "fees").alias("period"),
+        F.greatest(X.period_start("year", "fees"), X.month_start("date")).alias("known_month"),
         "amount",
         F.coalesce(F.col("amountoutstanding") > 0, F.lit(False)).cast("double").alias("label"),
     ).filter(F.col("period").isNotNull())
@@ -261,26 +260,29 @@ def fee_payment_risk(
     Trained on fee lines of periods before C-3 (label: outstanding above
     0), then recalibrated on the last six training months so the mean
     score follows the recent unpaid share. With ``model_path`` the fitted
-    pipeline and its training window are saved there.
+    pipeline, its training window and the scores are saved there.
     """
     c = dt.date(cutoff[0], cutoff[1], 1)
     start = _month_add(cutoff[0], cutoff[1], -3)
     recent = _month_add(cutoff[0], cutoff[1], -9)
     examples = fee_examples(t)
     history = member_history(t, c)
-    feats = _features(examples, history, _member_static(t, start))
+    ensure_checkpoint_dir(t.spark)
+    feats = _features(t, examples, history).checkpoint()  # fitted, recalibrated and scored from one copy
     train = feats.filter(F.col("period") < F.lit(start))
-    model = _pipeline("label").fit(train)
+    model = _pipeline("label", RISK_FEATURES).fit(train)
     delta = _recalibrate(_score(model, train.filter(F.col("period") >= F.lit(recent))), "label")
     target = feats.filter((F.col("period") >= F.lit(start)) & (F.col("period") <= F.lit(c)))
-    scored = _apply_shift(_score(model, target), delta, "score")
+    scored = _apply_shift(_score(model, target), delta, "score").groupBy(*KEY).agg(F.avg("score").alias("score"))
     if model_path:
         # A new folder per model: existing content under model_path is never replaced.
         model.write().save(f"{model_path}/model")
         t.spark.createDataFrame(
             [(str(start), str(c), float(delta))], "train_before string, cutoff string, logit_shift double"
         ).write.mode("errorifexists").json(f"{model_path}/training")
-    return scored.groupBy(*KEY).agg(F.avg("score").alias("score"))
+        scored.write.mode("errorifexists").parquet(f"{model_path}/scores")
+        return t.spark.read.parquet(f"{model_path}/scores")
+    return scored
 
 
 def fee_payment_risk_labels(t: Tables, cutoff: tuple[int, int] = (2011, 3)) -> DataFrame:
@@ -306,7 +308,6 @@ def member_lapse_prediction(
     now = dt.date(as_of[0], as_of[1], 1)
     past = _month_add(as_of[0], as_of[1], -horizon)
     history = member_history(t, now)
-    static = _member_static(t, past)
     pays = t.accountlines.filter((F.col("accounttype") == "Pay") & F.col("date").isNotNull()).select(
         "borrowernumber", X.month_start("date").alias("m")
     )
@@ -326,12 +327,12 @@ def member_lapse_prediction(
         "borrowernumber"
     ).distinct().withColumn("__paid", F.lit(1))
     train = (
-        _features(train_ex, history, static)
+        _features(t, train_ex, history)
         .join(paid_after, "borrowernumber", "left")
         .withColumn("label", F.col("__paid").isNull().cast("double"))
     )
-    model = _pipeline("label").fit(train)
-    scored = _score(model, _features(snapshot(now), history, static))
+    model = _pipeline("label", LAPSE_FEATURES).fit(train)
+    scored = _score(model, _features(t, snapshot(now), history))
     return scored.select(
         "borrowernumber",
         F.col("__p1").alias("lapse_probability"),
@@ -341,7 +342,7 @@ def member_lapse_prediction(
 
 
 def run_fee_payment_risk(spark: SparkSession, path: str) -> DataFrame:
-    return fee_payment_risk(load_tables(spark, path))
+    return fee_payment_risk(load_tables(spark, path), model_path=scratch_dir(spark, "fee-risk"))
 
 
 def run_member_lapse_prediction(spark: SparkSession, path: str) -> DataFrame:

@@ -285,11 +285,11 @@ def resolve_members(t: Tables, queries: DataFrame, gram: int = 3) -> DataFrame:
     else the lowest borrowernumber whose lower-cased surname contains the
     lower-cased query ('%' and '_' are plain characters).
 
-    The substring match is an equi-join on character n-grams: every surname
-    is exploded into its n-grams and a query of n or more characters joins on
-    its first n-gram, then the full containment is checked. Queries shorter
-    than n form a set bounded by the alphabet and are broadcast against the
-    surnames. No step pairs every query with every member.
+    Surnames are first reduced to distinct ones with their lowest member. A
+    query of up to ``gram`` characters is looked up among all parts of that
+    length, each kept once with its lowest member; a longer one meets the
+    surnames that hold its first ``gram`` characters and is then compared in
+    full. No step pairs every query with every surname.
     """
     qs = queries.select(F.col("q").cast("string").alias("q")).filter(F.col("q").isNotNull()).distinct()
     people = t.borrowers.select("borrowernumber", "firstname", "surname", "cardnumber")
@@ -298,30 +298,29 @@ def resolve_members(t: Tables, queries: DataFrame, gram: int = 3) -> DataFrame:
         "q", "borrowernumber", F.lit(0).alias("prio")
     )
 
-    lowered = people.select("borrowernumber", F.lower(F.col("surname")).alias("lname"))
-    q_low = qs.select("q", F.lower("q").alias("lq"), F.length("q").alias("qlen"))
+    names = (
+        people.filter(F.col("surname").isNotNull())
+        .groupBy(F.lower("surname").alias("lname"))
+        .agg(F.min("borrowernumber").alias("borrowernumber"))
+    )
+    starts = F.sequence(F.lit(1), F.greatest(F.length("lname"), F.lit(1)))
+    parts = F.flatten(
+        F.transform(starts, lambda i: F.array(*[F.substring(F.col("lname"), i, F.lit(n)) for n in range(gram + 1)]))
+    )
+    held = names.select("borrowernumber", "lname", F.explode(F.array_distinct(parts)).alias("part"))
+    q_low = qs.select("q", F.lower("q").alias("lq"))
 
-    long_q = q_low.filter(F.col("qlen") >= gram).withColumn("g", F.substring("lq", 1, gram))
-    grams = lowered.select(
-        "borrowernumber",
-        "lname",
-        F.explode(
-            F.array_distinct(
-                F.transform(
-                    F.sequence(F.lit(1), F.greatest(F.length("lname") - gram + 1, F.lit(0))),
-                    lambda i: F.substring(F.col("lname"), i, gram),
-                )
-            )
-        ).alias("g"),
-    ).filter(F.length("g") == gram)
-    by_long = (
-        long_q.join(grams, "g", "inner")
-        .filter(F.col("lname").contains(F.col("lq")))
+    by_short = (
+        held.groupBy(F.col("part").alias("lq"))
+        .agg(F.min("borrowernumber").alias("borrowernumber"))
+        .join(q_low.filter(F.length("lq") <= gram), "lq", "inner")
         .select("q", "borrowernumber", F.lit(1).alias("prio"))
     )
-    short_q = F.broadcast(q_low.filter(F.col("qlen") < gram))
-    by_short = (
-        lowered.join(short_q, F.col("lname").contains(F.col("lq")), "inner")
+    by_long = (
+        q_low.filter(F.length("lq") > gram)
+        .withColumn("part", F.substring("lq", 1, gram))
+        .join(held.filter(F.length("part") == gram), "part", "inner")
+        .filter(F.col("lname").contains(F.col("lq")))
         .select("q", "borrowernumber", F.lit(1).alias("prio"))
     )
     best = (
