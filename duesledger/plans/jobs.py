@@ -16,7 +16,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import analytics, audits, charges, imports, payments, receipts
+from ..operators import analytics, audits, charges, imports, membership, payments, receipts
 from ..operators.common import setting_int
 from ..operators.views import DEFAULT_AS_OF, DEFAULT_COLLECTOR, DEFAULT_MONTH, DEFAULT_YEAR
 from ..sources.tables import Tables, load_tables
@@ -169,6 +169,16 @@ class LedgerJobs:
             append={"operation_log": log},
         )
 
+    def refresh_last_paid(self, run_id=None) -> int:
+        """Bring the stored last paid periods up to date from the ledger."""
+        t = self.current()
+        refreshed = membership.refresh_last_paid(t)
+        return self.store.publish(
+            {"borrower_attributes": membership.with_last_paid(t, refreshed)},
+            job="refresh_last_paid",
+            run_id=run_id or new_run("last-paid"),
+        )
+
     def collector_receipts(self, collector: str = DEFAULT_COLLECTOR, per_page: int = 3, run_id=None) -> tuple[DataFrame, int]:
         """Receipts of one collector; the receipts and the advanced counter
         ('ReceiptNumber' = start + receipts) are published together."""

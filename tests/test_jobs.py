@@ -92,6 +92,10 @@ def test_changes_reach_the_stored_tables(spark, scratch):
     assert after[1, 1, "fee"][0] == 0 and after[1, 1, "fee"][1].startswith("open - ")
     assert after[1, 2, "fee"][0] == D("40.50")
 
+    jobs.refresh_last_paid()
+    last_paid = jobs.current().borrower_attributes.filter("code = 'ult_pago'").collect()
+    assert [(r.borrowernumber, r.attribute) for r in last_paid] == [(2, "01-2011")]
+
     one = spark.createDataFrame([(1,)], "borrowernumber long")
     jobs.advance_fee(one)
     assert jobs.advance_fee(one) and len(_lines(jobs.current())) == 7
@@ -102,7 +106,7 @@ def test_changes_reach_the_stored_tables(spark, scratch):
 
     for old, new in (("ana", "Eva"), ("luz", "Sol")):
         jobs.rename_collectors(spark.createDataFrame([(old, new), (old.upper(), new)], "old string, new string"))
-    assert sorted(r.attribute for r in jobs.current().borrower_attributes.collect()) == ["Eva", "Sol"]
+    assert sorted(r.attribute for r in jobs.current().borrower_attributes.collect()) == ["01-2011", "Eva", "Sol"]
 
 
 def test_a_key_updated_twice_stays_one_row(spark):
