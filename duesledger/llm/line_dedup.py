@@ -1,17 +1,22 @@
 """Remove passages of several lines that occur more than once in the corpus.
 
-Lines are hashed, and a rolling hash over the last line hashes decides where a
-chunk ends, so a line put in or taken out moves only the chunks around it. A
-chunk that other places hold too is removed there; its first copy stays.
-
-A filter of fixed size over the repeated chunks' hashes goes to all tasks, so
-only the text of chunks that may be repeated is shuffled. Chunks count as equal
-when their bytes are.
+Every line makes a pair with the next one that isn't blank. A passage that occurs
+elsewhere is made of pairs that do, so it is found whatever surrounds it. Besides,
+texts are cut into chunks: a rolling hash over the last line hashes decides where
+one ends, so a line put in or taken out moves only the chunks around it. Chunks
+also hold the blank lines before and after a passage. Pairs and chunks that occur
+earlier are removed, and what they cover together is the repeated passage.
+
+A filter of fixed size over the repeated parts' hashes goes to all tasks, so only
+parts that may be repeated are shuffled, each as a 128-bit BLAKE2 hash of its
+bytes. Parts count as equal when these hashes are.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -25,8 +30,8 @@ from .common import cut_lineage, mix, read_table, word_hashes
 #: many, where it ends a chunk.
 WINDOW_LINES, CUT = 3, 4
 LEAST_LINES, MOST_LINES = 2, 64
-#: Size of the filter: 2**26 bits are 8 MB. A corpus with more repeated chunks
-#: than that shuffles more text, with the same result.
+#: Size of the filter: 2**26 bits are 8 MB. A corpus with more repeated parts
+#: than that shuffles more of them, with the same result.
 FILTER_BITS = 26
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -49,15 +54,19 @@ def chunks(lines: list[bytes]) -> Iterator[tuple[int, int]]:
 
 
 def repeatable(text: str | None) -> Iterator[tuple[int, int, int, bytes]]:
-    """(hash, first line, line after the last, bytes) of the chunks with two or
-    more lines that aren't blank."""
+    """(hash, first line, line after the last, bytes) of the pairs of lines, and of
+    the chunks with two or more lines that aren't blank, by their first line."""
     lines = text.encode("utf-8", "surrogatepass").split(b"\n") if text else []
-    if len(lines) < LEAST_LINES:
+    filled = [i for i, line in enumerate(lines) if line.strip()]
+    if len(filled) < LEAST_LINES:
         return
+    parts = {(first, last + 1) for first, last in zip(filled, filled[1:])}
     for first, end in chunks(lines):
-        if sum(1 for line in lines[first:end] if line.strip()) >= LEAST_LINES:
-            data = b"\n".join(lines[first:end])
-            yield xxhash.xxh3_64_intdigest(data) - 2**63, first, end, data
+        if bisect_left(filled, end) - bisect_left(filled, first) >= LEAST_LINES:
+            parts.add((first, end))
+    for first, end in sorted(parts):
+        data = b"\n".join(lines[first:end])
+        yield xxhash.xxh3_64_intdigest(data) - 2**63, first, end, data
 
 
 def _keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -91,11 +100,11 @@ def _without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs``: doc_id, text without repeated chunks,
-    ``n_lines`` it had and ``n_removed`` of them.
+    """One row per row of ``docs``: doc_id, text without repeated passages of two
+    or more lines, ``n_lines`` it had and ``n_removed`` of them.
 
     The first copy stays: the one with the smallest doc_id, and there the one
-    that begins first. Null texts stay null and have no lines. A repeated row
+    that begins first. Copies that overlap the first lose only what is after it. Null texts stay null and have no lines. A repeated row
     (same doc_id and text) is treated like the row it repeats. Rows without
     doc_id come before others.
     """
@@ -113,19 +122,21 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
                 for key, first, end, data in repeatable(text):
                     place = key & mask
                     if int(bits.value[place >> 6]) >> (place & 63) & 1:
-                        rows.append((doc_id, text_key, first, end, key, data))
-            yield pd.DataFrame(rows, columns=["doc_id", "text_key", "first", "end", "key", "data"])
+                        rows.append((doc_id, text_key, first, end, blake2b(data, digest_size=16).digest()))
+            yield pd.DataFrame(rows, columns=["doc_id", "text_key", "first", "end", "part"])
 
     found = cut_lineage(
-        texts.mapInPandas(candidates, f"doc_id {kind}, text_key long, first int, end int, key long, data binary")
+        texts.mapInPandas(candidates, f"doc_id {kind}, text_key long, first int, end int, part binary")
     )
     place = F.struct("doc_id", "first", "text_key")
-    kept = found.groupBy("key", "data").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1")
+    kept = found.groupBy("part").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1")
+    same_text = (F.col("text_key") == F.col("kept.text_key")) & F.col("doc_id").eqNullSafe(F.col("kept.doc_id"))
+    after_kept = F.when(same_text, F.col("kept.first") + F.col("end") - F.col("first"))
     runs = (
-        found.join(kept, ["key", "data"])
+        found.join(kept, "part")
         .where(place != F.col("kept"))
         .groupBy(F.col("doc_id").alias("run_id"), F.col("text_key").alias("run_key"))
-        .agg(F.collect_set(F.struct("first", "end")).alias("runs"))
+        .agg(F.collect_set(F.struct(F.greatest("first", after_kept).alias("first"), "end")).alias("runs"))
     )
     return (
         texts.join(runs, (F.col("text_key") == F.col("run_key")) & F.col("doc_id").eqNullSafe(F.col("run_id")), "left")

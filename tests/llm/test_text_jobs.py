@@ -174,6 +174,27 @@ def test_repeated_lines_keep_the_first_copy(spark, corpus):
         assert (found[i].text or "") == "\n".join(x for k, x in enumerate(lines) if k not in gone)
 
 
+def test_short_passages_are_found_in_any_surroundings(spark):
+    passage = [prose(20), "", prose(20), prose(20)]
+    around = [[prose(9) for _ in range(i % 4)] for i in range(60)]
+    texts = ["\n".join(a + passage + b) for a, b in zip(around, around[7:])]
+    docs = spark.createDataFrame(list(enumerate([*texts, "la\nla\nla"])), "doc_id long, text string")
+    found = {r.doc_id: r for r in line_dedup.remove_repeated_lines(docs).collect()}
+    seen: set[str] = set()
+    for i, text in enumerate(texts):
+        lines = text.split("\n")
+        repeated = set()
+        for a in range(len(lines)):
+            for b in range(a + 2, len(lines) + 1):
+                run = "\n".join(lines[a:b])
+                if lines[a] and lines[b - 1]:
+                    repeated |= set(range(a, b)) if run in seen else set()
+        seen |= {"\n".join(lines[a:b]) for a in range(len(lines)) for b in range(a + 2, len(lines) + 1)}
+        assert [x for x in found[i].text.split("\n") if x] == [x for k, x in enumerate(lines) if x and k not in repeated]
+        assert not i or passage[2] not in found[i].text
+    assert found[len(texts)].text == "la\nla"
+
+
 def test_word_scores(spark, corpus):
     words = lambda t: [w for w in re.split("[\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) if w] + [""]
     learned = [w for i, t in enumerate(TEXTS) if crc32(str(i).encode()) % 7 != 2 for w in words(t)]
