@@ -2,7 +2,8 @@
 
 Both encoders give the ids that the ``tokenizers`` library gives for the file, in
 a fraction of the time: they apply the file's vocabulary with ``tiktoken``, and
-where case and white space don't matter, to each distinct word once.
+where case and white space don't matter, to each distinct word once. Texts that
+this can't do go to the library itself.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import regex
@@ -47,21 +48,42 @@ def token_bytes(spec: dict) -> dict[str, bytes]:
     return out
 
 
+class WholeTexts:
+    """Encodes single texts with the library, as the file says."""
+
+    def __init__(self, spec: str):
+        self.spec = spec
+
+    @cached_property
+    def library(self) -> Tokenizer:
+        return Tokenizer.from_str(self.spec)
+
+    def encode(self, text: str) -> bytes:
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+
 class ByteLevelEncoder:
     """For byte-level tokenizer files whose ids follow the order of merges."""
 
     def __init__(self, spec: str):
         content = json.loads(spec)
+        self.whole = WholeTexts(spec)
         ranks = {data: content["model"]["vocab"][token] for token, data in token_bytes(content).items()}
         self.encoding = tiktoken.Encoding(
             "byte level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
 
+    def _encode(self, text: str) -> bytes:
+        try:
+            return self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+        except ValueError:  # about a million blanks or line ends in a row exceed the pattern's stack
+            return self.whole.encode(text)
+
     def encode_all(self, texts: Iterator[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers; null
         is empty."""
         for text in texts:
-            yield self.encoding.encode_to_numpy(text or "", disallowed_special=()).astype("<u4").tobytes()
+            yield self._encode(text or "")
 
 
 class WordEncoder:

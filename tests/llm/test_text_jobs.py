@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from duesledger.llm import decontamination, exact_dedup, line_dedup, lm_scoring, near_dedup, packing, pii
 from duesledger.llm import rans, suffix_dedup, token_store, toxicity
 from duesledger.llm.suffix_array import common_prefixes, suffix_array
+from duesledger.llm.tokens import ByteLevelEncoder, WordEncoder
 
 RNG = np.random.default_rng(5)
 WORDS = ["".join(RNG.choice(list("abcdefghij"), 5)) for _ in range(400)]
@@ -94,6 +95,19 @@ def test_token_store_round_trip(spark, corpus):
         before += len(ids)
 
 
+def same_ids_as_library(texts: list[str]) -> None:
+    for kind, name in ((ByteLevelEncoder, "byte_bpe_50k"), (WordEncoder, "word_bpe_49k")):
+        with open(os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.json"), encoding="utf-8") as file:
+            spec = file.read()
+        library = Tokenizer.from_str(spec)
+        for text, ids in zip(texts, kind(spec).encode_all(iter(texts)), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_very_long_white_space_is_encoded():
+    same_ids_as_library(["a" + " " * 1_200_000 + "b", "\n" * 1_200_000])
+
+
 def test_range_coding_detects_damage():
     ids = RNG.integers(0, 300, 200_000).astype(np.uint32)
     table = rans.FrequencyTable.from_counts(np.bincount(ids))
