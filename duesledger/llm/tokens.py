@@ -53,6 +53,11 @@ class WholeTexts:
 
     def __init__(self, spec: str):
         self.spec = spec
+        self.special = [t["content"] for t in json.loads(spec)["added_tokens"]]
+
+    def needed(self, text: str) -> bool:
+        """Whether the text names a special token, which is one id."""
+        return any(token in text for token in self.special)
 
     @cached_property
     def library(self) -> Tokenizer:
@@ -74,6 +79,8 @@ class ByteLevelEncoder:
         )
 
     def _encode(self, text: str) -> bytes:
+        if self.whole.needed(text):
+            return self.whole.encode(text)
         try:
             return self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
         except ValueError:  # about a million blanks or line ends in a row exceed the pattern's stack
@@ -95,7 +102,8 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
         content = json.loads(spec)
         self.tokenizer = Tokenizer.from_str(json.dumps(content | {"normalizer": None}))
-        self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
+        self.tokenizer.encode_special_tokens = True  # words that name one only in lower case are plain text
+        self.whole = WholeTexts(spec)
         self.part = regex.compile(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.line_end = len(content["model"]["vocab"])
         ranks = {data: content["model"]["vocab"][token] for token, data in token_bytes(content).items()}
@@ -123,8 +131,12 @@ class WordEncoder:
         return out
 
     def _encode(self, texts: list[str]) -> list[bytes]:
+        whole = {i: self.whole.encode(text) for i, text in enumerate(texts) if self.whole.needed(text)}
         split = []
-        for text in texts:
+        for i, text in enumerate(texts):
+            if i in whole:
+                split.append([])
+                continue
             plain = unicodedata.normalize("NFC", text).replace("Σ", "σ")  # sigma has no final form here
             split.append(plain.lower().replace("\n", " ").split(" "))
         distinct = set().union(*split)
@@ -135,7 +147,7 @@ class WordEncoder:
             self.known = {}
         if len(here) <= REMEMBERED:
             self.known.update(here)
-        return [b"".join(map(here.__getitem__, words)) for words in split]
+        return [whole[i] if i in whole else b"".join(map(here.__getitem__, words)) for i, words in enumerate(split)]
 
     def encode_all(self, texts: Iterator[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers; null

@@ -31,6 +31,7 @@ TEXTS = [
     LONG, LONG, LONG.replace(" ", "\n"), LONG + " more", prose(50) + " " + PASSAGE, PASSAGE + " " + prose(40),
     "x" * 3000, None, "", " \t\n", "one", "one", "two words", "É😀 A@b.example.com ß", "line one\nline two\nlast\n" * 4,
     "call +1 (456) 555-2186 or 4111 1111 1111 1111 at 10.0.0.255 not 10.0.0.256",
+    "a <|endoftext|> b", "<|startoftext|> c",
 ]
 
 
@@ -108,6 +109,10 @@ def test_very_long_white_space_is_encoded():
     same_ids_as_library(["a" + " " * 1_200_000 + "b", "\n" * 1_200_000])
 
 
+def test_special_tokens_in_texts_have_their_id():
+    same_ids_as_library(["a <|endoftext|> b", "one", "<|startoftext|>Two<|endoftext|>", "a <|EndOfText|> b \x01", ""])
+
+
 def test_range_coding_detects_damage():
     ids = RNG.integers(0, 300, 200_000).astype(np.uint32)
     table = rans.FrequencyTable.from_counts(np.bincount(ids))
