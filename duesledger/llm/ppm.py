@@ -15,6 +15,8 @@ from dataclasses import dataclass
 import numpy as np
 
 ORDER = 3
+#: Contexts priced at once.
+SLICE = 4096
 
 
 @dataclass
@@ -29,59 +31,59 @@ class Trie:
     counts: list[np.ndarray]
 
     @classmethod
-    def from_longest(cls, keys: np.ndarray, counts: np.ndarray, contexts: int) -> Trie:
-        """From counts of ORDER + 1 bytes in a row. Of each length, the
-        ``contexts`` most frequent contexts are kept; after others, scoring
-        begins at the next shorter one."""
-        all_keys, all_counts = [], []
-        for k in range(ORDER, -1, -1):
-            short, place = np.unique(keys & (256 ** (k + 1) - 1), return_inverse=True)
-            sums = np.bincount(place, weights=counts, minlength=len(short)).astype(np.int64)
-            parents, of = np.unique(short >> 8, return_inverse=True)
-            if len(parents) > contexts:
-                total = np.bincount(of, weights=sums)
-                best = np.zeros(len(parents), dtype=bool)
-                best[np.argsort(-total, kind="stable")[:contexts]] = True
-                short, sums = short[best[of]], sums[best[of]]
-            all_keys.insert(0, short)
-            all_counts.insert(0, sums)
+    def from_runs(cls, longest: tuple[np.ndarray, np.ndarray], shorter: tuple[np.ndarray, np.ndarray]) -> Trie:
+        """From (runs, counts) of ORDER + 1 bytes in a row, and of fewer as
+        :func:`beginnings` writes them. Runs of ORDER bytes must be all there are;
+        those of fewer are just the ones that begin a text."""
+        all_keys, all_counts = [longest[0]], [longest[1]]
+        keys, counts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        for k in range(ORDER - 1, -1, -1):
+            own = shorter[0] >> (8 * (k + 1)) == 1
+            runs = np.concatenate([keys, shorter[0][own]]) & (256 ** (k + 1) - 1)
+            sums = np.concatenate([counts, shorter[1][own]])
+            keys, place = np.unique(runs, return_inverse=True)
+            counts = np.bincount(place, weights=sums, minlength=len(keys)).astype(np.int64)
+            all_keys.insert(0, keys)
+            all_counts.insert(0, counts)
         return cls(all_keys, all_counts)
 
 
 class Prices:
-    """log10 probabilities of every byte after every context of a trie."""
+    """log10 probabilities of every byte after every context of a trie. The trie
+    may lack some of the longest contexts: :meth:`gains` says what they change."""
 
     def __init__(self, trie: Trie):
         # Shortest first; row 0 prices a byte without any context.
         flat = np.full(256, -np.log10(256))
         counts = np.zeros((1, 256))
         counts[0, trie.keys[0]] = trie.counts[0]
-        table = [self._blend(counts, flat[None, :], np.ones((1, 256)))]
+        table = [self._blend(counts, flat[None, :])]
         row_of = [np.zeros(1, dtype=np.int32)]
         first = 1
         for k in range(1, ORDER + 1):
             contexts, of = np.unique(trie.keys[k] >> 8, return_inverse=True)
-            counts = np.zeros((len(contexts), 256), dtype=np.float32)
-            counts[of, trie.keys[k] & 255] = trie.counts[k]
-            shorter = row_of[-1][contexts & (256 ** (k - 1) - 1)]
-            known = np.concatenate(table)[shorter]
-            weight = np.power(10.0, known, dtype=np.float32)
-            table.append(self._blend(counts, known, weight))
+            prices, shorter = np.concatenate(table), row_of[-1][contexts & (256 ** (k - 1) - 1)]
+            for at in range(0, len(contexts), SLICE):
+                here = slice(*np.searchsorted(of, (at, at + SLICE)))
+                counts = np.zeros((min(SLICE, len(contexts) - at), 256), dtype=np.float32)
+                counts[of[here] - at, trie.keys[k][here] & 255] = trie.counts[k][here]
+                table.append(self._blend(counts, prices[shorter[at : at + SLICE]]))
             rows = np.tile(row_of[-1], 256)
             rows[contexts] = first + np.arange(len(contexts), dtype=np.int32)
             row_of.append(rows)
+            self.longest = first  # the first row of the longest contexts, in the end
             first += len(contexts)
         self.log10 = np.concatenate(table).astype(np.float32)
         self.row_of = row_of
 
     @staticmethod
-    def _blend(counts: np.ndarray, shorter: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    def _blend(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
         """Prices after contexts with these counts. Bytes never seen there get
         the escape's share, dealt out as the shorter context prices them once
         the bytes seen here are excluded."""
         seen = counts > 0
         kinds, total = seen.sum(axis=1, keepdims=True), counts.sum(axis=1, keepdims=True)
-        left = np.where(seen, 0, weight).sum(axis=1, keepdims=True, dtype=np.float64)
+        left = np.where(seen, 0, np.power(10.0, shorter)).sum(axis=1, keepdims=True, dtype=np.float64)
         with np.errstate(divide="ignore", invalid="ignore"):
             # With no byte left to escape to, or none seen, nothing is set aside.
             share = np.where(left > 0, kinds / np.maximum(total + kinds, 1), 0.0)
@@ -90,9 +92,20 @@ class Prices:
             escaped = np.log10(share) - np.log10(left) + shorter
         return np.where(seen, own, escaped).astype(np.float32)
 
-    def score(self, text: bytes) -> float:
-        """log10 of the probability of the whole text; 0 for an empty one."""
-        total = 0.0
+    def gains(self, contexts: np.ndarray, of: np.ndarray, follower: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What contexts of ORDER bytes that the trie lacks add to the price by the
+        next shorter one: for each follower, seen ``n`` times after context number
+        ``of``, and for each context, for all bytes that never followed it."""
+        counts = np.zeros((len(contexts), 256))
+        counts[of, follower] = n
+        shorter = self.log10[self.row_of[ORDER - 1][contexts & (256 ** (ORDER - 1) - 1)]].astype(np.float64)
+        gain = self._blend(counts, shorter) - shorter
+        return gain[of, follower], gain[np.arange(len(contexts)), counts.argmin(axis=1)]
+
+    def score(self, text: bytes) -> tuple[float, np.ndarray]:
+        """log10 of the probability of the whole text, 0 for an empty one; and the
+        runs of ORDER + 1 bytes whose context the trie lacks, priced by a shorter one."""
+        total, lacking = 0.0, []
         for at in range(0, len(text), 1_000_000):
             part = np.frombuffer(text[max(0, at - ORDER) : at + 1_000_000], dtype=np.uint8).astype(np.int64)
             context = np.zeros(len(part), dtype=np.int64)
@@ -104,7 +117,9 @@ class Prices:
                 for i in range(min(ORDER, len(part))):
                     rows[i] = self.row_of[i][context[i] if i else 0]
             total += float(self.log10[rows[skip:], part[skip:]].sum(dtype=np.float64))
-        return total
+            short = np.flatnonzero(rows[ORDER:] < self.longest) + ORDER
+            lacking.append(context[short] << 8 | part[short])
+        return total, np.concatenate(lacking) if lacking else np.zeros(0, dtype=np.int64)
 
 
 def followers(text: bytes) -> np.ndarray:
@@ -114,3 +129,9 @@ def followers(text: bytes) -> np.ndarray:
     for i in range(ORDER + 1):
         out = (out << np.uint32(8)) | data[i : i + len(out)]
     return out
+
+
+def beginnings(text: bytes) -> np.ndarray:
+    """The first byte, the first two and so on up to ORDER, each as a number with
+    a 1 before it that tells its length."""
+    return np.array([int.from_bytes(b"\1" + text[:n]) for n in range(1, min(ORDER, len(text)) + 1)], dtype=np.uint32)

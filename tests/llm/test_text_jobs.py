@@ -223,6 +223,32 @@ def test_word_scores(spark, corpus):
         assert row.train_tokens == total and row.base_score == pytest.approx(want) and row.score <= 0
 
 
+def test_byte_scores_use_every_context(spark):
+    learned = [prose(30), "ab", "é", "a", "", None, "日本語の文 " + prose(5)]
+    asked = [prose(8), "ab", "éa", "日本人の文", "zzzz~", "", None]
+    counts: dict[bytes, dict[int, int]] = {}
+    for data in ((t or "").encode() for t in learned):
+        for i, byte in enumerate(data):
+            for k in range(min(i, 3) + 1):
+                after = counts.setdefault(data[i - k : i], {})
+                after[byte] = after.get(byte, 0) + 1
+
+    def chances(context: bytes) -> list[float]:
+        shorter = chances(context[1:]) if context else [1 / 256] * 256
+        if context not in counts:
+            return shorter
+        seen = counts[context]
+        total, left = sum(seen.values()) + len(seen), sum(p for b, p in enumerate(shorter) if b not in seen)
+        return [seen[b] / total if b in seen else len(seen) / total * p / left for b, p in enumerate(shorter)]
+
+    table = lambda texts: spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for frequent in (4, lm_scoring.FREQUENT_CONTEXTS):
+        found = {r.doc_id: r.score for r in lm_scoring.score_documents(table(asked), table(learned), frequent).collect()}
+        for i, data in enumerate((t or "").encode() for t in asked):
+            want = sum(np.log10(chances(data[max(0, at - 3) : at])[byte]) for at, byte in enumerate(data))
+            assert found[i] == pytest.approx(want, rel=1e-4)
+
+
 def test_toxicity_on_held_out_rows(spark):
     rows = [(i, prose(30) + (" vile" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(900)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
