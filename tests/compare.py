@@ -3,26 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 from collections import Counter
 from decimal import Decimal
 
 import duckdb
 
-TABLES = [
-    "borrowers",
-    "borrower_attributes",
-    "accountlines",
-    "accountlines_fees",
-    "import_acountlines",
-    "payment_fields",
-    "categories",
-    "categories_fees",
-    "branches",
-    "authorised_values",
-    "fee_settings",
-]
-
 
 def norm(value):
     if isinstance(value, Decimal):
@@ -49,9 +36,8 @@ def spark_rows(df) -> list[tuple]:
 def duck_rows(folder: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for file in glob.glob(f"{folder}/*.parquet"):
+        con.execute(f"CREATE VIEW {os.path.basename(file)[:-8]} AS SELECT * FROM read_parquet('{file}')")
     return [tuple(norm(v) for v in row) for row in con.execute(sql).fetchall()]
 
 
