@@ -33,8 +33,8 @@ from tokenizers import Tokenizer
 from .common import read_table, stored
 from .tokens import ByteLevelEncoder, token_bytes
 
-#: Texts of about this many characters are aligned at once.
-GROUP = 2_000_000
+#: Texts of about this many characters, or with so many links, are handled at once.
+GROUP = 400_000
 #: A pair is broadcast if it holds at least one in so many links, so there are
 #: never more such pairs than this.
 FREQUENT = 1_000_000
@@ -53,11 +53,11 @@ class TwoTokenizers:
         self.fast = ByteLevelEncoder(spec).encoding
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         vocab = content["model"]["vocab"]
-        self.a_bytes = [b""] * (max(vocab.values()) + 1)
+        a_size = np.zeros(max(vocab.values()) + 1, dtype=np.int64)
         for token, data in token_bytes(content).items():
-            self.a_bytes[vocab[token]] = data
+            a_size[vocab[token]] = len(data)
         self.b_bytes = [self._piece_bytes(i) for i in range(self.pieces.get_piece_size())]
-        self.a_size = pa.array(list(map(len, self.a_bytes)), pa.int64())
+        self.a_size = pa.array(a_size)
         self.b_size = pa.array(list(map(len, self.b_bytes)), pa.int64())
 
     def _piece_bytes(self, number: int) -> bytes:
@@ -79,10 +79,9 @@ class TwoTokenizers:
         """The ids of both for each text; none where one of them changes the text."""
         a_lists, b_lists = [], []
         for text, b in zip(texts, self.pieces.encode([t or "" for t in texts], num_threads=1)):
-            a = self.encode_a(" " + text) if text else []
-            whole = f" {text}".encode()
-            same = b"".join(map(self.b_bytes.__getitem__, b)) == whole == b"".join(map(self.a_bytes.__getitem__, a))
-            a_lists.append(a if same else [])
+            # A keeps every text byte by byte, so B alone can differ.
+            same = bool(text) and b"".join(map(self.b_bytes.__getitem__, b)) == f" {text}".encode()
+            a_lists.append(self.encode_a(" " + text) if same else [])
             b_lists.append(b if same else [])
         return a_lists, b_lists
 
@@ -144,16 +143,20 @@ def align_texts(tokenizers: TwoTokenizers, texts: list[str | None]) -> dict[str,
     }
 
 
-def _portions(texts: list[str | None]) -> Iterator[slice]:
-    """Slices of the batch with about ``GROUP`` characters each."""
-    start, size = 0, 0
-    for i, text in enumerate(texts):
-        size += len(text or "")
-        if size >= GROUP:
-            yield slice(start, i + 1)
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield slice(start, len(texts))
+def _portions(batch: pa.RecordBatch, length: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Slices of the batch, each as long as ``GROUP`` allows by the rows' lengths."""
+    ends = np.cumsum(pc.fill_null(length, 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < batch.num_rows:
+        before = ends[start - 1] if start else 0
+        stop = max(int(np.searchsorted(ends, before + GROUP, side="right")), start + 1)
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
+def _link_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from _portions(batch, pc.list_value_length(batch.column("a")))
 
 
 def align(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
@@ -170,11 +173,9 @@ def align(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = tokenizers_of(spec, model)
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for part in _portions(texts):
-                found = align_texts(tokenizers, texts[part])
-                ids = batch.column("doc_id")[part.start : part.stop]
-                yield pa.RecordBatch.from_pydict({"doc_id": ids, **found})
+            for part in _portions(batch, pc.utf8_length(batch.column("text"))):
+                found = align_texts(tokenizers, part.column("text").to_pylist())
+                yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), **found})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(run, ALIGNED.format(id=kind))
@@ -185,7 +186,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
-        for batch in batches:
+        for batch in _link_portions(batches):
             pairs = pa.table({c: batch.column(c).flatten() for c in ("a", "b")})
             counted = pairs.group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")])
             counted = counted.rename_columns(["a", "b", "links"])
@@ -227,7 +228,7 @@ def link_scores(aligned: DataFrame, frequent: int = FREQUENT) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, links, is_best = known.value
-        for batch in batches:
+        for batch in _link_portions(batches):
             a, b = (batch.column(c).flatten().to_numpy().astype(np.int64) for c in ("a", "b"))
             n_links = pc.list_value_length(batch.column("a")).to_numpy().astype(np.int64)
             ends = np.concatenate([[0], np.cumsum(n_links)])
