@@ -34,14 +34,16 @@ from .common import read_table, stored
 from .tokens import ByteLevelEncoder, token_bytes
 
 #: Texts of about this many characters, or with so many links, are handled at once.
-GROUP = 400_000
+GROUP = 100_000
 #: A pair is broadcast if it holds at least one in so many links, so there are
 #: never more such pairs than this.
 FREQUENT = 1_000_000
 #: Distinct pairs that a task counts before it passes them on.
-HELD_PAIRS = 4_000_000
+HELD_PAIRS = 2_000_000
+#: Partial counts are added up when they have so many rows more than before.
+SMALL_TABLES = 500_000
 
-ALIGNED = "doc_id {id}, n_a long, n_b long, n_groups long, groups_sha256 string, a array<int>, b array<int>"
+ALIGNED = "doc_id {id}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links binary"
 
 
 class TwoTokenizers:
@@ -116,8 +118,19 @@ def _per_document(docs: pa.Array, count: int) -> np.ndarray:
     return np.bincount(docs.to_numpy(zero_copy_only=False), minlength=count)
 
 
+def pack_links(a: np.ndarray, b: np.ndarray) -> bytes:
+    """The ids of a text's links in a compact form, all of A before those of B."""
+    return pa.compress(np.concatenate([a, b]).astype("<u4").tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack_links(links: bytes, n_links: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids that :func:`pack_links` packed."""
+    ids = np.frombuffer(pa.decompress(links, 8 * n_links, codec="zstd", asbytes=True), dtype="<u4").astype(np.int64)
+    return ids[:n_links], ids[n_links:]
+
+
 def align_texts(tokenizers: TwoTokenizers, texts: list[str | None]) -> dict[str, list | np.ndarray | pa.Array]:
-    """n_a, n_b, n_groups, groups_sha256 and the linked ids a, b of each text."""
+    """n_a, n_b, n_groups, n_links, groups_sha256 and the links of each text."""
     a_ids, b_ids = (pa.array(ids, pa.list_(pa.int32())) for ids in tokenizers.encode(texts))
     a_ends = _ends(a_ids, tokenizers.a_size, "a")
     b_ends = _ends(b_ids, tokenizers.b_size, "b")
@@ -130,16 +143,17 @@ def align_texts(tokenizers: TwoTokenizers, texts: list[str | None]) -> dict[str,
         _grouped_text(b_ends["b"].combine_chunks(), both.filter(in_b)),
         "|",
     )
-    n_groups, n_links = (_per_document(d, len(texts)) for d in (doc.filter(both), doc))
+    n_groups, n_links = (_per_document(d, len(texts)).astype(np.int64) for d in (doc.filter(both), doc))
     group_ends, link_ends = (np.concatenate([[0], np.cumsum(n)]).astype(np.int32) for n in (n_groups, n_links))
+    a, b = (_filled(links[c]).to_numpy() for c in ("a", "b"))
     joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(group_ends), groups), ";")
     return {
         "n_a": pc.list_value_length(a_ids).cast(pa.int64()),
         "n_b": pc.list_value_length(b_ids).cast(pa.int64()),
-        "n_groups": n_groups.astype(np.int64),
+        "n_groups": n_groups,
+        "n_links": n_links,
         "groups_sha256": [hashlib.sha256(g.as_buffer()).hexdigest() if g.as_buffer().size else "" for g in joined],
-        "a": pa.ListArray.from_arrays(pa.array(link_ends), _filled(links["a"])),
-        "b": pa.ListArray.from_arrays(pa.array(link_ends), _filled(links["b"])),
+        "links": [pack_links(a[i:j], b[i:j]) for i, j in zip(link_ends[:-1], link_ends[1:])],
     }
 
 
@@ -154,14 +168,18 @@ def _portions(batch: pa.RecordBatch, length: pa.Array) -> Iterator[pa.RecordBatc
         start = stop
 
 
-def _link_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of the batches with the ids of all their links."""
     for batch in batches:
-        yield from _portions(batch, pc.list_value_length(batch.column("a")))
+        for part in _portions(batch, batch.column("n_links")):
+            rows = zip(part.column("links").to_pylist(), part.column("n_links").to_pylist())
+            a, b = zip(*(unpack_links(*row) for row in rows))
+            yield part, np.concatenate(a), np.concatenate(b)
 
 
 def align(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
-    """One row per row of ``docs``: doc_id, n_a, n_b, n_groups, groups_sha256
-    and the ids of every link, ``a`` and ``b``, in text order.
+    """One row per row of ``docs``: doc_id, n_a, n_b, n_groups, groups_sha256,
+    n_links, and the ids of every link in text order (see :func:`unpack_links`).
 
     ``groups_sha256`` names the groups: the hash of ``a1,a2|b1;a3|b2,b3``. Texts
     that are null or empty, or that a tokenizer doesn't keep byte by byte, have
@@ -181,26 +199,30 @@ def align(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(run, ALIGNED.format(id=kind))
 
 
+def _added_up(tables: list[pa.Table]) -> pa.Table:
+    grouped = pa.concat_tables(tables).group_by(["a", "b"], use_threads=False)
+    return grouped.aggregate([("links", "sum")]).rename_columns(["a", "b", "links"])
+
+
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """How many links of the whole corpus hold each pair of ids: a, b, links."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in _link_portions(batches):
-            pairs = pa.table({c: batch.column(c).flatten() for c in ("a", "b")})
+        held, merged = [], 0
+        for _, a, b in _link_portions(batches):
+            pairs = pa.table({"a": a.astype(np.int32), "b": b.astype(np.int32)})
             counted = pairs.group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")])
-            counted = counted.rename_columns(["a", "b", "links"])
-            if held is not None:
-                counted = pa.concat_tables([held, counted]).group_by(["a", "b"], use_threads=False)
-                counted = counted.aggregate([("links", "sum")]).rename_columns(["a", "b", "links"])
-            held = counted
-            if held.num_rows > HELD_PAIRS:
-                yield from held.to_batches()
-                held = None
-        if held is not None:
-            yield from held.to_batches()
-
-    partial = aligned.select("a", "b").mapInArrow(run, "a int, b int, links long")
+            held.append(counted.rename_columns(["a", "b", "links"]))
+            if sum(t.num_rows for t in held) > 2 * merged + SMALL_TABLES:
+                held = [_added_up(held)]
+                merged = held[0].num_rows
+                if merged > HELD_PAIRS:
+                    yield from held[0].to_batches()
+                    held, merged = [], 0
+        if held:
+            yield from _added_up(held).to_batches()
+
+    partial = aligned.select("n_links", "links").mapInArrow(run, "a int, b int, links long")
     return partial.groupBy("a", "b").agg(F.sum("links").alias("links"))
 
 
@@ -210,7 +232,7 @@ def _pair_key(a, b):
 
 def link_scores(aligned: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """``aligned`` (see :func:`align`) without the links but with what they add
-    up to: n_links; n_best, the links whose pair is the most frequent one of its
+    up to: n_best, the links whose pair is the most frequent one of its
     b id, ties included; and count_sum, the corpus-wide counts of all links.
 
     ``aligned`` must be stored, as it is read several times. ``frequent`` bounds
@@ -228,29 +250,26 @@ def link_scores(aligned: DataFrame, frequent: int = FREQUENT) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, links, is_best = known.value
-        for batch in _link_portions(batches):
-            a, b = (batch.column(c).flatten().to_numpy().astype(np.int64) for c in ("a", "b"))
-            n_links = pc.list_value_length(batch.column("a")).to_numpy().astype(np.int64)
-            ends = np.concatenate([[0], np.cumsum(n_links)])
+        for batch, a, b in _link_portions(batches):
+            ends = np.concatenate([[0], np.cumsum(batch.column("n_links").to_numpy())])
             key = (a << 32) + b
             at = np.minimum(np.searchsorted(pair, key), max(len(pair) - 1, 0))
             found = pair[at] == key if len(pair) else np.zeros(len(key), dtype=bool)
             sums = [
-                np.diff(np.concatenate([[0], np.cumsum(np.where(found, v[at], 0))])[ends]) if len(pair) else 0 * n_links
+                np.diff(np.concatenate([[0], np.cumsum(np.where(found, v[at], 0))])[ends]) if len(pair) else np.zeros(batch.num_rows, dtype=np.int64)
                 for v in (links, is_best)
             ]
             rest_ends = np.concatenate([[0], np.cumsum(~found)])[ends].astype(np.int32)
             rest = pa.ListArray.from_arrays(pa.array(rest_ends), pa.array(key[~found]))
-            columns = [batch.column(c) for c in batch.schema.names[:-2]]
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(n_links), pa.array(sums[0]), pa.array(sums[1]), rest],
-                names=[*batch.schema.names[:-2], "n_links", "count_sum", "n_best", "rest"],
+                [*map(batch.column, kept), pa.array(sums[0]), pa.array(sums[1]), rest],
+                names=[*kept, "count_sum", "n_best", "rest"],
             )
 
-    kept = aligned.columns[:-2]
+    kept = [c for c in aligned.columns if c != "links"]
     head = ", ".join(f"{c} {aligned.schema[c].dataType.simpleString()}" for c in kept)
     looked_up = stored(
-        aligned.mapInArrow(run, f"{head}, n_links long, count_sum long, n_best long, rest array<long>")
+        aligned.mapInArrow(run, f"{head}, count_sum long, n_best long, rest array<long>")
         .withColumn("row", F.monotonically_increasing_id()),
         "linked-documents",
     )
@@ -266,7 +285,6 @@ def link_scores(aligned: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     zero = F.lit(0).cast("long")
     return looked_up.join(rest, "row", "left").select(
         *kept,
-        "n_links",
         (F.col("n_best") + F.coalesce("rare_best", zero)).alias("n_best"),
         (F.col("count_sum") + F.coalesce("rare_sum", zero)).alias("count_sum"),
     )
