@@ -11,8 +11,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ..sources.schemas import ACCOUNTLINES, ACCOUNTLINES_FEES, LEDGER_COLUMNS, LINK_COLUMNS
+from ..sources.schemas import ACCOUNTLINES, ACCOUNTLINES_FEES, LEDGER_COLUMNS, LINK_COLUMNS, MONEY
 
 KEY = ["borrowernumber", "accountno"]
 
@@ -59,15 +60,25 @@ class LedgerDelta:
         )
 
 
+def stored_rows(df: DataFrame, schema: StructType) -> DataFrame:
+    """Project to the columns of a table with their declared types."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def ledger_rows(df: DataFrame) -> DataFrame:
-    """Project to the ledger columns with their declared types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ACCOUNTLINES.fields])
+    return stored_rows(df, ACCOUNTLINES)
 
 
 def link_rows(df: DataFrame) -> DataFrame:
-    return df.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in ACCOUNTLINES_FEES.fields]
-    )
+    return stored_rows(df, ACCOUNTLINES_FEES)
+
+
+def with_balance_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
+    """``ledger`` with ``changes`` (borrowernumber, accountno, change) added to
+    the outstanding amounts, on every row of a key. Unknown amounts stay so."""
+    sums = changes.groupBy(*KEY).agg(F.sum("change").alias("__change"))
+    changed = F.coalesce(F.col("amountoutstanding") + F.col("__change"), "amountoutstanding")
+    return ledger.join(sums, KEY, "left").withColumn("amountoutstanding", changed.cast(MONEY)).select(*ledger.columns)
 
 
 def row_mark() -> Column:

@@ -1,10 +1,10 @@
 """End-to-end ledger jobs: compute a change on the current ledger version and
 publish it as the next version of the store, with its log lines.
 
-Jobs that only add rows (generation, import, migration, advance fees)
-append to the ledger tables; jobs that update or delete rows (posting,
-re-enrolment, deletions, renames) publish new full versions of the tables
-they change. Every job takes a ``run_id``: running it again with the same id
+Jobs that only add rows (generation, import, migration, advance fees, posting)
+append to the ledger tables; jobs that update or delete rows (re-enrolment,
+deletions, renames, repair) publish new full versions of the tables they
+change. Every job takes a ``run_id``: running it again with the same id
 after a stop publishes nothing new and returns the version already written.
 """
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..operators import analytics, audits, charges, imports, membership, payments, receipts
 from ..operators.common import setting_int
 from ..operators.views import DEFAULT_AS_OF, DEFAULT_COLLECTOR, DEFAULT_MONTH, DEFAULT_YEAR
+from ..session import cut_lineage, scratch_dir
 from ..sources.tables import Tables, load_tables
 from .delta import LedgerDelta, apply_delta, ledger_rows, link_rows
 from .store import LedgerStore
@@ -93,6 +94,18 @@ class LedgerJobs:
         fees = charges.fee_rows(charges.advance_fee(t, members, amount))
         return self._publish_append(charges.charges_delta(fees), "advance_fee", run_id or new_run("advance"))
 
+    def post_payments(self, as_of=DEFAULT_AS_OF, run_id=None, fields: DataFrame | None = None) -> int:
+        """Post the payment form fields, or a batch of them; seq must rise from
+        batch to batch. A payment adds rows and changes none."""
+        t = self.current() if fields is None else self.current().replace(payment_fields=fields)
+        posted = cut_lineage(payments.post_payments(t, as_of))
+        log = self._log(payments.post_payments_delta_from(posted), "post_payments")
+        return self.store.publish(
+            job="post_payments",
+            run_id=run_id or new_run(f"post-{as_of}"),
+            append={**payments.posted_rows(posted), "operation_log": log},
+        )
+
     def import_payments(self, staged: DataFrame | None = None, unreadable: DataFrame | None = None, run_id=None) -> int:
         """Import staged rows; rows that match no member or lack a date or an
         amount (and unreadable records, when given) go to ``import_quarantine``
@@ -134,12 +147,6 @@ class LedgerJobs:
         """Carry the credit of over-paid fees onto the members' open fees."""
         return self.apply(analytics.settle_credit_delta(self.current()), "settle_credit", run_id)
 
-    def post_payments(self, as_of=DEFAULT_AS_OF, run_id=None) -> int:
-        t = self.current()
-        posted = payments.post_payments(t, as_of)
-        delta = payments.post_payments_delta_from(posted)
-        return self._publish_rewrite(t, delta, "post_payments", run_id or new_run(f"post-{as_of}"), {"posted_payments": posted})
-
     def reenrol(self, members: DataFrame, as_of=DEFAULT_AS_OF, price: Decimal | None = None, run_id=None) -> int:
         t = self.current()
         return self._publish_rewrite(t, charges.reenrol_delta(t, members, as_of, price), "reenrol", run_id or new_run(f"reenrol-{as_of}"))
@@ -215,3 +222,35 @@ class LedgerJobs:
         found = audits.ledger_key_violations(t).withColumn("checked_version", F.lit(checked).cast("long"))
         return self.store.publish(job="ledger_key_violations", run_id=run_id or new_run(f"check-{checked}"),
                                   append={"key_violations": found})
+
+
+def post_in_batches(spark: SparkSession, path: str, batches: int = 3, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The ledger after the payment fields under ``path`` were posted in several
+    batches of rising seq, each judged by what the ones before left."""
+    jobs = LedgerJobs(spark, path, scratch_dir(spark, "posted-ledger"))
+    fields = jobs.base.payment_fields
+    shares = [i / batches for i in range(1, batches)]
+    cuts = fields.agg(F.percentile_approx("seq", shares, 10_000)).first()[0] or []
+    for low, high in zip([None, *cuts], [*cuts, None]):
+        batch = fields if low is None else fields.filter(F.col("seq") > low)
+        jobs.post_payments(as_of, fields=batch if high is None else batch.filter(F.col("seq") <= high))
+    return jobs.current().accountlines
+
+
+def run_post_in_batches(spark: SparkSession, path: str) -> DataFrame:
+    return post_in_batches(spark, path).select(
+        "borrowernumber", "accountno", "date", "amount", "description", "accounttype", "amountoutstanding"
+    )
+
+
+# Independent SQL (DuckDB dialect): the stored ledger less all accepted payments
+# of each fee, and a line per payment.
+POST_IN_BATCHES_SQL = f"""
+WITH p AS ({payments.POST_PAYMENTS_SQL}),
+s AS (SELECT borrowernumber, fee_accountno AS accountno, SUM(paid) AS paid FROM p GROUP BY ALL)
+SELECT l.borrowernumber, l.accountno, l.date, l.amount, l.description, l.accounttype,
+       l.amountoutstanding - COALESCE(s.paid, 0) AS amountoutstanding
+FROM accountlines l LEFT JOIN s ON s.borrowernumber = l.borrowernumber AND s.accountno = l.accountno
+UNION ALL
+SELECT borrowernumber, pay_accountno, date, amount, description, 'Pay', 0 FROM p
+"""

@@ -5,15 +5,10 @@ Layout under ``root``::
     v00000001-<run_id>-<attempt>/<table>/   parquet written by one publish
     _commits/                               one JSON row per published version
 
-Each commit row lists, per table, the folders that make it up and whether
-the base table (the ledger the store started from) lies underneath. A table
-is either replaced (one new folder) or appended to (previous folders plus a
-new one), so a job that only adds rows never rewrites the ledger.
-
-A table can also be laid out in member buckets (``bucketize``): each bucket
-is its own folder, and ``publish(replace_buckets=...)`` rewrites only the
-buckets a change touches, keeping the other buckets' folders as they are
-(copy-on-write at bucket granularity).
+A commit row names the tables that its version replaced or added rows to. A job
+that only adds rows never rewrites the ledger. Neither does a payment: what it
+takes off a fee's balance is a row of ``balance_changes``, and reading the ledger
+adds the changes up per fee. Replacing the ledger settles all changes before it.
 
 A version becomes visible only when its commit row is appended, after all
 its folders are fully written; Spark's file commit makes that append atomic.
@@ -32,20 +27,15 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..sources.schemas import TABLE_SCHEMAS
 from ..sources.tables import Tables
+from .delta import stored_rows, with_balance_changes
 
-def member_bucket(member, buckets: int):
-    """Bucket of a member for bucketed tables (null members in bucket 0)."""
-    return F.coalesce(F.pmod(F.xxhash64(member), F.lit(buckets)), F.lit(0)).cast("int")
-
+COMMIT_SCHEMA = "version long, run_id string, job string, folder string, tables string, committed_at timestamp"
 
-COMMIT_SCHEMA = (
-    "version long, run_id string, job string, folder string, tables string, committed_at timestamp"
-)
+LEDGER, CHANGES = "accountlines", "balance_changes"
 
 
 class LedgerStore:
@@ -72,86 +62,56 @@ class LedgerStore:
         return rows[-1]["version"] if rows else None
 
     def version_of_run(self, run_id: str) -> int | None:
-        for row in self._commit_rows():
-            if row["run_id"] == run_id:
-                return row["version"]
-        return None
+        return next((r["version"] for r in self._commit_rows() if r["run_id"] == run_id), None)
 
     def layout(self, version: int | None = None) -> dict[str, dict]:
-        """Per table: {'base': bool, 'folders': [...]} as of ``version``."""
-        rows = self._commit_rows()
-        if version is None and rows:
-            version = rows[-1]["version"]
+        """Per table: {'base': bool, 'folders': [...]} as of ``version``; 'base'
+        says whether the table that the store started from lies underneath."""
         state: dict[str, dict] = {}
-        for row in rows:
-            if version is None or row["version"] > version:
+        for row in self._commit_rows():
+            if version is not None and row["version"] > version:
                 break
-            state = json.loads(row["tables"])
+            changed = json.loads(row["tables"])
+            for name in changed["replaced"]:
+                state[name] = {"base": False, "folders": [f"{row['folder']}/{name}"]}
+                if name == LEDGER:
+                    state.pop(CHANGES, None)
+            for name in changed["appended"]:
+                state.setdefault(name, {"base": True, "folders": []})["folders"].append(f"{row['folder']}/{name}")
         return state
 
-    def _write_buckets(self, name: str, df: DataFrame, buckets: int, folder: str) -> dict[str, str]:
-        """Write ``df`` partitioned by member bucket; return bucket -> folder.
-        The bucket list is collected from the written data (at most
-        ``buckets`` values)."""
-        out = df
-        if name in TABLE_SCHEMAS:
-            out = df.select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[name].fields])
-        out = out.withColumn("bucket", member_bucket(F.col("borrowernumber"), buckets))
-        out.write.mode("errorifexists").partitionBy("bucket").parquet(f"{self.root}/{folder}")
-        found = (
-            self.spark.read.parquet(f"{self.root}/{folder}").select("bucket").distinct().collect()
-        )
-        return {str(r["bucket"]): f"{folder}/bucket={r['bucket']}" for r in found}
-
-    def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
+    def _read(self, name: str, entry: dict) -> DataFrame:
         reader = self.spark.read
         if name in TABLE_SCHEMAS:
             reader = reader.schema(TABLE_SCHEMAS[name])
-        return reader.parquet(*[f"{self.root}/{f}" for f in folders])
+        return reader.parquet(*[f"{self.root}/{f}" for f in entry["folders"]])
+
+    def _table(self, name: str, state: dict[str, dict], base: Tables | None) -> DataFrame:
+        entry = state.get(name)
+        if entry is None and base is None:
+            raise KeyError(f"table {name} is not in the store")
+        rows = base.get(name) if entry is None else self._read(name, entry)
+        if entry is not None and entry["base"] and base is not None:
+            under = base.get(name)
+            rows = under.unionByName(rows.select(*under.columns))
+        if name == LEDGER and CHANGES in state:
+            rows = with_balance_changes(rows, self._read(CHANGES, state[CHANGES]))
+        return rows
 
     def table(self, name: str, version: int | None = None, base: Tables | None = None) -> DataFrame:
-        entry = self.layout(version).get(name)
-        if entry is None:
-            if base is None:
-                raise KeyError(f"table {name} is not in the store")
-            return base.get(name)
-        parts = self._read_folders(name, entry["folders"]) if entry["folders"] else None
-        if entry["base"] and base is not None:
-            under = base.get(name)
-            return under if parts is None else under.unionByName(parts.select(*under.columns))
-        if parts is None:
-            raise KeyError(f"table {name} has no rows in the store")
-        return parts
+        """A table as of ``version`` (default: current) over ``base``."""
+        return self._table(name, self.layout(version), base)
 
     def added(self, name: str, version: int | None = None) -> DataFrame | None:
-        """Rows a table gained in the store (its folders, without the base)."""
+        """Rows a table gained in the store, as they were written."""
         entry = self.layout(version).get(name)
-        if entry is None or not entry["folders"]:
-            return None
-        return self._read_folders(name, entry["folders"])
+        return None if entry is None else self._read(name, entry)
 
     def tables(self, version: int | None = None, base: Tables | None = None) -> Tables:
         """Tables as of ``version`` (default: current) over ``base``."""
-        frames = {
-            name: self.table(name, version, base)
-            for name in self.layout(version)
-            if name in TABLE_SCHEMAS
-        }
-        if base is not None:
-            return base.replace(**frames)
-        return Tables.of(self.spark, **frames)
-
-    def bucket_of(self, name: str) -> int | None:
-        """Number of member buckets of a bucketed table, else None."""
-        return self.layout().get(name, {}).get("buckets")
-
-    def bucket_rows(self, name: str, buckets: list[int]) -> DataFrame:
-        """Current rows of the given buckets of a bucketed table."""
-        entry = self.layout()[name]
-        folders = [entry["bucket_folders"][str(b)] for b in buckets if str(b) in entry["bucket_folders"]]
-        if not folders:
-            return self.spark.createDataFrame([], TABLE_SCHEMAS[name])
-        return self._read_folders(name, folders)
+        state = self.layout(version)
+        frames = {name: self._table(name, state, base) for name in state if name in TABLE_SCHEMAS}
+        return Tables.of(self.spark, **frames) if base is None else base.replace(**frames)
 
     def publish(
         self,
@@ -159,61 +119,24 @@ class LedgerStore:
         job: str = "",
         run_id: str | None = None,
         append: dict[str, DataFrame] | None = None,
-        replace_buckets: dict[str, tuple[DataFrame, list[int]]] | None = None,
-        bucketize: dict[str, tuple[DataFrame, int]] | None = None,
     ) -> int:
-        """Write the next version: ``replace`` tables get new contents,
-        ``append`` tables get extra rows, ``bucketize`` tables are written in
-        member buckets, and ``replace_buckets`` tables get new contents for
-        the listed buckets only; all visible at once."""
-        replace = replace or {}
-        append = dict(append or {})
-        replace_buckets = dict(replace_buckets or {})
-        bucketize = bucketize or {}
+        """Write the next version: ``replace`` tables get new contents and
+        ``append`` tables extra rows, all visible at once."""
+        replace, append = replace or {}, append or {}
         run_id = run_id or uuid.uuid4().hex
-        done = self.version_of_run(run_id)
-        if done is not None:
-            return done
-        state = self.layout()
-        version = (self.current_version() or 0) + 1
+        rows = self._commit_rows()
+        for row in rows:
+            if row["run_id"] == run_id:
+                return row["version"]
+        version = rows[-1]["version"] + 1 if rows else 1
         safe = re.sub(r"[^A-Za-z0-9._-]+", "_", run_id)[:80]
         folder = f"v{version:08d}-{safe}-{uuid.uuid4().hex[:8]}"
-        new_state = {k: dict(v, folders=list(v["folders"])) for k, v in state.items()}
-        # Appends to a bucketed table rewrite only the buckets the new rows fall in.
-        for name in [n for n in append if state.get(n, {}).get("buckets")]:
-            n_buckets = state[name]["buckets"]
-            rows = append.pop(name)
-            touched = sorted(
-                r["b"] for r in rows.select(member_bucket(F.col("borrowernumber"), n_buckets).alias("b")).distinct().collect()
-            )
-            if touched:
-                old_rows = self.bucket_rows(name, touched)
-                replace_buckets[name] = (old_rows.unionByName(rows.select(*old_rows.columns)), touched)
-        for name, df in list(replace.items()) + list(append.items()):
-            out = df
-            if name in TABLE_SCHEMAS:
-                out = df.select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[name].fields])
+        for name, df in [*replace.items(), *append.items()]:
+            out = stored_rows(df, TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else df
             out.write.mode("errorifexists").parquet(f"{self.root}/{folder}/{name}")
-        for name in replace:
-            new_state[name] = {"base": False, "folders": [f"{folder}/{name}"]}
-        for name in append:
-            entry = new_state.get(name, {"base": True, "folders": []})
-            entry["folders"] = entry["folders"] + [f"{folder}/{name}"]
-            new_state[name] = entry
-        for name, (df, buckets) in bucketize.items():
-            written = self._write_buckets(name, df, buckets, f"{folder}/{name}")
-            new_state[name] = {"base": False, "buckets": buckets, "bucket_folders": written,
-                               "folders": sorted(written.values())}
-        for name, (df, touched) in replace_buckets.items():
-            entry = new_state[name]
-            n = entry["buckets"]
-            written = self._write_buckets(name, df, n, f"{folder}/{name}")
-            folders = {k: v for k, v in entry["bucket_folders"].items() if int(k) not in set(touched)}
-            folders.update(written)
-            new_state[name] = dict(entry, bucket_folders=folders, folders=sorted(folders.values()))
+        changed = json.dumps({"replaced": list(replace), "appended": list(append)})
         commit = self.spark.createDataFrame(
-            [(version, run_id, job, folder, json.dumps(new_state), dt.datetime.now(dt.timezone.utc))],
-            COMMIT_SCHEMA,
+            [(version, run_id, job, folder, changed, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA
         )
         commit.coalesce(1).write.mode("append").json(self.commits_path)
         return version

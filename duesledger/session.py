@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC dates, ANSI arithmetic, adaptive execution
 # (runtime broadcast of small join sides, partition coalescing, skew splits).
@@ -70,6 +70,13 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     return spark.sparkContext.getCheckpointDir() or fallback
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, so that several uses see
+    the same rows and a lost executor costs no recomputation."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new folder for one run's intermediate tables and stream checkpoints,
     under the shared checkpoint folder the cluster names. Only when none is

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.imports import STAGED, collections_totals, import_payments, match_members
-from ..operators.payments import post_payments, post_payments_delta_from
+from ..operators.payments import post_payments, posted_rows
 from ..operators.views import DEFAULT_AS_OF
-from ..plans.delta import apply_delta, ledger_rows
-from ..plans.store import LedgerStore, member_bucket
+from ..plans.delta import ledger_rows
+from ..plans.store import LedgerStore
+from ..session import cut_lineage
 from ..sources.tables import Tables
 
 
@@ -79,54 +80,22 @@ def post_payments_stream(
     checkpoint: str,
     as_of: dt.date = DEFAULT_AS_OF,
     once: bool = True,
-    buckets: int = 64,
 ) -> StreamingQuery:
     """Post form fields as they arrive (micro-batches of rising seq).
 
-    The fee balances left by earlier batches live in the current ledger
-    version, so each batch is judged by the batch posting against it. The
-    ledger and link table are laid out in member buckets once; each batch
-    then rewrites only the buckets of the members it paid (their updated
-    fees, new payment lines and links) and appends the posted rows, all in
-    one version.
+    The fee balances left by earlier batches follow from the current ledger
+    version, so each batch is judged by the batch posting against it. A batch
+    adds its payment lines, links and balance changes in one version and
+    rewrites nothing.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         run_id = batch_run("post", checkpoint, batch_id)
         if store.version_of_run(run_id) is not None:
             return
-        if store.bucket_of("accountlines") is None:
-            start = store.tables(base=base)
-            store.publish(
-                job="bucket ledger",
-                run_id="bucket-ledger",
-                bucketize={
-                    "accountlines": (start.accountlines, buckets),
-                    "accountlines_fees": (start.accountlines_fees, buckets),
-                },
-            )
-        n = store.bucket_of("accountlines")
         t = store.tables(base=base).replace(payment_fields=batch)
-        posted = post_payments(t, as_of).cache()
-        # The touched buckets: at most ``n`` small integers.
-        touched = sorted(
-            r["b"] for r in posted.select(member_bucket(F.col("borrowernumber"), n).alias("b")).distinct().collect()
-        )
-        if not touched:
-            store.publish(job="payment_fields_stream", run_id=run_id, append={"posted_payments": posted})
-            posted.unpersist()
-            return
-        delta = post_payments_delta_from(posted)
-        ledger, links = apply_delta(
-            store.bucket_rows("accountlines", touched), store.bucket_rows("accountlines_fees", touched), delta
-        )
-        store.publish(
-            job="payment_fields_stream",
-            run_id=run_id,
-            append={"posted_payments": posted},
-            replace_buckets={"accountlines": (ledger, touched), "accountlines_fees": (links, touched)},
-        )
-        posted.unpersist()
+        posted = cut_lineage(post_payments(t, as_of))
+        store.publish(job="payment_fields_stream", run_id=run_id, append=posted_rows(posted))
 
     return _start(fields, handle, checkpoint, "payment_fields_stream", once=once)
 

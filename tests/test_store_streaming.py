@@ -105,8 +105,7 @@ def test_posting_stream_in_batches_equals_batch(spark, sf001, scratch):
             "amount", "description"]
     got = sorted(tuple(r) for r in store.added("posted_payments").select(*cols).collect())
     want = sorted(tuple(r) for r in payments.post_payments(base).select(*cols).collect())
-    # one version laying the ledger out in member buckets, then one per batch
-    assert store.current_version() == 4
+    assert store.current_version() == 3
     assert got == want
 
 
@@ -125,42 +124,45 @@ def test_totals_stream_with_late_rows(spark, sf0001, scratch):
     assert got == want
 
 
-def test_posting_stream_rewrites_only_touched_buckets(spark, sf001, scratch):
+def test_posting_in_batches_adds_rows_only(spark, sf001, scratch):
+    """A stream of batches leaves the stored ledger untouched, and what a later
+    process reads equals one posting of all fields."""
     src = os.path.join(scratch, "in")
     os.makedirs(src)
     _split(os.path.join(sf001, "payment_fields.parquet"), os.path.join(src, "payment_fields"), "seq", 2)
     base = load_tables(spark, sf001)
-    store = LedgerStore(spark, os.path.join(scratch, "store"))
-    q = jobs.post_payments_stream(
-        stream_table(spark, src, "payment_fields", max_files_per_trigger=1), store, base, os.path.join(scratch, "ck"),
-        buckets=512,
-    )
-    q.awaitTermination()
-    layout = store.layout()["accountlines"]
-    assert layout["buckets"] == 512
-    first = store.layout(1)["accountlines"]["bucket_folders"]
-    assert store.current_version() == 3
-    kept = sum(1 for k, v in layout["bucket_folders"].items() if first.get(k) == v)
-    assert 0 < kept < len(layout["bucket_folders"])
-    # The published ledger equals the batch posting applied to the base ledger.
+    root = os.path.join(scratch, "store")
+    store = LedgerStore(spark, root)
+    store.publish({"accountlines": base.accountlines, "accountlines_fees": base.accountlines_fees}, run_id="start")
+    before = store.layout()["accountlines"]["folders"]
+    jobs.post_payments_stream(
+        stream_table(spark, src, "payment_fields", max_files_per_trigger=1), store, base, os.path.join(scratch, "ck")
+    ).awaitTermination()
+    later = LedgerStore(spark.newSession(), root)
+    assert later.current_version() == 3
+    assert later.layout()["accountlines"]["folders"][:1] == before
     posted = payments.post_payments(base)
+    assert later.table("balance_changes").count() == posted.count()
     ledger, links = apply_delta(base.accountlines, base.accountlines_fees, payments.post_payments_delta_from(posted))
     cols = ["borrowernumber", "accountno", "date", "amount", "description", "accounttype", "amountoutstanding"]
-    now = store.tables(base=base)
-    assert now.accountlines.select(*cols).exceptAll(ledger.select(*cols)).count() == 0
-    assert ledger.select(*cols).exceptAll(now.accountlines.select(*cols)).count() == 0
-    assert now.accountlines_fees.count() == links.count()
+    now = later.tables()
+    assert sorted(map(str, now.accountlines.select(*cols).collect())) == sorted(map(str, ledger.select(*cols).collect()))
+    assert sorted(map(str, now.accountlines_fees.collect())) == sorted(map(str, links.collect()))
 
 
-def test_append_to_bucketed_table(spark, scratch):
+def test_balance_changes_end_with_the_next_full_version(spark, scratch):
     store = LedgerStore(spark, os.path.join(scratch, "store"))
-    t = tables(spark, accountlines=[line(b, 1, "5.00") for b in range(1, 41)])
-    store.publish(job="layout", run_id="l", bucketize={"accountlines": (t.accountlines, 8)})
-    before = dict(store.layout()["accountlines"]["bucket_folders"])
-    extra = tables(spark, accountlines=[line(3, 2, "6.00"), line(3, 3, "7.00")]).accountlines
-    store.publish(job="add", run_id="a", append={"accountlines": extra})
-    after = store.layout()["accountlines"]["bucket_folders"]
-    changed = [k for k in after if after[k] != before.get(k)]
-    assert len(changed) == 1
-    rows = sorted((r.borrowernumber, r.accountno) for r in store.table("accountlines").collect())
-    assert len(rows) == 42 and (3, 2) in rows and (3, 3) in rows
+    t = tables(spark, accountlines=[line(1, 1, "25.00"), line(1, 1, "25.00"), line(1, 2, None), line(2, 1, "9.00")])
+    store.publish({"accountlines": t.accountlines}, run_id="start")
+    changes = spark.createDataFrame([(1, 1, -5), (1, 1, -7), (1, 2, -3)], "borrowernumber long, accountno int, change int")
+    changed = changes.withColumn("change", F.col("change").cast("decimal(18,2)"))
+    store.publish(run_id="pay", append={"balance_changes": changed})
+    store.publish(run_id="pay", append={"balance_changes": changed})
+
+    def balances():
+        return sorted((r.borrowernumber, r.accountno, str(r.amountoutstanding)) for r in store.tables().accountlines.collect())
+
+    want = [(1, 1, "13.00"), (1, 1, "13.00"), (1, 2, "None"), (2, 1, "9.00")]
+    assert balances() == want
+    store.publish({"accountlines": store.table("accountlines")}, run_id="rewrite")
+    assert balances() == want and "balance_changes" not in store.layout()
