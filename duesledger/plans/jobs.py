@@ -16,7 +16,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import analytics, audits, charges, imports, membership, payments, receipts
+from ..operators import analytics, audits, charges, imports, membership, payments, receipts, repair
 from ..operators.common import setting_int
 from ..operators.views import DEFAULT_AS_OF, DEFAULT_COLLECTOR, DEFAULT_MONTH, DEFAULT_YEAR
 from ..session import cut_lineage, scratch_dir
@@ -160,6 +160,17 @@ class LedgerJobs:
         t = self.current()
         return self._publish_rewrite(t, charges.delete_lines_delta(keys), "delete_lines", run_id or new_run("delete-lines"))
 
+    def repair_ledger(self, run_id=None) -> int:
+        """Bring both ledger tables to their declared key, in one version. Merged
+        repeats and removed links go to quarantine with the reason."""
+        repaired = repair.repair_ledger(self.current())
+        return self.store.publish(
+            {"accountlines": repaired.lines, "accountlines_fees": repaired.links},
+            job="repair_ledger",
+            run_id=run_id or new_run("repair"),
+            append={"ledger_quarantine": repaired.repeated, "link_quarantine": repaired.removed},
+        )
+
     def rename_collectors(self, renames: DataFrame, run_id=None) -> int:
         """Attributes and the official list rewritten together; ledger texts
         and link collectors keep the old names."""
