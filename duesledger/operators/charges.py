@@ -193,10 +193,15 @@ def generate_period_fees_delta(
 ) -> LedgerDelta:
     fees = fee_rows(generate_period_fees(t, year, month, as_of))
     delta = charges_delta(fees)
-    delta.log = fees.agg(F.count(F.lit(1)).alias("n")).select(
+    delta.log = generated_log(fees, year, month)
+    return delta
+
+
+def generated_log(fees: DataFrame, year: int, month: int) -> DataFrame:
+    """Log line with the number of fees generated."""
+    return fees.agg(F.count(F.lit(1)).alias("n")).select(
         F.concat(F.lit("generadas "), F.col("n").cast("string"), F.lit(f" cuotas para {month}-{year}")).alias("text")
     )
-    return delta
 
 
 def catch_up_fees(

@@ -182,8 +182,12 @@ def import_payments_delta(
 
 def import_log(t: Tables, staged: DataFrame | None = None) -> DataFrame:
     """One log line per imported staged row: member, date, text and amount."""
-    pays = import_lines(t, staged).filter(F.col("accounttype") == "Pay")
-    return pays.select(
+    return imported_log(import_lines(t, staged))
+
+
+def imported_log(lines: DataFrame) -> DataFrame:
+    """The log lines of an import whose ledger lines are given."""
+    return lines.filter(F.col("accounttype") == "Pay").select(
         F.concat_ws(
             " ",
             F.lit("importado socio"),
@@ -195,6 +199,25 @@ def import_log(t: Tables, staged: DataFrame | None = None) -> DataFrame:
     )
 
 
+def rejected_rows(t: Tables, staged: DataFrame | None = None) -> DataFrame:
+    """Staged rows that an import leaves out, with the reason as status."""
+    staged = t.import_acountlines if staged is None else staged
+    status = (
+        F.when(F.col("borrowernumber").isNull(), "no_member")
+        .when(F.col("fechaPago").isNull(), "no_date")
+        .when(F.col("monto").isNull(), "no_amount")
+    )
+    return match_members(t, staged).select(*STAGED, status.alias("status")).filter("status IS NOT NULL")
+
+
+def quarantined(rejected: DataFrame) -> DataFrame:
+    """Rejected staged rows in the form that the quarantine keeps, where rows may
+    also have a number and a file's unreadable records stand as text."""
+    return rejected.select(
+        F.lit(None).cast("long").alias("row_no"), *STAGED, "status", F.lit(None).cast("string").alias("record")
+    )
+
+
 def import_duplicates(t: Tables) -> DataFrame:
     """Groups of identical staged rows (null equal to null) with 2+ copies."""
     return (

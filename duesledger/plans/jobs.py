@@ -21,6 +21,7 @@ from ..operators.common import setting_int
 from ..operators.views import DEFAULT_AS_OF, DEFAULT_COLLECTOR, DEFAULT_MONTH, DEFAULT_YEAR
 from ..session import cut_lineage, scratch_dir
 from ..sources.tables import Tables, load_tables
+from . import monthly
 from .delta import LedgerDelta, apply_delta, ledger_rows, link_rows
 from .store import LedgerStore
 
@@ -218,14 +219,31 @@ class LedgerJobs:
 
     def _publish_receipts(self, t: Tables, rec: DataFrame, start: int, table: str, run_id: str) -> int:
         """Receipts with header and footer, and the counter after them."""
-        value = F.when(F.col("variable") == "ReceiptNumber", F.lit(str(start + rec.count()))).otherwise(F.col("value"))
         return self.store.publish(
-            {"fee_settings": t.fee_settings.select("variable", value.alias("value"))},
+            {"fee_settings": receipts.settings_after(t, rec, start)},
             job=table,
             run_id=run_id,
             append={table: receipts.with_texts(t, rec)},
         )
 
+    def monthly_dues_run(self, year=DEFAULT_YEAR, month=DEFAULT_MONTH, as_of=DEFAULT_AS_OF, per_page: int = 3, run_id=None) -> DataFrame:
+        """A whole dues month as one version: see :func:`monthly.dues_month`.
+
+        Returns the month's figures per member. A month is run once: unless it
+        gets another ``run_id``, a repeated call returns the figures stored, and
+        one repeated after a stop starts from the tables before the month."""
+        run_id = run_id or f"dues-month-{year}-{month:02d}"
+        if self.store.version_of_run(run_id) is None:
+            done = monthly.dues_month(self.current(), year, month, as_of, per_page)
+            figures = done.members.withColumn("run_id", F.lit(run_id))
+            self.store.publish(
+                {"fee_settings": done.settings},
+                job="monthly_dues_run",
+                run_id=run_id,
+                append={**done.added, "dues_months": figures},
+            )
+        return self.store.table("dues_months").filter(F.col("run_id") == run_id).drop("run_id")
+
     def check_keys(self, version: int | None = None, run_id=None) -> int:
         """Key and limit violations of a ledger version, written next to it."""
         t = self.store.tables(version, base=self.base)
@@ -235,6 +253,11 @@ class LedgerJobs:
                                   append={"key_violations": found})
 
 
+def run_monthly_dues_run(spark: SparkSession, path: str) -> DataFrame:
+    """The default month over the tables under ``path``, published to a new store."""
+    return LedgerJobs(spark, path, scratch_dir(spark, "dues-month")).monthly_dues_run()
+
+
 def post_in_batches(spark: SparkSession, path: str, batches: int = 3, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The ledger after the payment fields under ``path`` were posted in several
     batches of rising seq, each judged by what the ones before left."""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.imports import STAGED, collections_totals, import_payments, match_members
+from ..operators.imports import collections_totals, import_payments, quarantined, rejected_rows
 from ..operators.payments import post_payments, posted_rows
 from ..operators.views import DEFAULT_AS_OF
 from ..plans.delta import ledger_rows
@@ -55,19 +55,10 @@ def import_payments_stream(
         t = store.tables(base=base)
         now = dt.datetime.now(dt.timezone.utc)
         lines = import_payments(t, batch).withColumn("timestamp", F.lit(now).cast("timestamp"))
-        rejected = match_members(t, batch).filter(
-            F.col("borrowernumber").isNull() | F.col("fechaPago").isNull() | F.col("monto").isNull()
-        ).select(
-            *STAGED,
-            F.when(F.col("borrowernumber").isNull(), "no_member")
-            .when(F.col("fechaPago").isNull(), "no_date")
-            .otherwise("no_amount")
-            .alias("status"),
-        )
         store.publish(
             job="import_payments_stream",
             run_id=run_id,
-            append={"accountlines": ledger_rows(lines), "import_quarantine": rejected},
+            append={"accountlines": ledger_rows(lines), "import_quarantine": quarantined(rejected_rows(t, batch))},
         )
 
     return _start(staged, handle, checkpoint, "import_payments_stream", once=once)
