@@ -750,22 +750,22 @@ def collector_route_sheet(t: Tables) -> DataFrame:
 
 
 def member_payment_history(t: Tables) -> DataFrame:
-    """Per member and month of the line date: dues charged, paid through the
-    collection forms (payment lines with a period link), paid otherwise
-    (imports, migrations, desk receipts) and the collectors of the form
-    payments."""
+    """Per member and month of the line date: dues charged, paid to a collector
+    through the collection forms, paid otherwise (imports, migrations, desk
+    receipts) and the collectors of the form payments. A form payment has a link
+    with a collector and the text that posting gives it."""
     ledger = t.accountlines.filter(F.col("date").isNotNull())
-    links = t.accountlines_fees.select(*KEY, F.col("collector").alias("__coll"), F.lit(True).alias("__linked"))
+    links = t.accountlines_fees.select(*KEY, F.col("collector").alias("__coll"))
     rows = ledger.join(links, KEY, "left")
     is_pay = F.col("accounttype") == "Pay"
-    linked = F.col("__linked").isNotNull()
+    linked = F.coalesce((F.col("__coll") != "") & F.col("description").startswith(X.PAID_TEXT), F.lit(False))
     zero = F.lit(0).cast(TOTAL)
     return rows.groupBy("borrowernumber", X.month_start("date").alias("month")).agg(
         F.coalesce(F.sum(F.when(F.col("accounttype") == "fee", F.col("amount"))).cast(TOTAL), zero).alias("charged"),
         F.coalesce(F.sum(F.when(is_pay & linked, -F.col("amount"))).cast(TOTAL), zero).alias("paid_form"),
         F.coalesce(F.sum(F.when(is_pay & ~linked, -F.col("amount"))).cast(TOTAL), zero).alias("paid_other"),
         F.sort_array(
-            F.collect_set(F.when(is_pay & linked & (F.col("__coll") != ""), F.col("__coll")))
+            F.collect_set(F.when(is_pay & linked, F.col("__coll")))
         ).alias("collectors"),
     )
 
@@ -790,14 +790,14 @@ GROUP BY ALL
 
 MEMBER_PAYMENT_HISTORY_SQL = """
 WITH r AS (
-  SELECT a.*, f.collector AS coll, f.borrowernumber IS NOT NULL AS linked
+  SELECT a.*, f.collector AS coll, coalesce(f.collector <> '' AND starts_with(a.description, 'Cobrado '), false) AS linked
   FROM accountlines a LEFT JOIN accountlines_fees f ON f.borrowernumber = a.borrowernumber AND f.accountno = a.accountno
   WHERE a.date IS NOT NULL)
 SELECT borrowernumber, CAST(date_trunc('month', date) AS DATE) AS month,
        COALESCE(SUM(amount) FILTER (WHERE accounttype = 'fee'), 0) AS charged,
        COALESCE(-SUM(amount) FILTER (WHERE accounttype = 'Pay' AND linked), 0) AS paid_form,
        COALESCE(-SUM(amount) FILTER (WHERE accounttype = 'Pay' AND NOT linked), 0) AS paid_other,
-       list_sort(COALESCE(list(DISTINCT coll) FILTER (WHERE accounttype = 'Pay' AND linked AND coll <> ''), [])) AS collectors
+       list_sort(COALESCE(list(DISTINCT coll) FILTER (WHERE accounttype = 'Pay' AND linked), [])) AS collectors
 FROM r GROUP BY ALL
 """
 
