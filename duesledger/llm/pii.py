@@ -9,6 +9,7 @@ few rounds, identifiers that trusted patterns name are reported too.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,11 +29,17 @@ FORMS = {
 }
 #: A character that every text with a match has.
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
-#: Other possible identifiers: words with five digits or more.
-CANDIDATE = r"(?<!\S)(?:[^\s0-9]*+[0-9]){5,}+\S*+"
+#: Other possible identifiers: a word with a digit or an at sign, written out or
+#: not, and further groups of digits after single blanks. What a sentence adds at
+#: the end is left out. The scores of patterns decide which of them count.
+CANDIDATE = (
+    r"(?<!\S)(?=\S*(?:[0-9@]|[(\[]at[)\]]))\S*[^\s.,;:!?]"
+    r"(?:\x20(?=[0-9().+/-]*[0-9])[0-9().+/-]*[0-9)](?=[.,;:!?]*(?:\s|$)))*+"
+)
 
 #: Characters before a span in which its pattern, the last two words, is sought.
 CONTEXT = 48
+#: How often scores pass between patterns and identifiers.
 ROUNDS = 3
 #: A pattern counts once this many different known identifiers followed it, and
 #: is trusted if they are this share of all that followed it.
@@ -41,26 +48,60 @@ SUPPORT, TRUST = 5, 0.8
 SPAN = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
+#: Matches are placed in blocks of this many, and blocks then in the text, since
+#: every step of a running sum copies the list that it adds to.
+BLOCK = 512
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def located(text: Column, form: str) -> Column:
     """All matches of ``form``, with start and end in code points and the text
-    shortly before."""
+    shortly before, which may hold earlier matches."""
     found = F.regexp_extract_all(text, F.lit(form), F.lit(0))
     gaps = F.slice(F.split(text, form, -1), F.lit(1), F.size(found))
     pairs = F.zip_with(gaps, found, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), F.array().cast(SPAN).alias("spans"))
 
     def step(acc, pair):
         start = acc["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
-        span = F.struct(
-            start.alias("start"),
-            end.alias("end"),
-            pair["value"].alias("value"),
-            F.right(pair["gap"], F.lit(CONTEXT)).alias("before"),
+        before = F.right(F.concat(acc["tail"], pair["gap"]), F.lit(CONTEXT))
+        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), before.alias("before"))
+        return F.struct(
+            end.alias("at"),
+            F.right(F.concat(before, pair["value"]), F.lit(CONTEXT)).alias("tail"),
+            F.concat(acc["spans"], F.array(span)).alias("spans"),
+        )
+
+    def moved(block, by):
+        return F.transform(
+            block["spans"],
+            lambda s: F.struct((s["start"] + by).alias("start"), (s["end"] + by).alias("end"), s["value"], s["before"]),
         )
-        return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
 
-    return F.aggregate(pairs, begin, step, lambda acc: acc["spans"])
+    def placed(blocks):
+        starts = F.aggregate(
+            blocks, F.array(F.lit(0)), lambda acc, b: F.concat(acc, F.array(F.element_at(acc, -1) + b["at"]))
+        )
+        return F.flatten(F.zip_with(blocks, F.slice(starts, F.lit(1), F.size(blocks)), moved))
+
+    def in_blocks(all_pairs):
+        # The last match of the block before is the context that a block starts with.
+        firsts = F.sequence(F.lit(0), F.floor((F.size(all_pairs) - 1) / BLOCK).cast("int"))
+
+        def block(i):
+            last = F.when(i == 0, "").otherwise(F.right(F.get(all_pairs, i * BLOCK - 1)["value"], F.lit(CONTEXT)))
+            return F.aggregate(F.slice(all_pairs, i * BLOCK + 1, F.lit(BLOCK)), begin.withField("tail", last), step)
+
+        return F.transform(firsts, block)
+
+    return F.when(F.size(found) == 0, F.array().cast(SPAN)).otherwise(
+        _let(pairs, lambda p: _let(in_blocks(p), placed))
+    )
 
 
 def _digits(value: Column) -> Column:
@@ -105,7 +146,7 @@ def _pattern(before: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(F.lower(words), "[0-9]", "0"), r"\s+", " ")
 
 
-def discover(spans: DataFrame) -> DataFrame:
+def discover(spans: DataFrame, rounds: int = ROUNDS, support: int = SUPPORT, trust: float = TRUST) -> DataFrame:
     """(value, kind) of identifiers that trusted patterns name.
 
     ``spans`` has value, kind (null where unknown) and before. Patterns and
@@ -117,16 +158,16 @@ def discover(spans: DataFrame) -> DataFrame:
     sizes = links.groupBy("pattern").agg(F.count("*").alias("followers"))
     sown = links.where("kind is not null").select("value", "kind", F.lit(1.0).alias("score")).distinct()
     known, found = sown, None
-    for _ in range(ROUNDS):
+    for _ in range(rounds):
         patterns = (
             links.select("pattern", "value")
             .join(known, "value")
             .groupBy("pattern", "kind")
             .agg(F.sum("score").alias("score"), F.count("*").alias("support"))
-            .where(F.col("support") >= SUPPORT)
+            .where(F.col("support") >= support)
             .join(sizes, "pattern")
             .select("pattern", "kind", (F.col("score") / F.col("followers")).alias("trust"))
-            .where(F.col("trust") >= TRUST)
+            .where(F.col("trust") >= trust)
         )
         # Several patterns for one value: it is wrong only if all are.
         doubt = F.exp(F.sum(F.log(1.0001 - F.col("trust"))))
