@@ -17,7 +17,7 @@ from functools import cached_property, lru_cache
 import numpy as np
 import regex
 import tiktoken
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 #: Words that a worker remembers, about 150 bytes each.
 REMEMBERED = 400_000
@@ -102,6 +102,7 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
         content = json.loads(spec)
         self.tokenizer = Tokenizer.from_str(json.dumps(content | {"normalizer": None}))
+        self.compose = normalizers.NFC()
         self.tokenizer.encode_special_tokens = True  # words that name one only in lower case are plain text
         self.whole = WholeTexts(spec)
         self.part = regex.compile(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
@@ -137,7 +138,9 @@ class WordEncoder:
             if i in whole:
                 split.append([])
                 continue
-            plain = unicodedata.normalize("NFC", text).replace("Σ", "σ")  # sigma has no final form here
+            # Composed by the library, which leaves newer combining marks in place.
+            composed = text if unicodedata.is_normalized("NFC", text) else self.compose.normalize_str(text)
+            plain = composed.replace("Σ", "σ")  # sigma has no final form here
             split.append(plain.lower().replace("\n", " ").split(" "))
         distinct = set().union(*split)
         new = distinct - self.known.keys()
