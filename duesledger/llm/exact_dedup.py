@@ -23,6 +23,11 @@ def without_white_space(text):
     return F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")
 
 
+def _original(text):
+    """Names the text as it is, white space included, by 128 bits."""
+    return F.struct(F.xxhash64(text), F.xxhash64(F.lit(1), text))
+
+
 def exact_duplicates(docs: DataFrame, tracked: int = TRACKED_DIGESTS) -> DataFrame:
     """One row per row of ``docs``: the group of equal texts it belongs to.
 
@@ -35,12 +40,17 @@ def exact_duplicates(docs: DataFrame, tracked: int = TRACKED_DIGESTS) -> DataFra
 
     Returns doc_id, keep_id, group_size, kept, text_sha256.
     """
+    return _grouped(docs, tracked).drop("original")
+
+
+def _grouped(docs: DataFrame, tracked: int = TRACKED_DIGESTS) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = cut_lineage(
         docs.select(
             "doc_id",
             F.length(text).alias("length"),
             F.unhex(F.sha2(without_white_space(text), 256)).alias("digest"),
+            _original(text).alias("original"),
             F.monotonically_increasing_id().alias("row"),
         )
     )
@@ -72,14 +82,18 @@ def exact_duplicates(docs: DataFrame, tracked: int = TRACKED_DIGESTS) -> DataFra
         "group_size",
         (F.col("row") == F.col("best.row")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
+        "original",
     )
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the copies that :func:`exact_duplicates` finds; rows
-    that repeat both doc_id and text count as one."""
-    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    """``docs`` without the copies that :func:`exact_duplicates` finds. A row is
+    known by its doc_id and text, so rows that share only one of them are told
+    apart, and rows that repeat both count as one."""
+    kept = _grouped(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("original").alias("kept_text"))
+    marked = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", _original(F.coalesce("text", F.lit(""))).alias("original"))
+    same = marked["doc_id"].eqNullSafe(kept["kept_id"]) & (marked["original"] == kept["kept_text"])
+    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", "original"]).select("row.*")
 
 
 def run_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
