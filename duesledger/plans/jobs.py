@@ -97,14 +97,23 @@ class LedgerJobs:
 
     def post_payments(self, as_of=DEFAULT_AS_OF, run_id=None, fields: DataFrame | None = None) -> int:
         """Post the payment form fields, or a batch of them; seq must rise from
-        batch to batch. A payment adds rows and changes none."""
+        batch to batch. A payment adds rows and changes none. Payments taken at
+        the counter get their receipts, with header and footer, in the same
+        version, and rejected ones go to quarantine."""
         t = self.current() if fields is None else self.current().replace(payment_fields=fields)
-        posted = cut_lineage(payments.post_payments(t, as_of))
+        judged = cut_lineage(payments.judge_payments(t))
+        posted = cut_lineage(payments.post_payments(t, as_of, judged))
+        at_counter = payments.counter_receipts(t, as_of=as_of, judged=judged.filter("outstanding_before IS NOT NULL"))
         log = self._log(payments.post_payments_delta_from(posted), "post_payments")
         return self.store.publish(
             job="post_payments",
             run_id=run_id or new_run(f"post-{as_of}"),
-            append={**payments.posted_rows(posted), "operation_log": log},
+            append={
+                **payments.posted_rows(posted),
+                "counter_receipts": receipts.with_texts(t, at_counter),
+                "payment_quarantine": payments.rejected_payments(judged),
+                "operation_log": log,
+            },
         )
 
     def import_payments(self, staged: DataFrame | None = None, unreadable: DataFrame | None = None, run_id=None) -> int:

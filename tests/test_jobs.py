@@ -25,7 +25,12 @@ def test_job_sequence(spark, sf0001, scratch):
     assert jobs.store.table("operation_log").filter(F.col("text").contains("generadas")).count() == 1
     v2 = jobs.post_payments()
     assert v2 == v1 + 1
-    assert jobs.store.table("posted_payments").count() > 0
+    posted = jobs.store.table("posted_payments")
+    printed = jobs.store.table("counter_receipts")
+    at_counter = posted.filter("coalesce(form_collector, '') = ''")
+    assert printed.select(F.sum(F.size("lines"))).first()[0] == at_counter.count() > 0
+    assert printed.filter("header IS NULL OR footer IS NULL").isEmpty()
+    assert jobs.store.table("payment_quarantine").filter("reason = 'accepted'").isEmpty()
     v3 = jobs.import_payments()
     assert jobs.store.table("import_quarantine").count() > 0
     rec, v4 = jobs.collector_receipts("Ventanilla", 3)
