@@ -8,8 +8,8 @@ also hold the blank lines before and after a passage. Pairs and chunks that occu
 earlier are removed, and what they cover together is the repeated passage.
 
 A filter of fixed size over the repeated parts' hashes goes to all tasks, so only
-parts that may be repeated are shuffled, each as a 128-bit BLAKE2 hash of its
-bytes. Parts count as equal when these hashes are.
+parts that may be repeated are shuffled. They meet by a 128-bit BLAKE2 hash, and
+count as copies once their bytes have been compared.
 """
 
 from __future__ import annotations
@@ -21,10 +21,10 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import cut_lineage, mix, read_table, word_hashes
+from .common import mix, read_table, stored, word_hashes
 
 #: Lines that the rolling hash looks at, and the share of places, one in so
 #: many, where it ends a chunk.
@@ -99,14 +99,29 @@ def _without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.drop(columns=["text", "runs"]).assign(text=texts, n_lines=totals, n_removed=removed)
 
 
+def first_copies(found: DataFrame, place: Column) -> DataFrame:
+    """(part, kept): the least ``place`` of each part that occurs more than once.
+    Parts whose bytes differ although their hashes are equal are left out, so
+    nothing is removed that isn't a copy."""
+    return (
+        found.groupBy("part", "data")
+        .agg(F.min(place).alias("kept"), F.count("*").alias("n"))
+        .groupBy("part")
+        .agg(F.min("kept").alias("kept"), F.sum("n").alias("n"), F.count("*").alias("different"))
+        .where("n > 1 and different = 1")
+        .select("part", "kept")
+    )
+
+
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: doc_id, text without repeated passages of two
     or more lines, ``n_lines`` it had and ``n_removed`` of them.
 
     The first copy stays: the one with the smallest doc_id, and there the one
-    that begins first. Copies that overlap the first lose only what is after it. Null texts stay null and have no lines. A repeated row
-    (same doc_id and text) is treated like the row it repeats. Rows without
-    doc_id come before others.
+    that begins first. Copies that overlap the first lose only what is after it.
+    Null texts stay null and have no lines. A repeated row (same doc_id and text)
+    is treated like the row it repeats. Rows without doc_id come before others.
+    No documents give no rows.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
@@ -122,14 +137,15 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
                 for key, first, end, data in repeatable(text):
                     place = key & mask
                     if int(bits.value[place >> 6]) >> (place & 63) & 1:
-                        rows.append((doc_id, text_key, first, end, blake2b(data, digest_size=16).digest()))
-            yield pd.DataFrame(rows, columns=["doc_id", "text_key", "first", "end", "part"])
+                        rows.append((doc_id, text_key, first, end, blake2b(data, digest_size=16).digest(), data))
+            yield pd.DataFrame(rows, columns=["doc_id", "text_key", "first", "end", "part", "data"])
 
-    found = cut_lineage(
-        texts.mapInPandas(candidates, f"doc_id {kind}, text_key long, first int, end int, part binary")
+    found = stored(
+        texts.mapInPandas(candidates, f"doc_id {kind}, text_key long, first int, end int, part binary, data binary"),
+        "lines",
     )
     place = F.struct("doc_id", "first", "text_key")
-    kept = found.groupBy("part").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1")
+    kept = first_copies(found, place)
     same_text = (F.col("text_key") == F.col("kept.text_key")) & F.col("doc_id").eqNullSafe(F.col("kept.doc_id"))
     after_kept = F.when(same_text, F.col("kept.first") + F.col("end") - F.col("first"))
     runs = (

@@ -8,9 +8,11 @@ shipped. For names whose segments differ, the distinct segments are collected in
 shards; each shard gets a suffix array and common prefixes, and neighbours that
 share ``LENGTH`` bytes or more are copies.
 
-A name with more segments than a shard holds is cut into blocks. Each block has
-a suffix array of its own, and blocks are merged two by two: the strings of one
-are looked up in the other's array by binary search.
+A name with more segments than a shard holds, such as that of a notice in very many
+texts, is first reduced to the strings whose own hash occurs in several segments.
+What is left, equal runs once, is cut into blocks if it still exceeds a shard. Each
+block has a suffix array of its own, and blocks are merged two by two: the strings
+of one are looked up in the other's array by binary search.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ LENGTH = 400
 #: Length of the hashed short strings: a power of two. Texts that share less
 #: than this never meet.
 GRAM = 128
+#: The least power of two that covers a string twice over.
+HALF = 256
 #: Bytes in a shard.
 SHARD_BYTES = 2_000_000
 #: Longer texts are hashed in stretches of this many bytes.
@@ -41,15 +45,27 @@ _PLACE = np.uint64(2**21 - 1)  # larger than a stretch
 _BASE = int(_rng.integers(0, 2**62)) * 2 + 1
 
 
+def _rolling(text: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of all strings of ``length`` bytes, a power of two."""
+    h, size, power = _BYTE_VALUES[text], 1, _BASE
+    while size < length:
+        h = h[:-size] * np.uint64(power) + h[size:]
+        size, power = 2 * size, power * power % 2**64
+    return h
+
+
+def string_hashes(text: np.ndarray) -> np.ndarray:
+    """Hashes of all strings of ``LENGTH`` bytes, each from its first and last
+    ``HALF`` bytes, which overlap."""
+    h = _rolling(text, HALF)
+    return mix(mix(h[: len(h) - (LENGTH - HALF)]) + h[LENGTH - HALF :])
+
+
 def window_names(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each string of ``LENGTH`` bytes in ``text``: the least hash of the
     strings of ``GRAM`` bytes inside it, and where that one first begins. The
     lowest hash bits give way to the place, so ties go to the first."""
-    h, size, power = _BYTE_VALUES[text], 1, _BASE
-    while size < GRAM:
-        h = h[:-size] * np.uint64(power) + h[size:]
-        size, power = 2 * size, power * power % 2**64
-    h = mix(h)
+    h = mix(_rolling(text, GRAM))
     least, wide, size = (h & ~_PLACE) | np.arange(len(h), dtype=np.uint64), LENGTH - GRAM + 1, 1
     while 2 * size <= wide:
         least = np.minimum(least[:-size], least[size:])
@@ -102,6 +118,34 @@ def _fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["name", "digest", "blocks", "data"])
 
 
+def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The hash of every string in each segment, and where it begins."""
+    for batch in batches:
+        hashes = [string_hashes(np.frombuffer(d, dtype=np.uint8)).view(np.int64) for d in batch["data"]]
+        sizes = [len(h) for h in hashes]
+        yield pd.DataFrame(
+            {
+                "name": np.repeat(batch["name"].to_numpy(), sizes),
+                "digest": np.repeat(batch["digest"].to_numpy(), sizes),
+                "at": np.concatenate([np.arange(n) for n in sizes] or [[]]).astype(np.int32),
+                "string": np.concatenate(hashes or [[]]).astype(np.int64),
+            }
+        )
+
+
+def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The runs of strings that begin at ``places`` of each segment."""
+    for batch in batches:
+        rows = []
+        for name, digest, data, places in zip(batch["name"], batch["digest"], batch["data"], batch["places"]):
+            flags = np.zeros(len(data), dtype=bool)
+            flags[places] = True
+            for a, b in _runs(flags):
+                piece = data[a : b + LENGTH - 1]
+                rows.append((name, digest, a, b - a, _digest(piece), piece))
+        yield pd.DataFrame(rows, columns=["name", "digest", "offset", "starts", "piece", "data"])
+
+
 class Shard:
     """Segments with a suffix array over all of them."""
 
@@ -229,7 +273,7 @@ def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 MATCHES = "name long, digest long, from long, to long"
 
 
-def repeated_strings(segments: DataFrame, texts: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def repeated_strings(segments: DataFrame, texts: DataFrame, shard_bytes: int) -> DataFrame:
     """(name, digest, from, to): in segments of this name and digest, the
     strings that begin from ``from`` up to before ``to`` occur elsewhere."""
     kinds = segments.groupBy("name", "digest").agg(
@@ -255,6 +299,12 @@ def repeated_strings(segments: DataFrame, texts: DataFrame, shard_bytes: int = S
         holders.select("text", "wanted").mapInPandas(_fetch, "name long, digest long, blocks int, data binary"),
         "segments",
     )
+    few = _matches(data.where("blocks = 1").select("name", "digest", "data", "blocks"))
+    return whole.unionByName(few).unionByName(_crowded(data.where("blocks > 1"), shard_bytes))
+
+
+def _matches(data: DataFrame) -> DataFrame:
+    """Strings that distinct segments of a name have in common."""
     small = data.where("blocks = 1").repartition("name").sortWithinPartitions("name").select("name", "digest", "data")
     block = F.pmod(F.xxhash64("digest"), "blocks").cast("int")
     paired = data.where("blocks > 1").withColumn("block", block).select(
@@ -266,10 +316,35 @@ def repeated_strings(segments: DataFrame, texts: DataFrame, shard_bytes: int = S
         .groupBy("name", "one", "two")
         .applyInPandas(_merge, MATCHES)
     )
-    return whole.unionByName(small.mapInPandas(_match, MATCHES)).unionByName(merged)
+    return small.mapInPandas(_match, MATCHES).unionByName(merged)
+
+
+def _crowded(data: DataFrame, shard_bytes: int) -> DataFrame:
+    """The same for names with more segments than a shard holds. Strings whose
+    hash occurs in one segment alone have no copy in another; only runs of the
+    others go on, and equal runs go on as one."""
+    strings = data.select("name", "digest", "data").mapInPandas(_strings, "name long, digest long, at int, string long")
+    again = strings.groupBy("string").count().where("count > 1").select("string")
+    places = strings.join(again, "string").groupBy("name", "digest").agg(F.collect_list("at").alias("places"))
+    pieces = stored(
+        data.join(places, ["name", "digest"])
+        .select("name", "digest", "data", "places")
+        .mapInPandas(_pieces, "name long, digest long, offset long, starts long, piece long, data binary"),
+        "pieces",
+    )
+    kinds = pieces.groupBy("name", "piece").agg(
+        F.count("*").alias("copies"), F.first("starts").alias("starts"), F.first("data").alias("data")
+    )
+    sizes = kinds.groupBy("name").agg(F.ceil(F.sum(F.length("data")) / shard_bytes).cast("int").alias("blocks"))
+    kinds = stored(kinds.join(sizes, "name").withColumnRenamed("piece", "digest"), "kinds")
+    equal = kinds.where("copies > 1").select("name", "digest", F.lit(0).alias("from"), F.col("starts").alias("to"))
+    found = equal.unionByName(_matches(kinds.select("name", "digest", "data", "blocks")))
+    return pieces.drop("data").join(found.withColumnRenamed("digest", "piece"), ["name", "piece"]).select(
+        "name", "digest", (F.col("from") + F.col("offset")).alias("from"), (F.col("to") + F.col("offset")).alias("to")
+    )
 
 
-def remove_repeated_strings(docs: DataFrame) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """One row per row of ``docs``: doc_id, the bytes that stay (``kept``),
     ``n_removed`` bytes and ``n_spans``, the runs they formed.
 
@@ -277,17 +352,17 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     anywhere else too, in this text or another; all copies go. Texts are UTF-8;
     null counts as empty. Shorter texts stay as they are. Rows are told apart
     by their text, so repeated, missing or shared doc_ids do no harm, and a
-    repeated row counts as a copy.
+    repeated row counts as a copy. No documents give no rows.
     """
-    # Two hashes of the text name it; rows with equal texts share their fate.
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    # A 128-bit hash of the text names it; rows with equal texts share their fate.
+    texts = docs.select("doc_id", "text", F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("text_key"))
     segments = stored(
         texts.select("text_key", "text").mapInPandas(
-            _cut, "text_key long, name long, digest long, start long, starts long"
+            _cut, "text_key binary, name long, digest long, start long, starts long"
         ),
         "names",
     )
-    found = repeated_strings(segments, texts)
+    found = repeated_strings(segments, texts, shard_bytes)
     runs = (
         segments.join(found, ["name", "digest"])
         .select("text_key", F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to") + LENGTH - 1).alias("to")).alias("run"))
