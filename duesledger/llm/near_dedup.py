@@ -9,9 +9,8 @@ Every other link is confirmed on the full shingle sets, and linked texts are
 joined to groups by alternating large-star and small-star steps.
 
 Within a bucket of equal bands no list of all pairs is made. Each text is first
-compared with the bucket's first text; what that links is one group. Texts of
-buckets that still hold several groups are compared further where they share one
-of their rarest shingles, as any two that are similar enough must.
+compared with the bucket's first text; what that links is one group, and only
+texts of different groups are compared further.
 """
 
 from __future__ import annotations
@@ -155,52 +154,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = cut_lineage(small_star(large_star(edges)))
 
 
-def _main_groups(placed: DataFrame, bucket: str) -> DataFrame:
-    """The largest group of each bucket that holds several."""
-    return (
-        placed.groupBy(bucket, "group")
-        .agg(F.count("*").alias("n"))
-        .groupBy(bucket)
-        .agg(F.max_by("group", "n").alias("main"), F.count("*").alias("groups"))
-        .where("groups > 1")
-        .drop("groups")
-    )
-
-
-def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """(shingle, id, group): as many of each set's rarest shingles as it takes for
-    two sets of a similarity of ``percent`` in a hundred to have one in common.
-
-    They share at least that part of either set. So if n shingles are put in one
-    order for all sets, the first they share is among the first n - part + 1 of
-    both. Rare ones come first, which keeps passages that many texts share out.
-    """
-    held = sets.select("id", "group", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    shared = held.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
-    ordered = (
-        held.join(shared, "shingle")
-        .groupBy("id", "group", "n")
-        .agg(F.sort_array(F.collect_set(F.struct("texts", "shingle"))).alias("order"))
-    )
-    # Shingles of one text alone come before all others and match nothing.
-    first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("order"))
-    chosen = F.slice("order", F.lit(1), F.greatest(first, F.lit(0)).cast("int"))
-    return ordered.select("id", "group", F.explode(chosen).alias("one")).select("one.shingle", "id", "group")
-
-
-def pairs_across_groups(placed: DataFrame) -> DataFrame:
-    """(a, b) with a < b: ids of different groups that share a shingle."""
-    placed = cut_lineage(placed)
-    several = placed.join(_main_groups(placed, "shingle"), "shingle")
-    one, other = several.where("group <> main").alias("x"), several.alias("y")
-    return (
-        one.join(other, F.col("x.shingle") == F.col("y.shingle"))
-        .where("x.group <> y.group and (y.group = y.main or x.id < y.id)")
-        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-        .distinct()
-    )
-
-
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: the size of its shingle set and its group.
 
@@ -247,16 +200,31 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = cut_lineage(confirmed(links, sets, percent))
     groups = connected_components(links)
 
+    # Buckets that still hold several groups: compare their smaller groups
+    # with everything else in the bucket.
     placed = members.join(groups.withColumnsRenamed({"a": "id", "b": "group"}), "id", "left").select(
         "band", "id", F.coalesce("group", "id").alias("group")
     )
-    unsettled = cut_lineage(placed.join(_main_groups(placed, "band"), "band").select("id", "group").distinct())
+    main = (
+        placed.groupBy("band", "group")
+        .agg(F.count("*").alias("n"))
+        .groupBy("band")
+        .agg(F.max_by("group", "n").alias("main"), F.count("*").alias("groups"))
+        .where("groups > 1")
+    )
+    open_members = cut_lineage(placed.join(main, "band").join(traits, "id"))
+    one, other = open_members.where("group <> main").alias("x"), open_members.alias("y")
+    distinct_pair = (F.col("y.group") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))
     more = (
-        pairs_across_groups(rarest_shingles(sets.join(unsettled, "id"), percent))
-        .join(traits.alias("x"), F.col("a") == F.col("x.id"))
-        .join(traits.alias("y"), F.col("b") == F.col("y.id"))
-        .where(may_link("x", "y", percent))
-        .select("a", "b")
+        one.join(
+            other,
+            (F.col("x.band") == F.col("y.band"))
+            & (F.col("x.group") != F.col("y.group"))
+            & distinct_pair
+            & may_link("x", "y", percent),
+        )
+        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+        .distinct()
     )
     groups = connected_components(groups.union(confirmed(cut_lineage(more), sets, percent)))
 

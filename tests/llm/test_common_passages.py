@@ -54,18 +54,6 @@ def test_texts_half_of_which_is_the_same(spark):
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
 
 
-def test_similar_sets_share_a_rare_shingle(spark):
-    texts = [RNG.choice(40, RNG.integers(3, 25), replace=False).tolist() for _ in range(60)]
-    texts += [t[1:] for t in texts] + [[*t, 41 + i % 3] for i, t in enumerate(texts)]
-    sets = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "id long, group long, shingles array<long>")
-    pairs = near_dedup.pairs_across_groups(near_dedup.rarest_shingles(sets, 80))
-    found = {(r.a, r.b) for r in pairs.collect()}
-    for b, y in enumerate(texts):
-        for a, x in enumerate(texts[:b]):
-            if 100 * len({*x} & {*y}) >= 80 * len({*x} | {*y}):
-                assert (a, b) in found
-
-
 def test_lines_with_equal_hashes_are_compared(spark):
     rows = [(1, b"one", b"same"), (2, b"one", b"same"), (3, b"two", b"same"), (4, b"two", b"other"), (5, b"six", b"x")]
     found = spark.createDataFrame([(i, bytearray(p), bytearray(d)) for i, p, d in rows], "id int, part binary, data binary")
