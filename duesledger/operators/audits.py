@@ -20,48 +20,53 @@ ACCOUNTNO_MAX = 32767
 
 def ledger_key_violations(t: Tables) -> DataFrame:
     """Every violation of the declared keys and limits of both ledger tables,
-    one row per (table, key, rule) with the number of rows involved."""
-    ledger = t.accountlines.select(*KEY, "accounttype")
-    links = t.accountlines_fees.select(*KEY, "collector", "fees")
+    one row per (table, key, rule) with the number of rows involved.
+
+    Both tables are read once and counted together per key. A key with a null
+    matches no other row, so its links are orphans and its fees lack a link."""
+    flag = lambda condition: F.when(condition, 1).otherwise(0)
+    none = F.lit(0)
+    ledger = t.accountlines.select(
+        *KEY,
+        F.lit(1).alias("ledger"),
+        flag(F.col("accounttype") == "fee").alias("fee"),
+        *[none.alias(name) for name in ("link", "long", "month")],
+    )
+    links = t.accountlines_fees.select(
+        *KEY,
+        none.alias("ledger"),
+        none.alias("fee"),
+        F.lit(1).alias("link"),
+        flag(F.length("collector") > COLLECTOR_WIDTH).alias("long"),
+        flag(~F.col("fees").between(1, 12)).alias("month"),
+    )
+    keys = ledger.unionByName(links).groupBy(*KEY).agg(
+        *[F.sum(name).alias(name) for name in ("ledger", "fee", "link", "long", "month")]
+    )
+    null_key = F.col("borrowernumber").isNull() | F.col("accountno").isNull()
+    out_of_range = ~F.col("accountno").between(1, ACCOUNTNO_MAX)
 
-    def rule(df: DataFrame, table: str, name: str) -> DataFrame:
-        return df.groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(table).alias("table"), *KEY, F.lit(name).alias("rule"), "rows"
+    def rule(table: str, name: str, rows: str, condition: F.Column) -> F.Column:
+        return F.struct(
+            F.lit(table).alias("table"), F.lit(name).alias("rule"), F.when(condition, F.col(rows)).alias("rows")
         )
 
-    def dup(df: DataFrame, table: str) -> DataFrame:
-        return rule(df.filter(F.col("borrowernumber").isNotNull() & F.col("accountno").isNotNull()), table, "duplicate_key").filter(
-            F.col("rows") > 1
+    rules = [
+        r
+        for table, rows in (("accountlines", "ledger"), ("accountlines_fees", "link"))
+        for r in (
+            rule(table, "duplicate_key", rows, ~null_key & (F.col(rows) > 1)),
+            rule(table, "null_key", rows, null_key),
+            rule(table, "accountno_range", rows, out_of_range),
         )
-
-    def nulls(df, table):
-        return rule(df.filter(F.col("borrowernumber").isNull() | F.col("accountno").isNull()), table, "null_key")
-
-    def rng(df, table):
-        return rule(df.filter(~F.col("accountno").between(1, ACCOUNTNO_MAX)), table, "accountno_range")
-
-    ledger_keys = ledger.select(*KEY).distinct()
-    link_keys = links.select(*KEY).distinct()
-    parts = [
-        dup(ledger, "accountlines"),
-        dup(links, "accountlines_fees"),
-        nulls(ledger, "accountlines"),
-        nulls(links, "accountlines_fees"),
-        rng(ledger, "accountlines"),
-        rng(links, "accountlines_fees"),
-        rule(links.filter(F.length("collector") > COLLECTOR_WIDTH), "accountlines_fees", "collector_too_long"),
-        rule(links.filter(~F.col("fees").between(1, 12)), "accountlines_fees", "bad_month"),
-        rule(links.join(ledger_keys, KEY, "left_anti"), "accountlines_fees", "orphan_link"),
-        rule(
-            ledger.filter(F.col("accounttype") == "fee").join(link_keys, KEY, "left_anti"),
-            "accountlines",
-            "missing_link",
-        ),
+    ] + [
+        rule("accountlines_fees", "collector_too_long", "long", F.lit(True)),
+        rule("accountlines_fees", "bad_month", "month", F.lit(True)),
+        rule("accountlines_fees", "orphan_link", "link", null_key | (F.col("ledger") == 0)),
+        rule("accountlines", "missing_link", "fee", null_key | (F.col("link") == 0)),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    broken = F.filter(F.array(*rules), lambda r: r["rows"] > 0)
+    return keys.select(*KEY, F.explode(broken).alias("r")).select("r.table", *KEY, "r.rule", "r.rows")
 
 
 def ledger_reconciliation(t: Tables) -> DataFrame:

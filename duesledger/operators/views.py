@@ -64,17 +64,21 @@ def open_debts(t: Tables) -> DataFrame:
     )
 
 
-def open_fee_lists(t: Tables, legacy: bool = False) -> DataFrame:
+def open_fee_lists(t: Tables, legacy: bool = False, members: DataFrame | None = None) -> DataFrame:
     """Per member: open fees as a sorted nested list and their exact total
     (``legacy=True``: the total the old screens printed, adding display
-    texts, so '1,234.50' counts as 1)."""
+    texts, so '1,234.50' counts as 1). With ``members``, only their fees are
+    grouped."""
     line = F.struct(
         F.col("accountno"),
         F.col("amountoutstanding").alias("amount"),
         F.col("description"),
     )
     amount = X.display_number("amountoutstanding") if legacy else F.col("amountoutstanding")
-    return open_fees(t).groupBy("borrowernumber").agg(
+    fees = open_fees(t)
+    if members is not None:
+        fees = fees.join(members.select("borrowernumber"), "borrowernumber", "left_semi")
+    return fees.groupBy("borrowernumber").agg(
         F.sort_array(F.collect_list(line)).alias("lines"),
         F.sum(amount).cast(TOTAL).alias("total"),
     )
@@ -116,9 +120,10 @@ def next_fee_period(t: Tables) -> DataFrame:
     )
 
 
-def member_open_fees(t: Tables) -> DataFrame:
+def member_open_fees(t: Tables, legacy: bool = False) -> DataFrame:
     """Per member with open fees: nested lines, total, next period text
-    'M/YYYY' and the member's smallest collector name."""
+    'M/YYYY' and the member's smallest collector name. ``legacy`` gives the
+    totals of the old screens, as in :func:`open_fee_lists`."""
     nxt = next_fee_period(t).select(
         "borrowernumber",
         F.concat(
@@ -127,7 +132,7 @@ def member_open_fees(t: Tables) -> DataFrame:
     )
     coll = collector_attributes(t).groupBy("borrowernumber").agg(F.min("cobrador").alias("cobrador"))
     return (
-        open_fee_lists(t)
+        open_fee_lists(t, legacy)
         .join(nxt, "borrowernumber", "left")
         .join(coll, "borrowernumber", "left")
         .select("borrowernumber", "lines", "total", "next_fee", "cobrador")
@@ -138,13 +143,12 @@ def collector_worklist(t: Tables, collector: str = DEFAULT_COLLECTOR, legacy: bo
     """Members of one collector with open fees: one row per matching
     attribute row, fees listed (sorted) and totalled.
 
-    Fees are aggregated per member first (map-side partial aggregation), so
-    the join with the collector's members moves one row per member.
+    Fees of other collectors' members are left out before any list is built.
     """
     members = collector_members(t, collector).select("borrowernumber")
     people = t.borrowers.select("borrowernumber", "firstname", "surname", "cardnumber")
     return (
-        members.join(open_fee_lists(t, legacy), "borrowernumber", "inner")
+        members.join(open_fee_lists(t, legacy, members), "borrowernumber", "inner")
         .join(people, "borrowernumber", "inner")
         .select("borrowernumber", "firstname", "surname", "cardnumber", "lines", "total")
     )

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from duesledger.operators import charges, views
+from duesledger.operators import charges, receipts, views
 from duesledger.plans.delta import apply_delta
 from duesledger.sources.tables import load_tables
 
@@ -244,3 +244,19 @@ def test_legacy_variants(spark):
     (row,) = views.collector_worklist(t2, "lito").collect()
     (old_row,) = views.collector_worklist(t2, "lito", legacy=True).collect()
     assert (row.total, old_row.total) == (Decimal("1244.50"), Decimal("11.00"))
+
+
+def test_old_totals_of_open_fees_and_receipts(spark):
+    """Display texts add up to what precedes their first comma."""
+    t = tables(
+        spark,
+        borrowers=[member(1), member(2)],
+        borrower_attributes=[(1, "cobrador", "Lito"), (2, "cobrador", "Otro")],
+        accountlines=[line(1, 1, "1234.50"), line(1, 2, "10.25"), line(2, 1, "7")],
+        accountlines_fees=[link(1, 1, 2011, 1), link(1, 2, 2011, 2), link(2, 1, 2011, 1)],
+    )
+    totals = lambda df: {r.borrowernumber: float(r.total) for r in df.collect()}
+    assert totals(views.member_open_fees(t)) == {1: 1244.75, 2: 7.0}
+    assert totals(views.member_open_fees(t, legacy=True)) == {1: 11.25, 2: 7.0}
+    assert totals(receipts.collector_receipts(t, "lito")) == {1: 1244.75}
+    assert totals(receipts.collector_receipts(t, "lito", legacy=True)) == {1: 11.25}
