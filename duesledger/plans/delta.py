@@ -3,11 +3,14 @@
 Every writing job returns a :class:`LedgerDelta` instead of updating rows in
 place: parquet has no row update, and keeping the change as DataFrames lets
 one publish step write the ledger and the period link table together.
+:func:`apply_delta` gives both tables in full, :func:`changed_rows` only what a
+store has to add to them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +19,8 @@ from pyspark.sql.types import StructType
 from ..sources.schemas import ACCOUNTLINES, ACCOUNTLINES_FEES, LEDGER_COLUMNS, LINK_COLUMNS, MONEY
 
 KEY = ["borrowernumber", "accountno"]
+#: The version of a store that wrote a row; 0 for the table it started from.
+VERSION = "__version"
 
 
 @dataclass
@@ -81,6 +86,14 @@ def with_balance_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     return ledger.join(sums, KEY, "left").withColumn("amountoutstanding", changed.cast(MONEY)).select(*ledger.columns)
 
 
+def without_removed(rows: DataFrame, removed: DataFrame) -> DataFrame:
+    """``rows`` but those whose key a later version is listed with in ``removed``;
+    rows of that same version stay. Drops the version column."""
+    last = removed.groupBy(*KEY).agg(F.max(VERSION).alias("__removed"))
+    stays = F.col("__removed").isNull() | (F.col(VERSION) >= F.col("__removed"))
+    return rows.join(last, KEY, "left").filter(stays).select(*[c for c in rows.columns if c != VERSION])
+
+
 def row_mark() -> Column:
     """Tells the rows that share a key apart: a hash of all ledger columns and
     of which are null. Identical rows share it."""
@@ -143,6 +156,28 @@ def apply_delta(ledger: DataFrame, links: DataFrame, delta: LedgerDelta) -> tupl
     return new_ledger, new_links
 
 
+def changed_rows(ledger: DataFrame, delta: LedgerDelta) -> dict[str, DataFrame]:
+    """The delta as rows to add: the keys whose stored lines and links go, and the
+    new lines and links. All lines of an updated key go and come back as they are
+    after the update, so the rest of the ledger is read but not written."""
+    gone = None if delta.deleted_keys is None else delta.deleted_keys.select(*KEY)
+    rows = {} if gone is None else {"removed_links": gone.distinct()}
+    updated = [u.select(*KEY) for u in (delta.updates, delta.row_updates) if u is not None]
+    lines = None if delta.new_lines is None else ledger_rows(delta.new_lines)
+    if updated:
+        touched = reduce(DataFrame.unionByName, updated).distinct()
+        stored = ledger.select(*LEDGER_COLUMNS).join(touched, KEY, "left_semi")
+        lines = _apply_one(stored, LEDGER_COLUMNS, lines, delta.updates, delta.row_updates, gone)
+        gone = touched if gone is None else gone.unionByName(touched)
+    if gone is not None:
+        rows["removed_lines"] = gone.distinct()
+    if lines is not None:
+        rows["accountlines"] = lines
+    if delta.new_links is not None:
+        rows["accountlines_fees"] = link_rows(delta.new_links)
+    return rows
+
+
 def delta_counts(ledger: DataFrame, links: DataFrame, delta: LedgerDelta) -> DataFrame:
     """Per table: rows before, inserted, updated, deleted and after.
 

@@ -1,16 +1,16 @@
 """End-to-end ledger jobs: compute a change on the current ledger version and
 publish it as the next version of the store, with its log lines.
 
-Jobs that only add rows (generation, import, migration, advance fees, posting)
-append to the ledger tables; jobs that update or delete rows (re-enrolment,
-deletions, renames, repair) publish new full versions of the tables they
-change. Every job takes a ``run_id``: running it again with the same id
+Jobs write what they change and leave the rest of the ledger alone: new rows,
+deleted keys, and the lines of updated keys as they are afterwards. Only repair
+and :meth:`LedgerJobs.rewrite_ledger` write both ledger tables in full. Every job takes a ``run_id``: running it again with the same id
 after a stop publishes nothing new and returns the version already written.
 """
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from ..operators.views import DEFAULT_AS_OF, DEFAULT_COLLECTOR, DEFAULT_MONTH, D
 from ..session import cut_lineage, scratch_dir
 from ..sources.tables import Tables, load_tables
 from . import monthly
-from .delta import LedgerDelta, apply_delta, ledger_rows, link_rows
+from .delta import LedgerDelta, changed_rows
 from .store import LedgerStore
 
 
@@ -47,33 +47,25 @@ class LedgerJobs:
             return None
         return delta.log.select(F.lit(job).alias("job"), "text", F.current_timestamp().alias("logged_at"))
 
-    def _publish_append(self, delta: LedgerDelta, job: str, run_id: str, extra: dict | None = None) -> int:
-        append: dict[str, DataFrame] = dict(extra or {})
-        if delta.new_lines is not None:
-            append["accountlines"] = ledger_rows(delta.new_lines)
-        if delta.new_links is not None:
-            append["accountlines_fees"] = link_rows(delta.new_links)
+    def _publish(self, t: Tables, delta: LedgerDelta, job: str, run_id: str, extra: dict | None = None) -> int:
+        # The updated keys and their new lines must come from the same updates.
+        updates = {
+            name: cut_lineage(df)
+            for name in ("updates", "row_updates", "deleted_keys")
+            if (df := getattr(delta, name)) is not None
+        }
+        append = {**(extra or {}), **changed_rows(t.accountlines, replace(delta, **updates))}
         log = self._log(delta, job)
         if log is not None:
             append["operation_log"] = log
         return self.store.publish(job=job, run_id=run_id, append=append)
 
-    def _publish_rewrite(self, t: Tables, delta: LedgerDelta, job: str, run_id: str, extra: dict | None = None) -> int:
-        ledger, links = apply_delta(t.accountlines, t.accountlines_fees, delta)
-        append: dict[str, DataFrame] = dict(extra or {})
-        log = self._log(delta, job)
-        if log is not None:
-            append["operation_log"] = log
-        return self.store.publish(
-            {"accountlines": ledger, "accountlines_fees": links}, job=job, run_id=run_id, append=append
-        )
-
     # Adding jobs.
 
     def generate_period_fees(self, year=DEFAULT_YEAR, month=DEFAULT_MONTH, as_of=DEFAULT_AS_OF, run_id=None) -> int:
         t = self.current()
         delta = charges.generate_period_fees_delta(t, year, month, as_of)
-        return self._publish_append(delta, "generate_period_fees", run_id or new_run(f"generate-{year}-{month}"))
+        return self._publish(t, delta, "generate_period_fees", run_id or new_run(f"generate-{year}-{month}"))
 
     def catch_up_fees(self, first=(2011, 1), last=(2011, 6), as_of=DEFAULT_AS_OF, run_id=None) -> int:
         t = self.current()
@@ -83,17 +75,17 @@ class LedgerJobs:
             F.concat(F.lit("generadas "), F.col("count").cast("string"), F.lit(" cuotas para "),
                      F.col("fees").cast("string"), F.lit("-"), F.col("year").cast("string")).alias("text")
         )
-        return self._publish_append(delta, "catch_up_fees", run_id or new_run(f"catch-up-{first[0]}-{first[1]}-{last[0]}-{last[1]}"))
+        return self._publish(t, delta, "catch_up_fees", run_id or new_run(f"catch-up-{first[0]}-{first[1]}-{last[0]}-{last[1]}"))
 
     def migrate_debt(self, as_of=DEFAULT_AS_OF, run_id=None) -> int:
         t = self.current()
         delta = charges.migrate_debt_delta(t, as_of)
-        return self._publish_append(delta, "migrate_debt", run_id or new_run(f"migrate-{as_of}"))
+        return self._publish(t, delta, "migrate_debt", run_id or new_run(f"migrate-{as_of}"))
 
     def advance_fee(self, members: DataFrame, amount: Decimal | None = None, run_id=None) -> int:
         t = self.current()
         fees = charges.fee_rows(charges.advance_fee(t, members, amount))
-        return self._publish_append(charges.charges_delta(fees), "advance_fee", run_id or new_run("advance"))
+        return self._publish(t, charges.charges_delta(fees), "advance_fee", run_id or new_run("advance"))
 
     def post_payments(self, as_of=DEFAULT_AS_OF, run_id=None, fields: DataFrame | None = None) -> int:
         """Post the payment form fields, or a batch of them; seq must rise from
@@ -137,7 +129,7 @@ class LedgerJobs:
                     F.col("record"),
                 )
             )
-        return self._publish_append(delta, "import_payments", run_id or new_run("import"), {"import_quarantine": quarantine})
+        return self._publish(t, delta, "import_payments", run_id or new_run("import"), {"import_quarantine": quarantine})
 
     def stage_import(self, staged: DataFrame | None = None, run_id=None) -> int:
         """Check staged rows before an import: those that can't be imported as
@@ -147,11 +139,11 @@ class LedgerJobs:
             job="stage_import", run_id=run_id or new_run("stage"), append={"staging_quarantine": rejected}
         )
 
-    # Rewriting jobs.
+    # Changing jobs.
 
     def apply(self, delta: LedgerDelta, job: str = "ledger_delta", run_id=None) -> int:
         """Publish any change of both ledger tables as one version."""
-        return self._publish_rewrite(self.current(), delta, job, run_id or new_run(job))
+        return self._publish(self.current(), delta, job, run_id or new_run(job))
 
     def settle_credit(self, run_id=None) -> int:
         """Carry the credit of over-paid fees onto the members' open fees."""
@@ -159,16 +151,26 @@ class LedgerJobs:
 
     def reenrol(self, members: DataFrame, as_of=DEFAULT_AS_OF, price: Decimal | None = None, run_id=None) -> int:
         t = self.current()
-        return self._publish_rewrite(t, charges.reenrol_delta(t, members, as_of, price), "reenrol", run_id or new_run(f"reenrol-{as_of}"))
+        return self._publish(t, charges.reenrol_delta(t, members, as_of, price), "reenrol", run_id or new_run(f"reenrol-{as_of}"))
 
     def delete_period_fees(self, payload: str = "6_2011", run_id=None) -> int:
         t = self.current()
         delta = charges.delete_period_fees_delta(t, payload)
-        return self._publish_rewrite(t, delta, "delete_period_fees", run_id or new_run(f"delete-{payload}"))
+        return self._publish(t, delta, "delete_period_fees", run_id or new_run(f"delete-{payload}"))
 
     def delete_lines(self, keys: DataFrame, run_id=None) -> int:
         t = self.current()
-        return self._publish_rewrite(t, charges.delete_lines_delta(keys), "delete_lines", run_id or new_run("delete-lines"))
+        return self._publish(t, charges.delete_lines_delta(keys), "delete_lines", run_id or new_run("delete-lines"))
+
+    def rewrite_ledger(self, run_id=None) -> int:
+        """Write both ledger tables in full as they are now, so that reading them
+        no longer has to look up changes and deletions of earlier versions."""
+        t = self.current()
+        return self.store.publish(
+            {"accountlines": t.accountlines, "accountlines_fees": t.accountlines_fees},
+            job="rewrite_ledger",
+            run_id=run_id or new_run("rewrite"),
+        )
 
     def repair_ledger(self, run_id=None) -> int:
         """Bring both ledger tables to their declared key, in one version. Merged

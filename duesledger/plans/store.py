@@ -5,10 +5,12 @@ Layout under ``root``::
     v00000001-<run_id>-<attempt>/<table>/   parquet written by one publish
     _commits/                               one JSON row per published version
 
-A commit row names the tables that its version replaced or added rows to. A job
-that only adds rows never rewrites the ledger. Neither does a payment: what it
-takes off a fee's balance is a row of ``balance_changes``, and reading the ledger
-adds the changes up per fee. Replacing the ledger settles all changes before it.
+A commit row names the tables that its version replaced or added rows to. Jobs
+add rows even where they take something away. What a payment takes off a fee's
+balance is a row of ``balance_changes``, and reading the ledger adds the changes up
+per fee. Deleted keys are rows of ``removed_lines`` and ``removed_links``; they hide
+what earlier versions wrote under a key, so a key can be written anew, or replaced
+in one version. Replacing a whole table settles all changes and deletions before it.
 
 A version becomes visible only when its commit row is appended, after all
 its folders are fully written; Spark's file commit makes that append atomic.
@@ -27,15 +29,17 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..sources.schemas import TABLE_SCHEMAS
 from ..sources.tables import Tables
-from .delta import stored_rows, with_balance_changes
+from .delta import VERSION, stored_rows, with_balance_changes, without_removed
 
 COMMIT_SCHEMA = "version long, run_id string, job string, folder string, tables string, committed_at timestamp"
 
 LEDGER, CHANGES = "accountlines", "balance_changes"
+REMOVED = {LEDGER: "removed_lines", "accountlines_fees": "removed_links"}
 
 
 class LedgerStore:
@@ -74,6 +78,7 @@ class LedgerStore:
             changed = json.loads(row["tables"])
             for name in changed["replaced"]:
                 state[name] = {"base": False, "folders": [f"{row['folder']}/{name}"]}
+                state.pop(REMOVED.get(name), None)
                 if name == LEDGER:
                     state.pop(CHANGES, None)
             for name in changed["appended"]:
@@ -86,16 +91,27 @@ class LedgerStore:
             reader = reader.schema(TABLE_SCHEMAS[name])
         return reader.parquet(*[f"{self.root}/{f}" for f in entry["folders"]])
 
+    def _versioned(self, name: str, entry: dict) -> DataFrame:
+        """With the version that wrote each row, taken from its file's folder."""
+        version = F.regexp_extract("_metadata.file_path", r"/v(\d+)-[^/]*/[^/]+/[^/]+$", 1)
+        return self._read(name, entry).withColumn(VERSION, version.cast("long"))
+
     def _table(self, name: str, state: dict[str, dict], base: Tables | None) -> DataFrame:
         entry = state.get(name)
         if entry is None and base is None:
             raise KeyError(f"table {name} is not in the store")
-        rows = base.get(name) if entry is None else self._read(name, entry)
-        if entry is not None and entry["base"] and base is not None:
-            under = base.get(name)
-            rows = under.unionByName(rows.select(*under.columns))
+        removed = state.get(REMOVED.get(name))
+        read = self._read if removed is None else self._versioned
+        rows = None if entry is None else read(name, entry)
+        if base is not None and (entry is None or entry["base"]):
+            under = base.get(name) if removed is None else base.get(name).withColumn(VERSION, F.lit(0).cast("long"))
+            rows = under if rows is None else under.unionByName(rows.select(*under.columns))
+        if removed is not None:
+            removed = self._versioned(REMOVED[name], removed)
+            rows = without_removed(rows, removed)
         if name == LEDGER and CHANGES in state:
-            rows = with_balance_changes(rows, self._read(CHANGES, state[CHANGES]))
+            changes = self._versioned(CHANGES, state[CHANGES])
+            rows = with_balance_changes(rows, changes if removed is None else without_removed(changes, removed))
         return rows
 
     def table(self, name: str, version: int | None = None, base: Tables | None = None) -> DataFrame:
@@ -110,7 +126,10 @@ class LedgerStore:
     def tables(self, version: int | None = None, base: Tables | None = None) -> Tables:
         """Tables as of ``version`` (default: current) over ``base``."""
         state = self.layout(version)
-        frames = {name: self._table(name, state, base) for name in state if name in TABLE_SCHEMAS}
+        stored = {name for name in state if name in TABLE_SCHEMAS}
+        if base is not None:
+            stored |= {name for name, removed in REMOVED.items() if removed in state}
+        frames = {name: self._table(name, state, base) for name in stored}
         return Tables.of(self.spark, **frames) if base is None else base.replace(**frames)
 
     def publish(
