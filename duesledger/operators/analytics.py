@@ -15,7 +15,7 @@ from ..sources.tables import Tables, load_tables
 from .charges import ELIGIBLE_FOR_PERIOD_SQL, eligible_for_period
 from .common import KEY, collector_attributes, fee_lines, open_fees
 from .imports import match_members
-from .numbering import number_within, prefix_sum_by_seq
+from .numbering import sum_before
 from .views import DEFAULT_AS_OF, DEFAULT_COLLECTOR, DEFAULT_MONTH, DEFAULT_YEAR
 
 # Salt buckets for per-group top-k: a hot group is ranked in this many
@@ -154,12 +154,11 @@ def _settled(t: Tables) -> DataFrame:
         .select(*KEY, "row", "year", "fees", "amountoutstanding")
         .join(credit, "borrowernumber", "inner")
     )
-    # Per-member walks as running sums bucketed by position, so a member with
-    # very many fees is split across tasks.
-    open_order = [F.col(c).asc() for c in ("year", "fees", "accountno", "amountoutstanding", "row")]
+    # Per-member walks as running sums in parts (a year, a range of numbers), so a
+    # member with very many fees is split across tasks.
+    open_order = [F.col(c).asc() for c in ("fees", "accountno", "amountoutstanding", "row")]
     give_order = [F.col("accountno").asc(), F.col("amountoutstanding").desc(), F.col("row").asc()]
-    ordered = number_within(opens, ["borrowernumber"], open_order, "__pos")
-    walked = prefix_sum_by_seq(ordered, ["borrowernumber"], "__pos", "amountoutstanding", "__before_sum")
+    walked = sum_before(opens, ["borrowernumber"], "year", open_order, F.col("amountoutstanding"), "__before_sum")
     applied = F.least(
         F.col("amountoutstanding"), F.greatest(F.col("__credit") - F.col("__before_sum"), F.lit(0))
     )
@@ -168,8 +167,8 @@ def _settled(t: Tables) -> DataFrame:
     givers = credits.join(used, "borrowernumber", "left").withColumn(
         "__used", F.coalesce(F.col("__used"), F.lit(0))
     ).withColumn("__credit_row", -F.col("amountoutstanding"))
-    givers = number_within(givers, ["borrowernumber"], give_order, "__gpos")
-    given = prefix_sum_by_seq(givers, ["borrowernumber"], "__gpos", "__credit_row", "__given_before")
+    givers = givers.withColumn("__part", F.floor(F.col("accountno") / 10_000))
+    given = sum_before(givers, ["borrowernumber"], "__part", give_order, F.col("__credit_row"), "__given_before")
     share = F.least(-F.col("amountoutstanding"), F.greatest(F.col("__used") - F.col("__given_before"), F.lit(0)))
     gave = given.withColumn("__share", share.cast(MONEY))
     return taken.select(

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from ..functions import exprs as X
 from ..plans.delta import LedgerDelta, ledger_rows
+from ..session import cut_lineage
 from ..sources.schemas import MONEY, TOTAL
 from ..sources.tables import Tables, load_tables
 from .common import max_accountno
-from .numbering import number_within
+from .numbering import number_within, sum_before
 
 STAGED = ["socio", "fechaPago", "fechaCobro", "cobrador", "monto"]
 
@@ -24,11 +25,10 @@ def staged_order():
 
 
 def import_order():
-    """Order of a member's staged rows when imported: payment date, period
+    """Order of a member's staged rows of one payment date when imported: period
     text, collector, amount (nulls first); the card text only breaks ties
     between rows that give identical lines."""
-    cols = ["fechaPago", "fechaCobro", "cobrador", "monto", "socio"]
-    return [F.col(c).asc_nulls_first() for c in cols]
+    return [F.col(c).asc_nulls_first() for c in ("fechaCobro", "cobrador", "monto", "socio")]
 
 
 def card_members(t: Tables) -> DataFrame:
@@ -56,7 +56,6 @@ def stage_import_rows(t: Tables, staged: DataFrame | None = None) -> DataFrame:
     """Every staged row numbered in column order with its member and status:
     no_member, no_date, no_amount, not_positive or ok."""
     staged = t.import_acountlines if staged is None else staged
-    matched = match_members(t, staged)
     status = (
         F.when(F.col("borrowernumber").isNull(), "no_member")
         .when(F.col("fechaPago").isNull(), "no_date")
@@ -64,8 +63,8 @@ def stage_import_rows(t: Tables, staged: DataFrame | None = None) -> DataFrame:
         .when(F.col("monto") <= 0, "not_positive")
         .otherwise("ok")
     )
-    numbered = number_within(matched, [], staged_order(), "row_no")
-    return numbered.select(
+    numbered = number_within(staged.select(*STAGED), [], staged_order(), "row_no")
+    return match_members(t, numbered).select(
         "row_no",
         "socio",
         "borrowernumber",
@@ -83,10 +82,9 @@ def quarantine(staged_rows: DataFrame) -> DataFrame:
     return staged_rows.filter(F.col("status") != "ok")
 
 
-def _importable(t: Tables, staged: DataFrame | None) -> DataFrame:
+def _importable(matched: DataFrame) -> DataFrame:
     """Staged rows that import: a matched member, a payment date, an amount."""
-    staged = t.import_acountlines if staged is None else staged
-    return match_members(t, staged).filter(
+    return matched.filter(
         F.col("borrowernumber").isNotNull()
         & F.col("fechaPago").isNotNull()
         & F.col("monto").isNotNull()
@@ -118,7 +116,8 @@ def _pair(first_accountno: F.Column | None = None) -> F.Column:
 
 def import_lines(t: Tables, staged: DataFrame | None = None) -> DataFrame:
     """Matched staged rows as their two new ledger lines, without numbers."""
-    return _importable(t, staged).select(
+    staged = t.import_acountlines if staged is None else staged
+    return _importable(match_members(t, staged)).select(
         "borrowernumber", *STAGED, F.explode(_pair()).alias("line")
     ).select(
         "borrowernumber",
@@ -142,11 +141,16 @@ def import_payments(t: Tables, staged: DataFrame | None = None) -> DataFrame:
     so the k-th row of a member takes numbers base + 2k - 1 and base + 2k;
     identical staged rows give identical pairs in any order.
     """
-    rows = _importable(t, staged)
-    numbered = number_within(rows, ["borrowernumber"], import_order(), "__k")
-    first = F.coalesce(F.col("max_accountno"), F.lit(0)) + 2 * F.col("__k") - 1
     # A given batch (a stream's micro-batch) only needs its own members' numbers.
-    base = max_accountno(t, rows.select("borrowernumber") if staged is not None else None)
+    matched = match_members(t, t.import_acountlines if staged is None else staged)
+    return _new_lines(t, matched, few_members=staged is not None)
+
+
+def _new_lines(t: Tables, matched: DataFrame, few_members: bool) -> DataFrame:
+    rows = _importable(matched).select("borrowernumber", *STAGED)
+    numbered = sum_before(rows, ["borrowernumber"], "fechaPago", import_order(), F.lit(1), "__earlier")
+    first = F.coalesce(F.col("max_accountno"), F.lit(0)) + 2 * F.col("__earlier") + 1
+    base = max_accountno(t, rows.select("borrowernumber") if few_members else None)
     with_base = numbered.join(base, "borrowernumber", "left")
     return with_base.select("borrowernumber", "fechaPago", F.explode(_pair(first)).alias("line")).select(
         "borrowernumber",
@@ -165,18 +169,12 @@ def import_payments_delta(
     t: Tables, staged: DataFrame | None = None, entered_at: dt.datetime | None = None
 ) -> LedgerDelta:
     """Ledger lines of the import (no link rows), a log line per imported
-    row, and the quarantined rows under ``extra['quarantine']``."""
+    row, and all staged rows with their status under ``extra['staged']``."""
     ts = F.lit(entered_at or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
-    lines = import_payments(t, staged).withColumn("timestamp", ts)
-    staged_rows = stage_import_rows(t, staged)
-    rejected = match_members(t, t.import_acountlines if staged is None else staged).filter(
-        F.col("borrowernumber").isNull() | F.col("fechaPago").isNull() | F.col("monto").isNull()
-    )
-    log = import_log(t, staged)
+    judged = cut_lineage(stage_import_rows(t, staged))
+    lines = cut_lineage(_new_lines(t, judged, few_members=staged is not None))
     return LedgerDelta(
-        new_lines=ledger_rows(lines),
-        log=log,
-        extra={"quarantine": rejected, "staged": staged_rows},
+        new_lines=ledger_rows(lines.withColumn("timestamp", ts)), log=imported_log(lines), extra={"staged": judged}
     )
 
 
@@ -330,17 +328,15 @@ FROM un LEFT JOIN loose ON loose.l = regexp_replace(lower(replace(un.socio, ' ',
 
 # Staged rows with their member, status and payment text, numbered in column order.
 STAGE_IMPORT_ROWS_SQL = """
-WITH m AS (
-  SELECT s.*, b.borrowernumber FROM import_acountlines s
-  LEFT JOIN borrowers b ON lower(rtrim(b.cardnumber)) = lower(rtrim(s.socio)) AND lower(rtrim(b.cardnumber)) <> '')
-SELECT row_number() OVER (ORDER BY socio NULLS FIRST, fechaPago NULLS FIRST, fechaCobro NULLS FIRST,
-                                   cobrador NULLS FIRST, monto NULLS FIRST) AS row_no,
-       socio, borrowernumber,
+WITH s AS (
+  SELECT *, row_number() OVER (ORDER BY socio NULLS FIRST, fechaPago NULLS FIRST, fechaCobro NULLS FIRST,
+                                        cobrador NULLS FIRST, monto NULLS FIRST) AS row_no FROM import_acountlines)
+SELECT row_no, socio, borrowernumber,
        CASE WHEN borrowernumber IS NULL THEN 'no_member' WHEN fechaPago IS NULL THEN 'no_date'
             WHEN monto IS NULL THEN 'no_amount' WHEN monto <= 0 THEN 'not_positive' ELSE 'ok' END AS status,
        CASE WHEN regexp_matches(COALESCE(cobrador, ''), '^-?[0-9.|]*$') THEN 'recibo numero ' || COALESCE(cobrador, '')
             ELSE 'Cobrado por ' || COALESCE(cobrador, '') END AS payment_text
-FROM m
+FROM s LEFT JOIN borrowers b ON lower(rtrim(b.cardnumber)) = lower(rtrim(s.socio)) AND lower(rtrim(b.cardnumber)) <> ''
 """
 
 IMPORT_PAYMENTS_SQL = """

@@ -91,6 +91,26 @@ def number_within(
     )
 
 
+def sum_before(
+    df: DataFrame, keys: Sequence[str], part: str, order: Sequence[Column], value: Column, name: str
+) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over the earlier rows of the same ``keys``,
+    ordered by ``part``, then ``order``; 0 for the first row.
+
+    For groups of any size whose rows spread over many values of ``part``: sums
+    run within each part, and the totals of the earlier parts are added. A null
+    ``part`` comes first. Rows with a null key only count those of their own part.
+    """
+    valued = df.withColumn("__value", value)
+    earlier = Window.partitionBy(*keys).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*keys, part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    totals = valued.groupBy(*keys, part).agg(F.sum("__value").alias("__total"))
+    totals = totals.select(*keys, part, F.sum("__total").over(earlier).alias(_BEFORE))
+    summed = valued.withColumn("__local", F.coalesce(F.sum("__value").over(within), F.lit(0)))
+    out = summed.join(totals, [*keys, part], "left")
+    return out.withColumn(name, F.coalesce(_BEFORE, F.lit(0)) + F.col("__local")).drop(_BEFORE, "__local", "__value")
+
+
 def prefix_sum_by_seq(
     df: DataFrame,
     keys: Sequence[str],

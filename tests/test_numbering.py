@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from duesledger.operators.numbering import number_within, prefix_sum_by_seq
+from duesledger.operators.numbering import number_within, prefix_sum_by_seq, sum_before
 
 
 def _rows(n=3000, seed=7):
@@ -36,6 +36,20 @@ def test_number_within_global(spark):
     assert [r.pos for r in rows] == list(range(1, 501))
 
 
+def test_sum_before_equals_window(spark):
+    df = spark.createDataFrame(_rows(), "id long, k long, o int, v int").filter("k IS NOT NULL")
+    got = sum_before(df, ["k"], "o", [F.col("id").asc()], F.col("v"), "s")
+    earlier = Window.partitionBy("k").orderBy("o", "id").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("s", F.coalesce(F.sum("v").over(earlier), F.lit(0)))
+    assert sorted(got.select("id", "s").collect()) == sorted(want.select("id", "s").collect())
+
+
+def test_sum_before_with_null_key_or_part(spark):
+    df = spark.createDataFrame([(None, 1, 5), (None, 1, 6), (None, 2, 4), (1, None, 7), (1, 2, 8)], "k long, o int, v int")
+    got = sum_before(df, ["k"], "o", [F.col("v").asc()], F.col("v"), "s")
+    assert sorted((r.v, r.s) for r in got.collect()) == [(4, 0), (5, 0), (6, 5), (7, 0), (8, 7)]
+
+
 def test_prefix_sum_by_seq_equals_window(spark):
     df = spark.createDataFrame(_rows(), "id long, k long, o int, v int")
     got = prefix_sum_by_seq(df, ["k"], "id", "v", "before", bucket_width=37)
