@@ -70,45 +70,38 @@ def ledger_key_violations(t: Tables) -> DataFrame:
 
 
 def ledger_reconciliation(t: Tables) -> DataFrame:
-    """Per member: ledger vs link-table figures and whether they agree."""
-    ledger = t.accountlines
-    links = t.accountlines_fees.select(*KEY)
-    link_keys = links.distinct().withColumn("__linked", F.lit(1))
-    ledger_keys = ledger.select(*KEY).distinct().withColumn("__present", F.lit(1))
-    led = ledger.groupBy("borrowernumber").agg(
-        F.count(F.lit(1)).alias("ledger_rows"),
-        F.count(F.when(F.col("amountoutstanding") < 0, 1)).alias("negative_outstanding"),
-    )
-    distinct_rows = ledger.select(*LEDGER_COLUMNS).distinct().groupBy("borrowernumber").agg(
-        F.count(F.lit(1)).alias("__distinct")
-    )
-    fee_keys = ledger.filter(F.col("accounttype") == "fee").select(*KEY).distinct().join(link_keys, KEY, "left")
-    fees = fee_keys.groupBy("borrowernumber").agg(
-        F.count(F.when(F.col("__linked").isNotNull(), 1)).alias("linked_fees"),
-        F.count(F.when(F.col("__linked").isNull(), 1)).alias("unlinked_fees"),
+    """Per member: ledger vs link-table figures and whether they agree.
+
+    Both tables are read once: identical ledger rows are counted first, then rows
+    and links together per key, then keys per member."""
+    none = F.lit(0).cast("long")
+    ledger = t.accountlines.groupBy(*LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("n")).select(
+        *KEY,
+        F.col("n").alias("ledger_rows"),
+        (F.col("n") - 1).alias("repeated_rows"),
+        F.when(F.col("amountoutstanding") < 0, F.col("n")).otherwise(0).alias("negative_outstanding"),
+        F.when(F.col("accounttype") == "fee", 1).otherwise(0).alias("fee"),
+        none.alias("link_rows"),
     )
-    lk = links.join(ledger_keys, KEY, "left").groupBy("borrowernumber").agg(
-        F.count(F.lit(1)).alias("link_rows"),
-        F.count(F.when(F.col("__present").isNull(), 1)).alias("orphan_links"),
+    links = t.accountlines_fees.groupBy(*KEY).agg(F.count(F.lit(1)).alias("link_rows")).select(
+        *KEY, *[none.alias(name) for name in ("ledger_rows", "repeated_rows", "negative_outstanding", "fee")], "link_rows"
     )
-    members = ledger.select("borrowernumber").unionByName(links.select("borrowernumber")).distinct()
-    out = (
-        members.join(led, "borrowernumber", "left")
-        .join(distinct_rows, "borrowernumber", "left")
-        .join(fees, "borrowernumber", "left")
-        .join(lk, "borrowernumber", "left")
+    counts = ["ledger_rows", "link_rows", "repeated_rows", "negative_outstanding"]
+    keys = ledger.unionByName(links).groupBy(*KEY).agg(*[F.sum(c).alias(c) for c in counts], F.max("fee").alias("fee"))
+    # A key with a null matches no row of the other table.
+    whole = F.col("borrowernumber").isNotNull() & F.col("accountno").isNotNull()
+    linked = whole & (F.col("link_rows") > 0)
+    per_member = keys.select(
+        "borrowernumber",
+        *counts,
+        F.when(linked, F.col("fee")).otherwise(0).alias("linked_fees"),
+        F.when(linked, 0).otherwise(F.col("fee")).alias("unlinked_fees"),
+        F.when(whole & (F.col("ledger_rows") > 0), 0).otherwise(F.col("link_rows")).alias("orphan_links"),
     )
-    z = F.lit(0).cast("long")
-    cols = {
-        "ledger_rows": F.coalesce(F.col("ledger_rows"), z),
-        "link_rows": F.coalesce(F.col("link_rows"), z),
-        "linked_fees": F.coalesce(F.col("linked_fees"), z),
-        "unlinked_fees": F.coalesce(F.col("unlinked_fees"), z),
-        "orphan_links": F.coalesce(F.col("orphan_links"), z),
-        "repeated_rows": F.coalesce(F.col("ledger_rows") - F.col("__distinct"), z),
-        "negative_outstanding": F.coalesce(F.col("negative_outstanding"), z),
-    }
-    out = out.select("borrowernumber", *[c.alias(n) for n, c in cols.items()])
+    figures = [
+        "ledger_rows", "link_rows", "linked_fees", "unlinked_fees", "orphan_links", "repeated_rows", "negative_outstanding"
+    ]
+    out = per_member.groupBy("borrowernumber").agg(*[F.sum(c).alias(c) for c in figures])
     ok = (F.col("unlinked_fees") == 0) & (F.col("orphan_links") == 0) & (F.col("repeated_rows") == 0)
     return out.withColumn("ok", ok)
 
@@ -336,10 +329,10 @@ SELECT m.borrowernumber, COALESCE(led.n, 0) AS ledger_rows, COALESCE(lk.link_row
        COALESCE(lk.orphan_links, 0) AS orphan_links, COALESCE(led.n - dis.d, 0) AS repeated_rows,
        COALESCE(led.neg, 0) AS negative_outstanding,
        COALESCE(fees.unlinked_fees, 0) = 0 AND COALESCE(lk.orphan_links, 0) = 0 AND COALESCE(led.n - dis.d, 0) = 0 AS ok
-FROM members m LEFT JOIN led ON led.borrowernumber = m.borrowernumber
-LEFT JOIN dis ON dis.borrowernumber = m.borrowernumber
-LEFT JOIN fees ON fees.borrowernumber = m.borrowernumber
-LEFT JOIN lk ON lk.borrowernumber = m.borrowernumber
+FROM members m LEFT JOIN led ON led.borrowernumber IS NOT DISTINCT FROM m.borrowernumber
+LEFT JOIN dis ON dis.borrowernumber IS NOT DISTINCT FROM m.borrowernumber
+LEFT JOIN fees ON fees.borrowernumber IS NOT DISTINCT FROM m.borrowernumber
+LEFT JOIN lk ON lk.borrowernumber IS NOT DISTINCT FROM m.borrowernumber
 """
 
 _PAID_MONTHS = """
