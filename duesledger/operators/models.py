@@ -1,11 +1,11 @@
 """Learned scores: risk that an open dues fee stays unpaid, and members
 likely to stop paying.
 
-Features come from member-month aggregates of the ledger turned into
-running totals with one window per member over a month spine, then joined
-to each example at the month before its period, so every feature uses only
-rows dated before the example's period. No step pairs a member's examples
-with the member's rows.
+Features come from member-month aggregates of the ledger. One window per
+member runs over its months with ledger rows and the periods asked for, and
+sums up what lies before each period, so every feature uses only rows dated
+before the example's period. No step pairs a member's examples with the
+member's rows, and months without rows cost nothing.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import exprs as X
-from ..session import ensure_checkpoint_dir, scratch_dir
-from ..sources.schemas import LEDGER_COLUMNS
+from ..plans.delta import row_mark
+from ..session import cut_lineage, scratch_dir
 from ..sources.tables import Tables, load_tables
 from .common import KEY, collector_attributes
 
@@ -61,37 +61,45 @@ def _month_add(year: int, month: int, n: int) -> dt.date:
     return dt.date(idx // 12, idx % 12 + 1, 1)
 
 
-def member_history(t: Tables, last_month: dt.date) -> DataFrame:
-    """Per (member, month) up to ``last_month``: running totals through the
-    end of that month of fee lines, fee lines still open, payments and money
-    paid, and the last month with a payment."""
-    ledger = t.accountlines.filter(F.col("date").isNotNull()).select(*LEDGER_COLUMNS).distinct()
-    monthly = ledger.groupBy("borrowernumber", X.month_start("date").alias("month")).agg(
-        F.count(F.when(F.col("accounttype") == "fee", 1)).alias("fees"),
-        F.count(F.when((F.col("accounttype") == "fee") & (F.col("amountoutstanding") > 0), 1)).alias("open"),
-        F.count(F.when(F.col("accounttype") == "Pay", 1)).alias("pays"),
-        F.sum(F.when(F.col("accounttype") == "Pay", -F.col("amount"))).cast("double").alias("paid"),
+def _dated_lines(t: Tables) -> DataFrame:
+    """Distinct ledger rows, with the columns the models use and a row mark that
+    stands for the others."""
+    return t.accountlines.select(
+        *KEY, row_mark().alias("row"), "date", "accounttype", "amount", "amountoutstanding"
+    ).distinct()
+
+
+def member_history(t: Tables, asked: DataFrame) -> DataFrame:
+    """For each (borrowernumber, period) of ``asked``: fee lines, fee lines still
+    open, payments and money paid in the months before the period (``cum_``) and
+    more than a year before it (``old_``), and the last month with a payment."""
+    month = X.month_index("date")
+    totals = {
+        "fees": F.count(F.when(F.col("accounttype") == "fee", 1)),
+        "open": F.count(F.when((F.col("accounttype") == "fee") & (F.col("amountoutstanding") > 0), 1)),
+        "pays": F.count(F.when(F.col("accounttype") == "Pay", 1)),
+        "paid": F.sum(F.when(F.col("accounttype") == "Pay", -F.col("amount"))).cast("double"),
+    }
+    monthly = (
+        _dated_lines(t)
+        .filter(F.col("date").isNotNull() & F.col("borrowernumber").isNotNull())
+        .groupBy("borrowernumber", month.alias("__month"))
+        .agg(*[total.alias(name) for name, total in totals.items()], X.month_start(F.min("date")).alias("month"))
     )
-    firsts = monthly.groupBy("borrowernumber").agg(F.min("month").alias("__first"))
-    spine = firsts.select(
-        "borrowernumber",
-        F.explode(
-            F.when(
-                F.col("__first") <= F.lit(last_month),
-                F.sequence("__first", F.lit(last_month), F.expr("interval 1 month")),
-            ).otherwise(F.array().cast("array<date>"))
-        ).alias("month"),
-    )
-    w = Window.partitionBy("borrowernumber").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    filled = spine.join(monthly, ["borrowernumber", "month"], "left")
-    return filled.select(
-        "borrowernumber",
-        "month",
-        F.sum(F.coalesce("fees", F.lit(0))).over(w).alias("cum_fees"),
-        F.sum(F.coalesce("open", F.lit(0))).over(w).alias("cum_open"),
-        F.sum(F.coalesce("pays", F.lit(0))).over(w).alias("cum_pays"),
-        F.sum(F.coalesce("paid", F.lit(0.0))).over(w).alias("cum_paid"),
-        F.max(F.when(F.col("pays") > 0, F.col("month"))).over(w).alias("last_pay"),
+    periods = asked.select("borrowernumber", "period").distinct().withColumn("__month", X.month_index("period"))
+    by_month = Window.partitionBy("borrowernumber").orderBy("__month")
+    before = by_month.rangeBetween(Window.unboundedPreceding, -1)
+    year_before = by_month.rangeBetween(Window.unboundedPreceding, -13)
+    return (
+        monthly.unionByName(periods, allowMissingColumns=True)
+        .select(
+            "borrowernumber",
+            "period",
+            *[F.sum(name).over(before).alias(f"cum_{name}") for name in totals],
+            *[F.sum(name).over(year_before).alias(f"old_{name}") for name in ("fees", "open", "pays")],
+            F.max(F.when(F.col("pays") > 0, F.col("month"))).over(before).alias("last_pay"),
+        )
+        .filter(F.col("period").isNotNull())
     )
 
 
@@ -111,9 +119,7 @@ def _member_static(t: Tables) -> DataFrame:
 def _unpaid_before(fees: DataFrame, examples: DataFrame, group: str) -> DataFrame:
     """Per group and period of the examples, the unpaid share of the group's
     fees known before that period (null without any)."""
-    counts = fees.groupBy(group, F.col("known_month").alias("period")).agg(
-        F.count("label").alias("n"), F.sum("label").alias("unpaid")
-    )
+    counts = fees.select(group, F.col("known_month").alias("period"), "n", "unpaid")
     asked = examples.select(group, "period", F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("unpaid")).distinct()
     earlier = Window.partitionBy(group).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
     return (
@@ -128,31 +134,23 @@ def _unpaid_before(fees: DataFrame, examples: DataFrame, group: str) -> DataFram
     )
 
 
-def _features(t: Tables, examples: DataFrame, history: DataFrame) -> DataFrame:
-    """Examples (borrowernumber, period, amount, ...) with feature columns,
-    using history through the month before ``period`` (all of it, and the
-    last twelve months as the difference of two running totals)."""
+def _features(t: Tables, examples: DataFrame) -> DataFrame:
+    """Examples (borrowernumber, period, amount, ...) with feature columns, using
+    history through the month before ``period`` (all of it, and the last twelve
+    months as the difference of two running totals)."""
+    groups = ["collector", "category"]
     static = _member_static(t)
-    fees = fee_examples(t).join(static, "borrowernumber", "left").fillna("", ["collector", "category"])
-    hist = history.withColumnRenamed("month", "__hist_month")
-    old = history.select(
-        "borrowernumber",
-        F.col("month").alias("__old_month"),
-        F.col("cum_fees").alias("old_fees"),
-        F.col("cum_open").alias("old_open"),
-        F.col("cum_pays").alias("old_pays"),
-    )
-    ex = examples.withColumn("__hist_month", F.add_months(F.col("period"), -1)).withColumn(
-        "__old_month", F.add_months(F.col("period"), -13)
-    )
-    j = (
-        ex.join(hist, ["borrowernumber", "__hist_month"], "left")
-        .join(old, ["borrowernumber", "__old_month"], "left")
+    fees = (
+        fee_examples(t)
         .join(static, "borrowernumber", "left")
-        .fillna("", ["collector", "category"])
+        .fillna("", groups)
+        .groupBy(*groups, "known_month")
+        .agg(F.count("label").alias("n"), F.sum("label").alias("unpaid"))
     )
-    for group in ("collector", "category"):
-        j = j.join(_unpaid_before(fees, j, group), [group, "period"], "left")
+    known = examples.join(static, "borrowernumber", "left").fillna("", groups)
+    j = known.join(member_history(t, examples), ["borrowernumber", "period"], "left")
+    for group in groups:
+        j = j.join(_unpaid_before(fees, known, group), [group, "period"], "left")
     pidx = X.month_index("period")
     recent_fees = F.coalesce("cum_fees", F.lit(0)) - F.coalesce("old_fees", F.lit(0))
     recent_open = F.coalesce("cum_open", F.lit(0)) - F.coalesce("old_open", F.lit(0))
@@ -242,7 +240,7 @@ def fee_examples(t: Tables) -> DataFrame:
     """Distinct 'fee' ledger rows with a link row: member, key, period,
     amount, label (outstanding above 0) and known_month, the later of the
     period and the month of the row's date."""
-    rows = t.accountlines.filter(F.col("accounttype") == "fee").select(*LEDGER_COLUMNS).distinct()
+    rows = _dated_lines(t).filter(F.col("accounttype") == "fee")
     return rows.join(t.accountlines_fees.select(*KEY, "year", "fees"), KEY, "inner").select(
         *KEY,
         X.period_start("year", "fees").alias("period"),
@@ -266,9 +264,7 @@ def fee_payment_risk(
     start = _month_add(cutoff[0], cutoff[1], -3)
     recent = _month_add(cutoff[0], cutoff[1], -9)
     examples = fee_examples(t)
-    history = member_history(t, c)
-    ensure_checkpoint_dir(t.spark)
-    feats = _features(t, examples, history).checkpoint()  # fitted, recalibrated and scored from one copy
+    feats = cut_lineage(_features(t, examples))  # fitted, recalibrated and scored from one copy
     train = feats.filter(F.col("period") < F.lit(start))
     model = _pipeline("label", RISK_FEATURES).fit(train)
     delta = _recalibrate(_score(model, train.filter(F.col("period") >= F.lit(recent))), "label")
@@ -307,7 +303,6 @@ def member_lapse_prediction(
     ``as_of``."""
     now = dt.date(as_of[0], as_of[1], 1)
     past = _month_add(as_of[0], as_of[1], -horizon)
-    history = member_history(t, now)
     pays = t.accountlines.filter((F.col("accounttype") == "Pay") & F.col("date").isNotNull()).select(
         "borrowernumber", X.month_start("date").alias("m")
     )
@@ -320,19 +315,21 @@ def member_lapse_prediction(
             "borrowernumber", F.lit(after).alias("period"), F.lit(0).cast("decimal(18,2)").alias("amount")
         )
 
-    train_ex = snapshot(past)
+    # Both snapshots get their features in one go; fitting reads them several times.
+    feats = cut_lineage(_features(t, snapshot(past).unionByName(snapshot(now))))
+    after_past, after_now = (_month_add(m.year, m.month, 1) for m in (past, now))
     future_lo = _month_add(past.year, past.month, 1)
     future_hi = _month_add(past.year, past.month, horizon)
     paid_after = pays.filter((F.col("m") >= F.lit(future_lo)) & (F.col("m") <= F.lit(future_hi))).select(
         "borrowernumber"
     ).distinct().withColumn("__paid", F.lit(1))
     train = (
-        _features(t, train_ex, history)
+        feats.filter(F.col("period") == F.lit(after_past))
         .join(paid_after, "borrowernumber", "left")
         .withColumn("label", F.col("__paid").isNull().cast("double"))
     )
     model = _pipeline("label", LAPSE_FEATURES).fit(train)
-    scored = _score(model, _features(t, snapshot(now), history))
+    scored = _score(model, feats.filter(F.col("period") == F.lit(after_now)))
     return scored.select(
         "borrowernumber",
         F.col("__p1").alias("lapse_probability"),
