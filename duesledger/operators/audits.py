@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import exprs as X
+from ..plans.delta import row_mark
 from ..sources.schemas import LEDGER_COLUMNS
 from ..sources.tables import Tables, load_tables
 from .common import KEY, collector_attributes, last_paid_attributes
+from .numbering import shuffle_partitions
 from .views import DEFAULT_AS_OF
 
 # Declared limits of the period link table.
@@ -72,22 +74,34 @@ def ledger_key_violations(t: Tables) -> DataFrame:
 def ledger_reconciliation(t: Tables) -> DataFrame:
     """Per member: ledger vs link-table figures and whether they agree.
 
-    Both tables are read once: identical ledger rows are counted first, then rows
-    and links together per key, then keys per member."""
-    none = F.lit(0).cast("long")
-    ledger = t.accountlines.groupBy(*LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("n")).select(
+    Both tables are read once and dealt out by key before anything is counted, so
+    that a task only holds its share of the keys, whatever the size of the files.
+    Identical ledger rows have the same key and row mark."""
+    none = F.lit(0)
+    flag = lambda condition: F.when(condition, 1).otherwise(0)
+    ledger = t.accountlines.select(
         *KEY,
-        F.col("n").alias("ledger_rows"),
-        (F.col("n") - 1).alias("repeated_rows"),
-        F.when(F.col("amountoutstanding") < 0, F.col("n")).otherwise(0).alias("negative_outstanding"),
-        F.when(F.col("accounttype") == "fee", 1).otherwise(0).alias("fee"),
+        row_mark().alias("row"),
+        flag(F.col("accounttype") == "fee").alias("fee"),
+        flag(F.col("amountoutstanding") < 0).alias("negative_outstanding"),
         none.alias("link_rows"),
     )
-    links = t.accountlines_fees.groupBy(*KEY).agg(F.count(F.lit(1)).alias("link_rows")).select(
-        *KEY, *[none.alias(name) for name in ("ledger_rows", "repeated_rows", "negative_outstanding", "fee")], "link_rows"
+    links = t.accountlines_fees.select(
+        *KEY,
+        F.lit(None).cast("long").alias("row"),
+        none.alias("fee"),
+        none.alias("negative_outstanding"),
+        F.lit(1).alias("link_rows"),
     )
+    rows = ledger.unionByName(links)
     counts = ["ledger_rows", "link_rows", "repeated_rows", "negative_outstanding"]
-    keys = ledger.unionByName(links).groupBy(*KEY).agg(*[F.sum(c).alias(c) for c in counts], F.max("fee").alias("fee"))
+    keys = rows.repartition(shuffle_partitions(rows), *KEY).groupBy(*KEY).agg(
+        F.count("row").alias("ledger_rows"),
+        F.sum("link_rows").alias("link_rows"),
+        (F.count("row") - F.count_distinct("row")).alias("repeated_rows"),
+        F.sum("negative_outstanding").alias("negative_outstanding"),
+        F.max("fee").alias("fee"),
+    )
     # A key with a null matches no row of the other table.
     whole = F.col("borrowernumber").isNotNull() & F.col("accountno").isNotNull()
     linked = whole & (F.col("link_rows") > 0)
