@@ -1,10 +1,10 @@
-"""Figures per member whose cost follows the rows of the ledger."""
+"""Figures per member and judged payments whose cost follows the rows concerned."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from duesledger.operators import audits, models
+from duesledger.operators import audits, models, payments
 
 from .builders import line, link, tables
 
@@ -57,3 +57,16 @@ def test_reconciliation_counts_within_each_key(spark):
         (3, 2, 0, 0, 1, 0, 1, 0, False),
         (4, 0, 2, 0, 0, 2, 0, 0, False),
     ]
+
+
+def test_payments_leave_other_lines_out_before_any_are_shuffled(spark):
+    t = tables(
+        spark,
+        accountlines=[line(n, 1, 10) for n in range(1, 50)],
+        accountlines_fees=[link(n, 1, 2011, 1) for n in range(1, 50)],
+        payment_fields=[(1, 1, "monto_7_1", "4", ""), (2, 1, "monto_7_1", "6", ""), (3, 1, "monto_7_1", "1", ""),
+                        (4, 1, "monto_99_1", "5", "")],
+    )
+    judged = payments.payment_acceptance(t)
+    assert "LeftSemi" in _plan(judged) and _plan(judged).count("strategy=broadcast") == 2  # ledger and links
+    assert {r.seq: r.reason for r in judged.collect()} == {1: "accepted", 2: "accepted", 3: "settled", 4: "no_fee"}
