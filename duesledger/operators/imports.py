@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import exprs as X
@@ -133,26 +133,41 @@ def import_lines(t: Tables, staged: DataFrame | None = None) -> DataFrame:
     )
 
 
-def import_payments(t: Tables, staged: DataFrame | None = None) -> DataFrame:
-    """New ledger lines of the import, numbered per member after the
-    member's largest account number, rows in column order, charge first.
+def _complete() -> F.Column:
+    """Whether a staged row has a card, a payment date and an amount."""
+    card = F.coalesce(X.card_key("socio"), F.lit(""))
+    return (card != "") & F.col("fechaPago").isNotNull() & F.col("monto").isNotNull()
 
-    Staged rows are numbered per member before they become two lines each,
-    so the k-th row of a member takes numbers base + 2k - 1 and base + 2k;
-    identical staged rows give identical pairs in any order.
+
+def _numbered_rows(t: Tables, staged: DataFrame, few_members: bool) -> DataFrame:
+    """Complete staged rows, once for each member of their card, with the row's
+    first new account number (``__first``); without a member, they come once.
+
+    A member has one card, so rows are counted per card and year before they meet
+    the members. The rows themselves are shuffled once, and those of a card with
+    very many are spread over their years.
     """
-    # A given batch (a stream's micro-batch) only needs its own members' numbers.
-    matched = match_members(t, t.import_acountlines if staged is None else staged)
-    return _new_lines(t, matched, few_members=staged is not None)
+    key = ["__card", "__year"]
+    rows = staged.filter(_complete()).select(*STAGED, X.card_key("socio").alias("__card"), F.year("fechaPago").alias("__year"))
+    earlier = Window.partitionBy("__card").orderBy("__year").rowsBetween(Window.unboundedPreceding, -1)
+    years = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("__rows"))
+    years = years.select(*key, F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__earlier"))
+    members = years.join(card_members(t), "__card")
+    last = max_accountno(t, members.select("borrowernumber") if few_members else None)
+    members = members.join(last, "borrowernumber", "left").select(
+        *key, "borrowernumber", (F.coalesce("max_accountno", F.lit(0)) + 2 * F.col("__earlier")).alias("__before")
+    )
+    position = F.row_number().over(Window.partitionBy(*key).orderBy(F.col("fechaPago"), *import_order()))
+    numbered = rows.withColumn("__position", position).join(members, key, "left")
+    return numbered.withColumn("__first", F.col("__before") + 2 * F.col("__position") - 1)
 
 
-def _new_lines(t: Tables, matched: DataFrame, few_members: bool) -> DataFrame:
-    rows = _importable(matched).select("borrowernumber", *STAGED)
-    numbered = sum_before(rows, ["borrowernumber"], "fechaPago", import_order(), F.lit(1), "__earlier")
-    first = F.coalesce(F.col("max_accountno"), F.lit(0)) + 2 * F.col("__earlier") + 1
-    base = max_accountno(t, rows.select("borrowernumber") if few_members else None)
-    with_base = numbered.join(base, "borrowernumber", "left")
-    return with_base.select("borrowernumber", "fechaPago", F.explode(_pair(first)).alias("line")).select(
+def _as_lines(rows: DataFrame, *more: str) -> DataFrame:
+    """The two new ledger lines of each numbered row, with its columns ``more``.
+    A row without a member gives one line, which has no number."""
+    pair = _pair(F.col("__first"))
+    lines = F.when(F.col("borrowernumber").isNull(), F.slice(pair, 1, 1)).otherwise(pair)
+    return rows.select("borrowernumber", "fechaPago", *more, F.explode(lines).alias("line")).select(
         "borrowernumber",
         "line.accountno",
         F.col("fechaPago").alias("date"),
@@ -162,9 +177,44 @@ def _new_lines(t: Tables, matched: DataFrame, few_members: bool) -> DataFrame:
         "line.amountoutstanding",
         F.lit(None).cast("int").alias("notify_id"),
         F.lit(None).cast("int").alias("notify_level"),
+        *more,
     )
 
 
+def import_payments(t: Tables, staged: DataFrame | None = None) -> DataFrame:
+    """New ledger lines of the import, numbered per member after the
+    member's largest account number, rows in column order, charge first.
+
+    Staged rows are numbered per member before they become two lines each,
+    so the k-th row of a member takes numbers base + 2k - 1 and base + 2k;
+    identical staged rows give identical pairs in any order.
+    """
+    # A given batch (a stream's micro-batch) only needs its own members' numbers.
+    rows = _numbered_rows(t, t.import_acountlines if staged is None else staged, few_members=staged is not None)
+    return _as_lines(rows.filter(F.col("borrowernumber").isNotNull()))
+
+
+def import_and_reject(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """The lines of :func:`import_payments` and the rows of :func:`rejected_rows`
+    from one pass over the staged rows, written out once."""
+    left_out = F.when(F.col("borrowernumber").isNull(), F.struct(*STAGED, F.lit("no_member").alias("status")))
+    rows = _numbered_rows(t, t.import_acountlines, few_members=False).withColumn("rejected", left_out)
+    judged = cut_lineage(_as_lines(rows, "rejected"))
+    unmatched = judged.filter(F.col("borrowernumber").isNull()).select("rejected.*")
+    incomplete = rejected_rows(t, t.import_acountlines.filter(~_complete()))
+    return judged.filter(F.col("borrowernumber").isNotNull()).drop("rejected"), unmatched.unionByName(incomplete)
+
+
+def _matched_lines(t: Tables, matched: DataFrame, few_members: bool) -> DataFrame:
+    """The lines of :func:`import_payments` for rows that have their members."""
+    rows = _importable(matched).select("borrowernumber", *STAGED, F.year("fechaPago").alias("__year"))
+    order = [F.col("fechaPago"), *import_order()]
+    numbered = sum_before(rows, ["borrowernumber"], "__year", order, F.lit(1), "__earlier")
+    last = max_accountno(t, rows.select("borrowernumber") if few_members else None)
+    first = F.coalesce(F.col("max_accountno"), F.lit(0)) + 2 * F.col("__earlier") + 1
+    return _as_lines(numbered.join(last, "borrowernumber", "left").withColumn("__first", first))
+
+
 def import_payments_delta(
     t: Tables, staged: DataFrame | None = None, entered_at: dt.datetime | None = None
 ) -> LedgerDelta:
@@ -172,7 +222,7 @@ def import_payments_delta(
     row, and all staged rows with their status under ``extra['staged']``."""
     ts = F.lit(entered_at or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
     judged = cut_lineage(stage_import_rows(t, staged))
-    lines = cut_lineage(_new_lines(t, judged, few_members=staged is not None))
+    lines = cut_lineage(_matched_lines(t, judged, few_members=staged is not None))
     return LedgerDelta(
         new_lines=ledger_rows(lines.withColumn("timestamp", ts)), log=imported_log(lines), extra={"staged": judged}
     )

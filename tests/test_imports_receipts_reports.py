@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
+import re
 from decimal import Decimal
 
 import pytest
@@ -161,3 +164,39 @@ def test_identical_staged_rows_number_in_pairs(spark):
     rows = sorted(imports.import_payments(t).collect(), key=lambda r: r.accountno)
     assert [r.accounttype for r in rows] == ["A", "Pay"] * 3
     assert [r.accountno for r in rows] == list(range(1, 7))
+
+
+def test_import_shuffles_staged_rows_once(spark, sf0001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    plan = io.StringIO()
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        with contextlib.redirect_stdout(plan):
+            imports.import_payments(load_tables(spark, sf0001)).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    assert len([columns for columns in shuffled if "cobrador#" in columns]) == 1
+
+
+def test_import_and_reject_in_one_pass(spark):
+    day, amount = dt.date(2010, 5, 2), D("5.00")
+    staged = [
+        ("10", day, "x", "lito", amount),
+        ("10 ", dt.date(2009, 5, 2), "x", "lito", amount),
+        ("99", day, "x", "lito", amount),
+        ("99", None, "x", "lito", amount),
+        ("10", None, "x", "lito", amount),
+        ("10", day, "x", "lito", None),
+        (" ", day, "x", "lito", amount),
+        (None, None, None, None, None),
+    ]
+    # Two members share a card: each gets all of its rows.
+    t = tables(spark, borrowers=[member(1, card="10"), member(2, card="10")], accountlines=[line(2, 4, "1.00")],
+               import_acountlines=staged)
+    lines, rejected = imports.import_and_reject(t)
+    assert sorted(lines.collect()) == sorted(imports.import_payments(t).collect())
+    numbers = sorted((r.borrowernumber, r.accountno, r.date.year) for r in lines.collect())
+    assert numbers == [(1, 1, 2009), (1, 2, 2009), (1, 3, 2010), (1, 4, 2010), (2, 5, 2009), (2, 6, 2009), (2, 7, 2010), (2, 8, 2010)]
+    assert sorted(map(str, rejected.collect())) == sorted(map(str, imports.rejected_rows(t).collect()))
+    assert rejected.count() == 8
